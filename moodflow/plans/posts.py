@@ -49,6 +49,24 @@ def posts_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/clean")
 
 
+# Validated posts in SQL: one row per post_id, NULL texts out, class from the trimmed label.
+CLEAN_POSTS_SQL = """
+SELECT post_id, user_id, posted_at, sentiment, text,
+       CASE WHEN regexp_full_match(trim(sentiment, ' \t\n\r\x0b\x0c'), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+            THEN CASE CAST(trim(sentiment, ' \t\n\r\x0b\x0c') AS DOUBLE) WHEN 4 THEN 1.0 WHEN 0 THEN 0.0 END END AS class,
+       lang
+FROM (SELECT DISTINCT ON (post_id) * FROM posts) WHERE text IS NOT NULL
+"""
+
+POSTS_VALIDATE_SQL = f"SELECT post_id, user_id, posted_at, sentiment, text, class FROM ({CLEAN_POSTS_SQL})"
+
+SPLIT_RANDOM_SQL = f"""
+WITH l AS (SELECT * FROM ({CLEAN_POSTS_SQL}) WHERE class IS NOT NULL),
+h AS (SELECT post_id, class, ('0x' || substr(md5('100:' || post_id), 1, 8))::BIGINT / 4294967296.0 AS u FROM l)
+SELECT post_id, class, u, CASE WHEN u < 0.8 THEN 'train' ELSE 'test' END AS side FROM h
+"""
+
+
 def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train/holdout side of every labelled post (seed 100, 80% train)."""
     return split_posts(spark, data_dir).select("post_id", "class", "u", "side")
@@ -59,16 +77,36 @@ def split_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_split_posts(spark, data_dir).select("post_id", "class", "side")
 
 
+SPLIT_EXACT_SQL = f"""
+WITH l AS (SELECT * FROM ({CLEAN_POSTS_SQL}) WHERE class IS NOT NULL),
+h AS (SELECT post_id, class, ('0x' || substr(md5('45:' || post_id), 1, 8))::BIGINT AS hv FROM l),
+r AS (SELECT *, row_number() OVER (ORDER BY hv DESC, post_id DESC) AS rk, count(*) OVER () AS n FROM h)
+SELECT post_id, class, CASE WHEN rk <= ceil(0.2 * n) THEN 'test' ELSE 'train' END AS side FROM r
+"""
+
+
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-cased white-space tokens of every post."""
     return clean_posts(spark, data_dir).select("post_id", tokenize_expr("text").alias("tokens"))
 
 
+TOKENIZE_SQL = f"""
+SELECT post_id,
+       CASE WHEN regexp_full_match(text, '[ \t\n\x0b\x0c\r]+') THEN []::VARCHAR[]
+            ELSE regexp_split_to_array(regexp_replace(lower(text), '[ \t\n\x0b\x0c\r]+$', ''), '[ \t\n\x0b\x0c\r]')
+       END AS tokens
+FROM ({CLEAN_POSTS_SQL})
+"""
+
+
 def text_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code-point length of every post's text."""
     return clean_posts(spark, data_dir).select("post_id", length_expr("text").alias("n_chars"))
 
 
+TEXT_LENGTH_SQL = f"SELECT post_id, CAST(length(text) AS INTEGER) AS n_chars FROM ({CLEAN_POSTS_SQL})"
+
+
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every post without English stop words."""
     toks = clean_posts(spark, data_dir).select("post_id", tokenize_expr("text").alias("all_tokens"))
@@ -169,11 +207,20 @@ def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return index(counts, [])
 
 
+INDEX_LABELS_SQL = f"""
+WITH c AS (SELECT sentiment AS label, count(*) AS n FROM ({CLEAN_POSTS_SQL}) WHERE sentiment IS NOT NULL GROUP BY 1)
+SELECT label, n, CAST(row_number() OVER (ORDER BY n DESC, label ASC) - 1 AS DOUBLE) AS label_index FROM c
+"""
+
+
 def distinct_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes on each side of the split with their post counts."""
     return split_posts(spark, data_dir).groupBy("side", "class").agg(F.count(F.lit(1)).alias("n"))
 
 
+DISTINCT_CLASSES_SQL = f"SELECT side, class, count(*) AS n FROM ({SPLIT_RANDOM_SQL}) GROUP BY side, class"
+
+
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout accuracy of always predicting the training majority class."""
     s = split_posts(spark, data_dir)
@@ -199,6 +246,20 @@ def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+MAJORITY_BASELINE_SQL = f"""
+WITH s AS ({SPLIT_RANDOM_SQL}),
+c AS (SELECT count(*) FILTER (WHERE side = 'train') AS n_train, count(*) FILTER (WHERE side = 'test') AS n_test,
+             count(*) FILTER (WHERE side = 'train' AND class = 1) AS p1, count(*) FILTER (WHERE side = 'train' AND class = 0) AS p0,
+             count(*) FILTER (WHERE side = 'test' AND class = 1) AS t1, count(*) FILTER (WHERE side = 'test' AND class = 0) AS t0
+      FROM s)
+SELECT n_train, n_test, CASE WHEN p1 > p0 THEN 1.0 ELSE 0.0 END AS majority_class,
+       CASE WHEN p1 > p0 THEN t1 ELSE t0 END AS n_test_majority,
+       CASE WHEN n_test = 0 THEN NULL ELSE (CASE WHEN p1 > p0 THEN t1 ELSE t0 END)::DOUBLE / n_test END AS majority_rate,
+       CASE WHEN n_train = 0 THEN NULL ELSE p1::DOUBLE / n_train END AS pos_rate_train
+FROM c
+"""
+
+
 def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts held by posts on both sides of the split, with the post counts per side.
 
@@ -212,6 +273,13 @@ def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.where((F.col("n_train") > 0) & (F.col("n_test") > 0))
 
 
+SPLIT_LEAKAGE_SQL = f"""
+WITH s AS (SELECT r.side, c.text FROM ({SPLIT_RANDOM_SQL}) r JOIN ({CLEAN_POSTS_SQL}) c USING (post_id))
+SELECT text, count(*) FILTER (WHERE side = 'train') AS n_train, count(*) FILTER (WHERE side = 'test') AS n_test
+FROM s GROUP BY text HAVING n_train > 0 AND n_test > 0
+"""
+
+
 def approx_distinct_terms(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct tokens per language (HyperLogLog++, 1% standard error)."""
     posts = clean_posts(spark, data_dir).select("lang", tokenize_expr("text").alias("tokens"))
