@@ -64,7 +64,14 @@ def term_counts(df: DataFrame, tokens_col: str, keys: list[str]) -> DataFrame:
 
 
 def term_stats(df: DataFrame, tokens_col: str, key: str = "post_id") -> DataFrame:
-    """``term, total, doc_freq`` over all rows of ``df`` (``key`` identifies a row)."""
+    """``term, total, doc_freq`` over all rows of ``df`` (``key`` identifies a row).
+
+    Without a ``key`` column a row id is generated; it only groups one row's
+    tokens inside this aggregation.
+    """
+    if key not in df.columns:
+        df = df.withColumn("_row_id", F.monotonically_increasing_id())
+        key = "_row_id"
     return (
         term_counts(df, tokens_col, [key])
         .groupBy("term")

@@ -52,7 +52,7 @@ def posts_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 # Validated posts in SQL: one row per post_id, NULL texts out, class from the trimmed label.
 CLEAN_POSTS_SQL = """
 SELECT post_id, user_id, posted_at, sentiment, text,
-       CASE WHEN regexp_full_match(trim(sentiment, ' \t\n\r\x0b\x0c'), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+       CASE WHEN regexp_full_match(trim(sentiment, ' \t\n\r\x0b\x0c'), '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?')
             THEN CASE CAST(trim(sentiment, ' \t\n\r\x0b\x0c') AS DOUBLE) WHEN 4 THEN 1.0 WHEN 0 THEN 0.0 END END AS class,
        lang
 FROM (SELECT DISTINCT ON (post_id) * FROM posts) WHERE text IS NOT NULL
