@@ -15,7 +15,7 @@ def _cases():
     out = []
     for mod in (posts, evaluation, feed):
         for name in dir(mod):
-            if name.endswith("_SQL") and hasattr(mod, name[:-4].lower()):
+            if name.endswith("_SQL") and name != "CLEAN_POSTS_SQL" and hasattr(mod, name[:-4].lower()):
                 out.append((mod, name[:-4].lower()))
     return out
 
@@ -25,6 +25,4 @@ def _cases():
 def test_job_matches_sql(spark, folder, mod, job):
     data_dir = os.path.join(data_root(), folder)
     sql = getattr(mod, job.upper() + "_SQL")
-    if job == "clean_posts":
-        pytest.skip("helper query")
     assert_same(getattr(mod, job)(spark, data_dir), duck(data_dir), sql)
