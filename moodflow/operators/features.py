@@ -183,14 +183,20 @@ def fit_length_features(
 
 
 def idf_table(spark: SparkSession, features: FeatureModel) -> DataFrame:
-    """``term_index, df, weight`` of the fitted IDF stage (one row per vocabulary index)."""
+    """``term_index, df, weight`` of the fitted IDF stage (one row per vocabulary index).
+
+    Spark's IDF model reports a document frequency of 0 for terms under its
+    rarity cutoff, so ``df`` comes from the vocabulary fit, which counted the
+    same training rows.
+    """
     idf = next(s for s in features.model.stages if hasattr(s, "idf") and hasattr(s, "docFreq"))
     weights = idf.idf.toArray().tolist()
-    dfs = idf.docFreq
-    return spark.createDataFrame(
-        [(i, int(d), float(w)) for i, (d, w) in enumerate(zip(dfs, weights))],
-        "term_index int, df bigint, weight double",
-    )
+    table = spark.createDataFrame(list(enumerate(weights)), "term_index int, weight double")
+    if features.vocabulary is None:
+        dfs = spark.createDataFrame(list(enumerate(idf.docFreq)), "term_index int, df bigint")
+    else:
+        dfs = features.vocabulary.table.select("term_index", F.col("doc_freq").alias("df"))
+    return table.join(dfs, "term_index").select("term_index", "df", "weight")
 
 
 def _vector_parts(vec: Column) -> tuple[Column, Column, Column]:

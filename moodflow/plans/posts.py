@@ -125,15 +125,48 @@ def hashing_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.signed_word_features(clean_posts(spark, data_dir), "text", "post_id")
 
 
+HASHING_VECTORIZE_SQL = f"""
+WITH w AS (SELECT post_id, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]{{2,}}')) AS word
+           FROM ({CLEAN_POSTS_SQL})),
+h AS (SELECT post_id, ('0x' || substr(md5(word), 1, 8))::BIGINT AS hv FROM w),
+b AS (SELECT post_id, CAST(hv % 262144 AS INTEGER) AS bucket,
+             sum(CASE WHEN hv < 2147483648 THEN 1.0 ELSE -1.0 END) AS raw FROM h GROUP BY ALL),
+nz AS (SELECT * FROM b WHERE raw <> 0)
+SELECT post_id, bucket, raw / sqrt(sum(raw * raw) OVER (PARTITION BY post_id)) AS value FROM nz
+"""
+
+
 def _train_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_posts(spark, data_dir).where(F.col("side") == TRAIN).withColumn("tokens", tokenize_expr("text"))
 
 
+# Train-side token occurrences of the seeded split, the input of every vocabulary query below.
+TRAIN_TOKEN_ROWS_SQL = f"""
+SELECT t.post_id, unnest(t.tokens) AS term
+FROM ({TOKENIZE_SQL}) t JOIN ({SPLIT_RANDOM_SQL}) s USING (post_id) WHERE s.side = 'train'
+"""
+
+FIT_VOCABULARY_SQL = f"""
+WITH st AS (SELECT term, count(*) AS total, count(DISTINCT post_id) AS doc_freq FROM ({TRAIN_TOKEN_ROWS_SQL}) GROUP BY term),
+r AS (SELECT term, CAST(row_number() OVER (ORDER BY total DESC, term ASC) - 1 AS INTEGER) AS term_index,
+             total, doc_freq FROM st)
+SELECT * FROM r WHERE term_index < 65536
+"""
+
+
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 65,536 most frequent training tokens with their totals and document counts."""
     return feat.fit_vocabulary(_train_tokens(spark, data_dir), "tokens", feat.VOCAB_SIZE).table
 
 
+COUNT_VECTORIZE_SQL = f"""
+WITH v AS ({FIT_VOCABULARY_SQL}),
+t AS (SELECT t.post_id, unnest(t.tokens) AS term
+      FROM ({TOKENIZE_SQL}) t JOIN ({SPLIT_RANDOM_SQL}) s USING (post_id))
+SELECT t.post_id, v.term_index, CAST(count(*) AS DOUBLE) AS count FROM t JOIN v USING (term) GROUP BY ALL
+"""
+
+
 def count_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-vocabulary token counts of every labelled post (vocabulary from the train side)."""
     vocab = feat.fit_vocabulary(_train_tokens(spark, data_dir), "tokens", feat.VOCAB_SIZE)
@@ -148,12 +181,28 @@ def _counted(spark: SparkSession, data_dir: str) -> tuple[feat.FeatureModel, Dat
     return fm, fm.transform(rows)
 
 
+FIT_IDF_SQL = f"""
+WITH v AS ({FIT_VOCABULARY_SQL}),
+n AS (SELECT count(*) AS n FROM ({SPLIT_RANDOM_SQL}) WHERE side = 'train')
+SELECT v.term_index, v.doc_freq AS df,
+       CASE WHEN v.doc_freq >= 5 THEN ln((n.n + 1.0) / (v.doc_freq + 1.0)) ELSE 0.0 END AS weight
+FROM v, n
+"""
+
+
 def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document frequency and IDF weight (cutoff 5) of every vocabulary term, on the train side."""
     fm, _ = _counted(spark, data_dir)
     return feat.idf_table(spark, fm)
 
 
+FEATURES_COUNTED_SQL = f"""
+WITH c AS ({COUNT_VECTORIZE_SQL}), w AS ({FIT_IDF_SQL}), s AS ({SPLIT_RANDOM_SQL})
+SELECT c.post_id, s.side, s.class, c.term_index, c.count * w.weight AS value
+FROM c JOIN w USING (term_index) JOIN s USING (post_id) WHERE w.weight <> 0
+"""
+
+
 def features_counted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count TF-IDF entries of every labelled post; the fitted feature model is saved."""
     fm, rows = _counted(spark, data_dir)
@@ -161,6 +210,16 @@ def features_counted(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.explode_vector(rows, "features", ["post_id", "side", "class"], "term_index", "value")
 
 
+VECTOR_EXPORT_SQL = f"""
+WITH f AS ({FEATURES_COUNTED_SQL}), v AS (SELECT count(*) AS width FROM ({FIT_VOCABULARY_SQL})),
+e AS (SELECT post_id, list(term_index ORDER BY term_index) AS indices, list(value ORDER BY term_index) AS vals
+      FROM f GROUP BY post_id)
+SELECT s.post_id, CAST(v.width AS INTEGER) AS width,
+       coalesce(e.indices, []::INTEGER[]) AS indices, coalesce(e.vals, []::DOUBLE[]) AS vals
+FROM ({SPLIT_RANDOM_SQL}) s CROSS JOIN v LEFT JOIN e USING (post_id)
+"""
+
+
 def features_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashed TF-IDF entries (65,536 buckets, cutoff 5, weights from the train side)."""
     rows = split_posts(spark, data_dir).persist()
