@@ -58,10 +58,18 @@ def _parse_object(c: Column) -> Column:
     return F.from_json(c, MAP_SCHEMA, JSON_OPTIONS)
 
 
-def _line_records(obj: Column) -> Column:
+def _once(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add ``value`` as column ``name``, evaluated exactly once per row.
+
+    A one-element ``explode`` is a generator, which the optimizer never inlines
+    into later projections; without it a parsed JSON value used inside array
+    lambdas would be parsed again for every element.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
+def _line_records(entries: Column, keys: Column) -> Column:
     """``array<struct<rec_key, raw, pos>>``: last member per key, at the key's first position."""
-    entries = F.map_entries(obj)
-    keys = F.transform(entries, lambda e: e["key"])
     tagged = F.transform(
         entries,
         lambda e, i: F.struct(
@@ -80,16 +88,14 @@ def _line_records(obj: Column) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``batch_id``, the parsed object ``_obj`` and the line reason (NULL when it parsed)."""
-    trimmed = _strip_json_ws(F.col("value"))
-    obj = _parse_object(trimmed)
+    with_trim = _once(lines.withColumn("batch_id", batch_id(F.col("received_at"))), _strip_json_ws(F.col("value")), "_trim")
+    parsed = _once(with_trim, _parse_object(F.col("_trim")), "_obj")
     line_reason = (
-        F.when(obj.isNotNull(), F.lit(None).cast("string"))
-        .when(F.try_parse_json(trimmed).isNotNull(), F.lit("not_object"))
+        F.when(F.col("_obj").isNotNull(), F.lit(None).cast("string"))
+        .when(F.try_parse_json(F.col("_trim")).isNotNull(), F.lit("not_object"))
         .otherwise(F.lit("not_json"))
     )
-    return lines.withColumn("batch_id", batch_id(F.col("received_at"))).withColumn("_obj", obj).withColumn(
-        "_line_reason", line_reason
-    )
+    return parsed.withColumn("_line_reason", line_reason).drop("_trim")
 
 
 def _record_reason(rm: Column, raw: Column) -> Column:
@@ -106,11 +112,16 @@ def _record_reason(rm: Column, raw: Column) -> Column:
 
 def exploded_records(parsed: DataFrame) -> DataFrame:
     """One row per distinct outer key of each parsed line, with its reason (NULL if accepted)."""
-    recs = parsed.where(F.col("_line_reason").isNull()).select(
-        "line_id", "batch_id", "feed", "received_at", F.explode(_line_records(F.col("_obj"))).alias("_r")
+    ok = parsed.where(F.col("_line_reason").isNull()).select("line_id", "batch_id", "feed", "received_at", "_obj")
+    ent = _once(ok, F.map_entries(F.col("_obj")), "_entries")
+    keyed = _once(ent, F.transform(F.col("_entries"), lambda e: e["key"]), "_keys")
+    recs = keyed.select(
+        "line_id", "batch_id", "feed", "received_at",
+        F.explode(_line_records(F.col("_entries"), F.col("_keys"))).alias("_r"),
     )
-    rm = _parse_object(F.col("_r.raw"))
-    return recs.select(
+    with_rm = _once(recs, _parse_object(F.col("_r.raw")), "_rm")
+    rm = F.col("_rm")
+    return with_rm.select(
         "line_id",
         F.col("_r.rec_key").alias("rec_key"),
         F.col("_r.pos").alias("rec_pos"),
