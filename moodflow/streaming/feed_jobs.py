@@ -6,7 +6,8 @@ Two kinds of handler:
   batches are independent and run side by side;
 * online learners -- a model carried from batch to batch. Its state is a
   bounded table (weights per bucket, or naive Bayes sums per class and bucket)
-  written under ``state/batch_id=<b>`` with a ``_COMPLETE`` marker written last.
+  written under ``state/batch_id=<b>`` in one write job, whose ``_SUCCESS``
+  file (written by the output committer after all data) marks it complete.
   Batch ``b`` starts from the newest complete state with a smaller id, so gaps
   in ids are fine and a replayed batch rebuilds exactly the same state.
 """
@@ -333,53 +334,67 @@ def newest_state_below(spark: SparkSession, job_dir: str, b: int | None) -> int
     done = []
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_COMPLETE")):
+        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
             done.append(int(name.split("=", 1)[1]))
     done = [d for d in done if b is None or d < b]
     return max(done) if done else None
 
 
+def _vectors_of_trigger(records: DataFrame) -> DataFrame:
+    """Labelled records of one trigger with split side and signed hashed word vectors.
+
+    Featurising the whole trigger at once costs one aggregation for all its
+    micro-batches; each batch then only filters this persisted table.
+    """
+    split = random_split(_keyed(records.where(F.col("class").isNotNull())), F.col("rkey"), 100, 0.8)
+    entries = feat.signed_word_features(split, "text", "rkey")
+    vectors = entries.groupBy("rkey").agg(F.sort_array(F.collect_list(F.struct("bucket", "value"))).alias("features"))
+    empty = F.array().cast("array<struct<bucket:int,value:double>>")
+    return (
+        split.select("rkey", "batch_id", "side", "class")
+        .join(vectors, "rkey", "left")
+        .withColumn("features", F.coalesce("features", empty))
+    )
+
+
 def online_sgd(loss: str = sgd.HINGE, holdout: bool = False, shards: int = 8):
     """Handler updating one online linear classifier batch by batch (prequential score first)."""
 
     def handler(spark: SparkSession, records: DataFrame, epoch: int, job_dir: str) -> None:
+        prepared = _vectors_of_trigger(records).persist()
+        sizes = {(r["batch_id"], r["side"]): r["count"] for r in prepared.groupBy("batch_id", "side").count().collect()}
+        ids = sorted({b for (b, side) in sizes if side == TRAIN})
         rows_out = []
-        for b in batch_ids(records, True):
-            rows = random_split(_labelled_batch(records, b), F.col("rkey"), 100, 0.8).persist()
-            entries = feat.signed_word_features(rows, "text", "rkey").persist()
-            train_rows = rows.where(F.col("side") == TRAIN).select("rkey", "class")
-            n_train = train_rows.count()
-            if n_train == 0:
-                rows.unpersist()
-                entries.unpersist()
-                continue
-            src = newest_state_below(spark, job_dir, b)
-            state = sgd.load_state(spark, _state_dir(job_dir, src))[0] if src is not None else sgd.LinearState.zero(loss)
+        carried: tuple[int, sgd.LinearState] | None = None
+        for b in ids:
+            n_train = sizes[(b, TRAIN)]
+            if carried is not None:
+                src, state = carried
+            else:
+                src = newest_state_below(spark, job_dir, b)
+                state = sgd.load_state(spark, _state_dir(job_dir, src))[0] if src is not None else sgd.LinearState.zero(loss)
+            train = prepared.where((F.col("batch_id") == b) & (F.col("side") == TRAIN))
             n_scored, acc = 0, None
             if src is not None:
-                m = sgd.margins(state, entries, train_rows, ["rkey"])
+                m = sgd.score_vectors(state, train, "features", ["rkey", "class"])
                 acc = _accuracy(m.withColumn("p", F.when(F.col("margin") > 0, 1.0).otherwise(0.0)), "p")
                 n_scored = n_train
-            vectors = entries.groupBy("rkey").agg(F.sort_array(F.collect_list(F.struct("bucket", "value"))).alias("features"))
-            train = train_rows.join(vectors, "rkey", "left").withColumn(
-                "features", F.coalesce("features", F.array().cast("array<struct<bucket:int,value:double>>"))
-            )
-            new_state = sgd.train(train, "rkey", "features", "class", state, shards)
+            new_state = sgd.train(train, "rkey", "features", "class", state, shards, n=n_train)
             sgd.save_state(spark, new_state, _state_dir(job_dir, b), {"classes": [0.0, 1.0], "features": "signed_md5_words_262144"})
+            carried = (b, new_state)
             row = dict(batch_id=b, model="sgd_online", state_from=src, n_train=n_train, n_scored=n_scored, accuracy=acc)
             if holdout:
-                test = rows.where(F.col("side") == TEST).select("rkey", "class")
-                m = sgd.margins(new_state, entries, test, ["rkey"]).withColumn(
+                test = prepared.where((F.col("batch_id") == b) & (F.col("side") == TEST))
+                m = sgd.score_vectors(new_state, test, "features", ["rkey", "class"]).withColumn(
                     "p", F.when(F.col("margin") > 0, 1.0).otherwise(0.0)
                 ).withColumn("label", F.col("class")).withColumn("g", F.lit(1)).persist()
-                row["n_holdout"] = m.count()
+                row["n_holdout"] = sizes.get((b, TEST), 0)
                 row["holdout_accuracy"] = _accuracy(m, "p") if row["n_holdout"] else None
                 auc = M.roc_auc_exact(m, ["g"], "label", "margin").collect()
                 row["auc"] = auc[0]["auc"] if auc else None
                 m.unpersist()
             rows_out.append(row)
-            rows.unpersist()
-            entries.unpersist()
+        prepared.unpersist()
         if rows_out:
             schema = ("batch_id bigint, model string, state_from bigint, n_train bigint, n_scored bigint, accuracy double"
                       + (", n_holdout bigint, holdout_accuracy double, auc double" if holdout else ""))
@@ -407,12 +422,12 @@ def incremental_naive_bayes(width: int = 1 << 16):
             src = newest_state_below(spark, job_dir, b)
             n_scored, acc, prec = 0, None, None
             if src is not None:
-                path = _state_dir(job_dir, src)
-                stats = spark.read.parquet(f"{path}/stats")
-                classes = json.loads(spark.read.text(f"{path}/settings").collect()[0][0])["class_counts"]
+                state = spark.read.parquet(_state_dir(job_dir, src))
+                stats = state.where(F.col("bucket") >= 0)
+                prev_counts = {float(r["class"]): int(r["n_docs"]) for r in state.where(F.col("bucket") == -1).collect()}
                 model = nb.NaiveBayesStats(
                     stats.select("class", F.col("bucket").alias("idx"), F.col("sum_count").alias("sum_value"), "n_docs"),
-                    {float(k): int(v) for k, v in classes.items()},
+                    prev_counts,
                     width,
                 )
                 scored = nb.score(
@@ -424,7 +439,7 @@ def incremental_naive_bayes(width: int = 1 << 16):
                 c = M.confusion(scored.withColumn("g", F.lit(1)), ["g"], "class").collect()
                 prec = float(c[0]["precision"]) if c else None
                 scored.unpersist()
-                prev_stats, prev_counts = stats, {float(k): int(v) for k, v in classes.items()}
+                prev_stats = stats
             else:
                 prev_stats, prev_counts = spark.createDataFrame([], NB_STATE_SCHEMA), {}
             added = counts.groupBy("class", "bucket").agg(
@@ -435,12 +450,11 @@ def incremental_naive_bayes(width: int = 1 << 16):
             )
             batch_counts = {float(r[0]): int(r[1]) for r in train.groupBy("class").count().collect()}
             total = {c: prev_counts.get(c, 0) + batch_counts.get(c, 0) for c in set(prev_counts) | set(batch_counts)}
-            path = _state_dir(job_dir, b)
-            merged.write.mode("overwrite").parquet(f"{path}/stats")
-            info = {"class_counts": {str(k): v for k, v in total.items()}, "classes": [0.0, 1.0], "width": width,
-                    "features": "murmur3_token_counts"}
-            spark.createDataFrame([(json.dumps(info),)], "v string").coalesce(1).write.mode("overwrite").text(f"{path}/settings")
-            spark.createDataFrame([("ok",)], "v string").coalesce(1).write.mode("overwrite").text(f"{path}/_COMPLETE")
+            # Rows per class ride along as bucket -1, so the state is one table written in one job.
+            class_rows = spark.createDataFrame(
+                [(c, -1, None, n) for c, n in sorted(total.items())], NB_STATE_SCHEMA
+            )
+            merged.unionByName(class_rows).coalesce(1).write.mode("overwrite").parquet(_state_dir(job_dir, b))
             rows_out.append(dict(batch_id=b, model="naive_bayes_incremental", n_scored=n_scored, accuracy=acc, precision=prec))
             counts.unpersist()
             train.unpersist()
