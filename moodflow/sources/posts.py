@@ -30,9 +30,14 @@ def validate_posts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``sentiment`` and ``text`` are kept exactly as delivered. ``lang`` and
     ``collected_at`` stay on the clean rows for jobs that group by them.
     """
-    deduped = posts.dropDuplicates(["post_id"]).withColumn("class", label_class(F.col("sentiment")))
-    clean = deduped.where(F.col("text").isNotNull())
-    rejects = deduped.where(F.col("text").isNull()).withColumn("reason", F.lit("null_text"))
+    # Copies of a post are identical, so filtering before deduplication gives
+    # the same rows; it lets the NULL-text filter reach the scan and keeps
+    # columns a job does not use out of the deduplicating shuffle.
+    def dedup(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates(["post_id"]).withColumn("class", label_class(F.col("sentiment")))
+
+    clean = dedup(posts.where(F.col("text").isNotNull()))
+    rejects = dedup(posts.where(F.col("text").isNull())).withColumn("reason", F.lit("null_text"))
     return clean, rejects
 
 
