@@ -196,3 +196,37 @@ def score_posts_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = hashed_counts(posts, ["post_id"]).select("post_id", F.col("bucket").alias("idx"), F.col("count").alias("value"))
     scored = nb.score(model, entries, posts.select("post_id", "class"), ["post_id"], nb.MULTINOMIAL)
     return scored.select("post_id", "class", "score_0", "score_1", "prediction")
+
+
+LATE_SECONDS = 30
+
+
+def feed_relay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health of each relay: lines, re-deliveries, late lines, clock-skewed lines and the worst delay.
+
+    A line is late when it arrives more than 30 s after it was sent, and
+    clock-skewed when it arrives before it was sent. Replays are attributed to
+    the relay that delivered the later copy. One aggregation per relay after the
+    replay marking; relays are few, so the result is small.
+    """
+    lines = feed_lines(spark, data_dir)
+    firsts = fd.first_arrivals(lines).select("line_id", F.lit(True).alias("_first"))
+    delay = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / F.lit(1_000_000.0)
+    marked = lines.join(firsts, "line_id", "left").withColumn("_delay", delay)
+    return marked.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("_first").isNull()).alias("replays"),
+        F.count_if(F.col("_delay") > LATE_SECONDS).alias("late_lines"),
+        F.count_if(F.col("_delay") < 0).alias("skewed_lines"),
+        F.max("_delay").alias("max_delay_s"),
+    )
+
+
+FEED_RELAY_PROFILE_SQL = """
+WITH f AS (SELECT *, min(line_id) OVER (PARTITION BY sent_at, value) AS first_id,
+                  (epoch_us(received_at) - epoch_us(sent_at)) / 1000000.0 AS delay FROM feed_lines)
+SELECT feed, count(*) AS lines, count(*) FILTER (WHERE line_id <> first_id) AS replays,
+       count(*) FILTER (WHERE delay > 30) AS late_lines, count(*) FILTER (WHERE delay < 0) AS skewed_lines,
+       max(delay) AS max_delay_s
+FROM f GROUP BY feed
+"""

@@ -361,3 +361,25 @@ def approx_vocabulary_topk(spark: SparkSession, data_dir: str, k: int = 1000) ->
     return top.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias("term"), F.col("t.count").cast("long").alias("est_count")
     )
+
+
+def post_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late posts reach the crawler, per collection day: the input for a stream watermark.
+
+    Per UTC day of ``collected_at``: posts, posts collected more than an hour
+    after they were written, and the median and 99th-percentile lag in seconds
+    (approximate percentiles, 1% relative rank error), so that a watermark for
+    the post stream can be chosen from data rather than guessed.
+    """
+    posts_ = clean_posts(spark, data_dir)
+    lag = (F.unix_micros("collected_at") - F.unix_micros("posted_at")) / F.lit(1_000_000.0)
+    return (
+        posts_.withColumn("lag_s", lag)
+        .groupBy(F.to_date("collected_at").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("n_posts"),
+            F.count_if(F.col("lag_s") > 3600).alias("n_late"),
+            F.percentile_approx("lag_s", 0.5, 100).alias("p50_lag_s"),
+            F.percentile_approx("lag_s", 0.99, 100).alias("p99_lag_s"),
+        )
+    )
