@@ -14,8 +14,6 @@ Two kinds of handler:
 
 from __future__ import annotations
 
-import json
-import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +27,7 @@ from moodflow.operators import sgd
 from moodflow.operators.labels import index_labels
 from moodflow.operators.split import TEST, TRAIN, exact_split, random_split
 from moodflow.plans.feed import hashed_counts
-from moodflow.streaming.feed_stream import batch_ids, for_each_batch, read_or_empty, write_partitions
+from moodflow.streaming.feed_stream import batch_ids, for_each_batch, write_partitions
 
 METRICS_SCHEMA = "batch_id bigint, model string, n_train bigint, n_test bigint, status string, accuracy double, line string"
 
@@ -463,7 +461,3 @@ def incremental_naive_bayes(width: int = 1 << 16):
             write_partitions(df, f"{job_dir}/metrics", ["model", "batch_id"])
 
     return handler
-
-
-def nan_to_none(x: float | None) -> float | None:
-    return None if x is None or (isinstance(x, float) and math.isnan(x)) else x

@@ -37,15 +37,6 @@ def write_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
     )
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception as e:  # a table not yet written reads as empty
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def batch_status(lines: DataFrame, records: DataFrame, rejects: DataFrame) -> DataFrame:
     """``batch_id, lines, records, labelled, rejects, status`` for the micro-batches of one trigger."""
     per_lines = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"))
