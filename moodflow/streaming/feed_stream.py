@@ -76,7 +76,7 @@ def run_feed_stream(
         try:
             records, rejects = fd.decode(batch.drop("batch_id"), with_position=True)
             records = records.persist()
-            records.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite").partitionBy("batch_id").parquet(
+            records.write.mode("overwrite").partitionBy("batch_id").parquet(
                 f"{job_dir}/records/epoch={epoch_id}"
             )
             rejects.write.mode("overwrite").partitionBy("batch_id").parquet(f"{job_dir}/rejects/epoch={epoch_id}")

@@ -104,3 +104,39 @@ def test_stream_preview(spark, brute):
         for i, (line, _, key) in enumerate(sorted(rs)[:10]):
             want.append((b, i + 1, line, key))
     assert got == sorted(want)
+
+
+def _side(line_id: int, key: str, fraction: float = 0.8) -> str:
+    import hashlib
+
+    u = int(hashlib.md5(f"100:{line_id}:{key}".encode()).hexdigest()[:8], 16) / 2**32
+    return "train" if u < fraction else "test"
+
+
+def test_refit_stream_counts_and_status(spark, brute):
+    got = {r.batch_id: (r.n_train, r.n_test, r.status, r.accuracy) for r in
+           streams.feed_stream_logistic_hashed(spark, os.path.join(data_root(), "sf0.001")).collect()}
+    want = {}
+    for r in brute["records"]:
+        if r["cls"] is None:
+            continue
+        s = want.setdefault(r["batch"], {"train": [], "test": []})
+        s[_side(r["line_id"], r["key"], 0.7)].append(r["cls"])
+    assert set(got) == set(want)
+    for b, s in want.items():
+        n_train, n_test = len(s["train"]), len(s["test"])
+        status = ("no_train" if n_train == 0 else "one_class" if len(set(s["train"])) < 2
+                  else "no_test" if n_test == 0 else "ok")
+        assert got[b][:3] == (n_train, n_test, status)
+        assert (got[b][3] is None) == (status != "ok")
+        if got[b][3] is not None:
+            assert 0.0 <= got[b][3] <= 1.0
+
+
+def test_cluster_stream_laws(spark, brute):
+    rows = streams.feed_stream_bisecting_kmeans(spark, os.path.join(data_root(), "sf0.001")).collect()
+    per = Counter(r["batch"] for r in brute["records"])
+    assert {r.batch_id: r.n_records for r in rows} == dict(per)
+    for r in rows:
+        assert r.size_a + r.size_b == r.n_records and r.size_a >= r.size_b
+        assert r.silhouette is None or -1.0 <= r.silhouette <= 1.0
