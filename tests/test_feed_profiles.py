@@ -140,3 +140,34 @@ def test_cluster_stream_laws(spark, brute):
     for r in rows:
         assert r.size_a + r.size_b == r.n_records and r.size_a >= r.size_b
         assert r.silhouette is None or -1.0 <= r.silhouette <= 1.0
+
+
+def test_naive_bayes_stream_exact_split_sizes(spark, brute):
+    import math as m
+
+    got = {r.batch_id: (r.n_train, r.n_test, r.naive_bayes_multinomial, r.naive_bayes_bernoulli) for r in
+           streams.feed_stream_naive_bayes(spark, os.path.join(data_root(), "sf0.001")).collect()}
+    per = Counter(r["batch"] for r in brute["records"] if r["cls"] is not None)
+    assert set(got) == set(per)
+    for b, n in per.items():
+        n_test = m.ceil(0.2 * n)
+        assert got[b][:2] == (n - n_test, n_test)
+        for p in got[b][2:]:
+            assert (p is None) == (n - n_test == 0 or n_test == 0)
+            assert p is None or 0.0 <= p <= 1.0
+
+
+def test_sgd_holdout_counts(spark, brute):
+    got = {r.batch_id: (r.n_holdout, r.accuracy, r.auc) for r in
+           streams.sgd_holdout_eval(spark, os.path.join(data_root(), "sf0.001")).collect()}
+    sides = {}
+    for r in brute["records"]:
+        if r["cls"] is not None:
+            sides.setdefault(r["batch"], []).append((_side(r["line_id"], r["key"]), r["cls"]))
+    want = {b: s for b, s in sides.items() if any(side == "train" for side, _ in s)}
+    assert set(got) == set(want)
+    for b, s in want.items():
+        test = [c for side, c in s if side == "test"]
+        assert got[b][0] == len(test)
+        assert (got[b][1] is None) == (len(test) == 0)
+        assert (got[b][2] is None) == (len(set(test)) < 2)
