@@ -188,7 +188,8 @@ def naive_bayes_batches(parallel: int = 8):
             csv = df.orderBy("batch_id").select(
                 F.col("naive_bayes_multinomial").alias("NaiveBayesM"), F.col("naive_bayes_bernoulli").alias("NaiveBayesB")
             )
-            csv.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{job_dir}/csv/epoch={epoch}")
+            first, last = min(r["batch_id"] for r in rows), max(r["batch_id"] for r in rows)
+            csv.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{job_dir}/csv/batches={first}-{last}")
 
     return handler
 

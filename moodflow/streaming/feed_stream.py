@@ -38,15 +38,18 @@ def write_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
 
 
 def batch_status(lines: DataFrame, records: DataFrame, rejects: DataFrame) -> DataFrame:
-    """``batch_id, lines, records, labelled, rejects, status`` for the micro-batches of one trigger."""
-    per_lines = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"))
+    """``batch_id, lines, records, labelled, rejects, status`` from per-batch counts.
+
+    ``lines`` has ``batch_id, lines``; ``records`` and ``rejects`` are rows.
+    """
+    per_lines = lines.groupBy("batch_id").agg(F.sum("lines").alias("lines"))
     per_rec = records.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("records"), F.count("class").alias("labelled")
     )
     per_rej = rejects.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejects"))
     z = F.lit(0).cast("long")
     s = per_lines.join(per_rec, "batch_id", "left").join(per_rej, "batch_id", "left").select(
-        "batch_id", "lines", F.coalesce("records", z).alias("records"),
+        "batch_id", F.col("lines").cast("long").alias("lines"), F.coalesce("records", z).alias("records"),
         F.coalesce("labelled", z).alias("labelled"), F.coalesce("rejects", z).alias("rejects"),
     )
     status = (
@@ -57,6 +60,33 @@ def batch_status(lines: DataFrame, records: DataFrame, rejects: DataFrame) -> Da
     return s.withColumn("status", status)
 
 
+def _hadoop(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def latest_epoch(spark: SparkSession, root: str, below: int | None = None) -> int | None:
+    """Newest ``epoch=<n>`` folder under ``root`` whose write completed, optionally below ``below``."""
+    jvm, p, fs = _hadoop(spark, root)
+    if not fs.exists(p):
+        return None
+    found = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("epoch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            n = int(name.split("=", 1)[1])
+            if below is None or n < below:
+                found.append(n)
+    return max(found) if found else None
+
+
+PENDING_SCHEMA = (
+    "line_id bigint, rec_key string, batch_id bigint, feed string, received_at timestamp, "
+    "label string, text string, class double, rec_pos int"
+)
+
+
 def run_feed_stream(
     spark: SparkSession, source: str, job_dir: str, handler: Handler | None = None, max_files: int | None = None
 ) -> None:
@@ -65,24 +95,47 @@ def run_feed_stream(
     Output below ``job_dir``: ``records/`` and ``rejects/`` (by epoch and
     batch), ``status/`` (by batch) and whatever the handler writes; the stream
     checkpoint is ``checkpoint/``.
+
+    Lines arrive in receive order, so a 5-second slice is complete once a later
+    slice has been seen. Each trigger therefore hands the handler every slice
+    but its newest, which it keeps in ``pending/epoch=<n>`` and adds to the next
+    trigger's records; when a bounded run ends, the last pending slice is
+    handled too. Every step reads only outputs of earlier epochs, so a replayed
+    trigger repeats exactly the same work.
     """
     reader = spark.readStream.schema(fd.FEED_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     lines = reader.parquet(stream_path(source))
+    pending_root = f"{job_dir}/pending"
 
     def each(df: DataFrame, epoch_id: int) -> None:
         batch = df.withColumn("batch_id", fd.batch_id(F.col("received_at"))).persist()
         try:
             records, rejects = fd.decode(batch.drop("batch_id"), with_position=True)
             records = records.persist()
-            records.write.mode("overwrite").partitionBy("batch_id").parquet(
-                f"{job_dir}/records/epoch={epoch_id}"
-            )
+            records.write.mode("overwrite").partitionBy("batch_id").parquet(f"{job_dir}/records/epoch={epoch_id}")
             rejects.write.mode("overwrite").partitionBy("batch_id").parquet(f"{job_dir}/rejects/epoch={epoch_id}")
-            write_partitions(batch_status(batch, records, rejects), f"{job_dir}/status", ["batch_id"])
+            counts = batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"))
+            counts.write.mode("overwrite").parquet(f"{job_dir}/lines/epoch={epoch_id}")
+            touched = [r[0] for r in counts.select("batch_id").collect()]
+            # A slice may span triggers: its status counts every epoch's rows.
+            all_lines = spark.read.parquet(f"{job_dir}/lines").where(F.col("batch_id").isin(touched))
+            all_recs = spark.read.parquet(f"{job_dir}/records").where(F.col("batch_id").isin(touched))
+            all_rej = spark.read.parquet(f"{job_dir}/rejects").where(F.col("batch_id").isin(touched))
+            write_partitions(batch_status(all_lines, all_recs, all_rej), f"{job_dir}/status", ["batch_id"])
             if handler is not None:
-                handler(spark, records, epoch_id, job_dir)
+                src = latest_epoch(spark, pending_root, below=epoch_id)
+                rows = records.select(*PENDING_SCHEMA_COLUMNS)
+                if src is not None:
+                    rows = rows.unionByName(spark.read.parquet(f"{pending_root}/epoch={src}"))
+                rows = rows.persist()
+                last = rows.agg(F.max("batch_id")).collect()[0][0]
+                held = rows.where(F.col("batch_id") == F.lit(last)) if last is not None else rows.limit(0)
+                held.write.mode("overwrite").parquet(f"{pending_root}/epoch={epoch_id}")
+                if last is not None:
+                    handler(spark, rows.where(F.col("batch_id") < F.lit(last)), epoch_id, job_dir)
+                rows.unpersist()
             records.unpersist()
         finally:
             batch.unpersist()
@@ -94,6 +147,15 @@ def run_feed_stream(
         .start()
     )
     q.awaitTermination()
+    if handler is not None:
+        final = latest_epoch(spark, pending_root)
+        if final is not None:
+            held = spark.read.parquet(f"{pending_root}/epoch={final}")
+            if not held.isEmpty():
+                handler(spark, held, final, job_dir)
+
+
+PENDING_SCHEMA_COLUMNS = [c.split()[0] for c in PENDING_SCHEMA.split(", ")]
 
 
 def batch_ids(records: DataFrame, labelled_only: bool = False) -> list[int]:

@@ -33,3 +33,28 @@ def test_posts_upsert_equals_validation(spark):
     cols = ["post_id", "user_id", "posted_at", "sentiment", "text", "class"]
     got = spark.read.parquet(f"{job_dir}/clean").select(*cols)
     assert _rows(got) == _rows(posts.posts_validate(spark, data).select(*cols))
+
+
+def test_slice_split_across_triggers(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    from moodflow.streaming.feed_jobs import preview_records
+
+    table = pq.read_table(os.path.join(data_root(), "sf0.01", "feed_lines.parquet")).sort_by("received_at")
+    micros = [int(t.timestamp() * 1_000_000 + 0.5) // 5_000_000 for t in table.column("received_at").to_pylist()]
+    cut = next(i + 1 for i in range(len(micros) - 1) if micros[i] == micros[i + 1])
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for n, (lo, hi) in enumerate([(0, cut), (cut, len(micros) - 5), (len(micros) - 5, len(micros))]):
+        path = folder / f"part-{n}.parquet"
+        pq.write_table(table.slice(lo, hi - lo), path)
+        os.utime(path, (1_000_000 + n * 100, 1_000_000 + n * 100))
+    split_dir = new_run_dir(spark, "test_split_triggers")
+    run_feed_stream(spark, str(folder), split_dir, preview_records(10), max_files=1)
+    whole_dir = new_run_dir(spark, "test_whole_trigger")
+    run_feed_stream(spark, table_path(os.path.join(data_root(), "sf0.01"), "feed_lines"), whole_dir, preview_records(10))
+    for name in ("preview", "status"):
+        a = spark.read.parquet(f"{split_dir}/{name}")
+        b = spark.read.parquet(f"{whole_dir}/{name}")
+        assert _rows(a.select(*sorted(a.columns))) == _rows(b.select(*sorted(b.columns)))
+    assert spark.read.parquet(f"{split_dir}/lines").select("epoch").distinct().count() == 3
