@@ -181,3 +181,26 @@ def silhouette(points: DataFrame, group: list[str], point: str = "point_id", clu
         "n_clusters",
         F.when(F.col("n_clusters") > 1, F.col("_s")).alias("silhouette"),
     )
+
+
+def previous_in_order(df: DataFrame, keys: list[str], order_col: str, out: str, block: int = 4096) -> DataFrame:
+    """Add ``out``: the nearest smaller ``order_col`` value in the same ``keys`` group (NULL for the first).
+
+    ``order_col`` is an integer. Values are split into blocks of
+    ``order_col // block``: a lag window runs inside each block, and the first
+    row of a block takes the largest value of the earlier blocks from a running
+    maximum over per-block summaries. No window holds more than one block of
+    rows, even when ``keys`` is empty.
+    """
+    with_blk = df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block)))
+    inner = with_blk.withColumn(
+        "_lag", F.lag(order_col).over(Window.partitionBy(*keys, "_blk").orderBy(order_col))
+    )
+    summary = with_blk.groupBy(*keys, "_blk").agg(F.max(order_col).alias("_bmax"))
+    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.withColumn("_pmax", F.max("_bmax").over(earlier)).drop("_bmax")
+    return (
+        inner.join(carried, [*keys, "_blk"])
+        .withColumn(out, F.coalesce(F.col("_lag"), F.col("_pmax")))
+        .drop("_blk", "_lag", "_pmax")
+    )

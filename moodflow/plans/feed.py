@@ -16,6 +16,7 @@ from moodflow.functions.text import tokenize as tokenize_expr
 from moodflow.operators import features as feat
 from moodflow.operators import naive_bayes as nb
 from moodflow.operators.labels import index_labels
+from moodflow.operators.metrics import previous_in_order
 from moodflow.plans.posts import clean_posts
 from moodflow.session import new_run_dir, table_path
 from moodflow.sources import feed as fd
@@ -123,8 +124,7 @@ def vocabulary_overlap_per_batch(spark: SparkSession, data_dir: str, k: int = fe
     rank = Window.partitionBy("batch_id").orderBy(F.col("total").desc(), F.col("term").asc())
     vocab = totals.withColumn("idx", F.row_number().over(rank) - 1).where(F.col("idx") < k).drop("total")
     batches = records.select("batch_id").distinct()
-    order = Window.orderBy("batch_id")
-    prev = batches.withColumn("prev_batch_id", F.lag("batch_id").over(order))
+    prev = previous_in_order(batches, [], "batch_id", "prev_batch_id")
     shifted = (
         vocab.join(prev.withColumnRenamed("batch_id", "_next").withColumnRenamed("prev_batch_id", "batch_id"), "batch_id")
         .select(F.col("_next").alias("batch_id"), "term", F.col("idx").alias("prev_idx"))

@@ -186,3 +186,12 @@ def test_log_lines_round_half_even(spark):
     )
     got = [(r.batch_id, r.line_no, r.line) for r in metric_log_lines(df).orderBy("line_no").collect()]
     assert got == [(1, 1, "0.03"), (2, 2, "1.00"), (3, 3, "0.12")]
+
+
+def test_previous_in_order_crosses_blocks(spark):
+    from moodflow.operators.metrics import previous_in_order
+
+    ids = [3, 5, 9, 17, 18, 40, 41, 100]
+    df = spark.createDataFrame([(i,) for i in ids], "b long")
+    got = {r.b: r.p for r in previous_in_order(df, [], "b", "p", block=8).collect()}
+    assert got == {b: (ids[i - 1] if i else None) for i, b in enumerate(ids)}
