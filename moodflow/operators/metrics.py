@@ -113,22 +113,57 @@ def sequence_numbers(df: DataFrame, keys: list[str], order_col: str, out: str, b
     )
 
 
+def exact_median(values: DataFrame, keys: list[str], value: str = "value", accuracy: int = 10000) -> DataFrame:
+    """``keys..., median``: the exact median (mean of the two middle values when n is even).
+
+    A sort of a whole group would put a hot group in one task. Instead an
+    approximate percentile pair (rank error at most n / ``accuracy``) brackets
+    the middle ranks; rows below the bracket are only counted, and just the
+    rows inside it -- about 4n / ``accuracy`` -- are ranked. Groups the bracket
+    does not provably cover (possible only for tiny groups) are ranked whole.
+    """
+    eps = 2.0 / accuracy
+    stats = values.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(value, F.array(F.lit(max(0.0, 0.5 - eps)), F.lit(min(1.0, 0.5 + eps))), accuracy).alias("_q"),
+    )
+    stats = stats.select(
+        *keys,
+        "_n",
+        F.col("_q")[0].alias("_lo"),
+        F.col("_q")[1].alias("_hi"),
+        F.floor((F.col("_n") + 1) / 2).alias("_k1"),
+        F.ceil((F.col("_n") + 1) / 2).alias("_k2"),
+    )
+    tagged = values.select(*keys, value).join(stats, keys)
+    cover = tagged.groupBy(*keys).agg(
+        F.count_if(F.col(value) < F.col("_lo")).alias("_below"),
+        F.count_if((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))).alias("_band"),
+    )
+    stats = stats.join(cover, keys).withColumn(
+        "_ok", (F.col("_below") < F.col("_k1")) & (F.col("_below") + F.col("_band") >= F.col("_k2"))
+    )
+    rows = values.select(*keys, value).join(stats, keys)
+    inside = rows.where(
+        ~F.col("_ok") | ((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
+    ).withColumn("_base", F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)))
+    ranked = inside.withColumn(
+        "_r", F.col("_base") + F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(value).asc()))
+    )
+    mid = (F.col("_r") == F.col("_k1")) | (F.col("_r") == F.col("_k2"))
+    return ranked.groupBy(*keys).agg(F.avg(F.when(mid, F.col(value))).alias("median"))
+
+
 def series_summary(values: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
     """``keys..., n, mean, median, min, max``; the median is exact (mean of the middle two when n is even)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(value).asc())
-    ranked = values.withColumn("_r", F.row_number().over(w)).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    )
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.ceil((F.col("_n") + 1) / 2)
-    mid = (F.col("_r") == lo) | (F.col("_r") == hi)
-    return ranked.groupBy(*keys).agg(
+    values = values.select(*keys, value).persist()
+    basic = values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(value).alias("mean"),
-        F.avg(F.when(mid, F.col(value))).alias("median"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),
     )
+    return basic.join(exact_median(values, keys, value), keys).select(*keys, "n", "mean", "median", "min", "max")
 
 
 def silhouette(points: DataFrame, group: list[str], point: str = "point_id", cluster: str = "cluster") -> DataFrame:

@@ -195,3 +195,20 @@ def test_previous_in_order_crosses_blocks(spark):
     df = spark.createDataFrame([(i,) for i in ids], "b long")
     got = {r.b: r.p for r in previous_in_order(df, [], "b", "p", block=8).collect()}
     assert got == {b: (ids[i - 1] if i else None) for i, b in enumerate(ids)}
+
+
+def test_exact_median_with_a_hot_group(spark):
+    import random
+
+    from moodflow.operators.metrics import exact_median
+
+    rnd = random.Random(7)
+    rows = [("hot", rnd.choice([0.5, 0.57, 0.62]) if i % 3 else rnd.random()) for i in range(20001)]
+    rows += [("small", v) for v in (3.0, 1.0, 2.0, 10.0)] + [("one", 4.0)]
+    df = spark.createDataFrame(rows, "g string, value double")
+    got = {r.g: r.median for r in exact_median(df, ["g"]).collect()}
+    for g in ("hot", "small", "one"):
+        vs = sorted(v for k, v in rows if k == g)
+        n = len(vs)
+        want = (vs[(n - 1) // 2] + vs[n // 2]) / 2
+        assert got[g] == pytest.approx(want)
