@@ -43,8 +43,12 @@ def decode_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rejected line and record with the first reason that applies."""
-    return decoded(spark, data_dir)[1]
+    """Every rejected line and record with the first reason that applies, written beside the records."""
+    records, rejects = decoded(spark, data_dir)
+    out = new_run_dir(spark, "feed_rejects")
+    records.write.partitionBy("batch_id").mode("overwrite").parquet(f"{out}/records")
+    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    return spark.read.parquet(f"{out}/rejects").select(*fd.REJECT_COLUMNS)
 
 
 def feed_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ Two kinds of handler:
 
 from __future__ import annotations
 
+import json
+
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -371,7 +373,11 @@ def online_sgd(loss: str = sgd.HINGE, holdout: bool = False, shards: int = 8):
                 src, state = carried
             else:
                 src = newest_state_below(spark, job_dir, b)
-                state = sgd.load_state(spark, _state_dir(job_dir, src))[0] if src is not None else sgd.LinearState.zero(loss)
+                if src is not None:
+                    state, info = sgd.load_state(spark, _state_dir(job_dir, src))
+                    check_settings(info, dict(SGD_SETTINGS, loss=loss))
+                else:
+                    state = sgd.LinearState.zero(loss)
             train = prepared.where((F.col("batch_id") == b) & (F.col("side") == TRAIN))
             n_scored, acc = 0, None
             if src is not None:
@@ -379,7 +385,7 @@ def online_sgd(loss: str = sgd.HINGE, holdout: bool = False, shards: int = 8):
                 acc = _accuracy(m.withColumn("p", F.when(F.col("margin") > 0, 1.0).otherwise(0.0)), "p")
                 n_scored = n_train
             new_state = sgd.train(train, "rkey", "features", "class", state, shards, n=n_train)
-            sgd.save_state(spark, new_state, _state_dir(job_dir, b), {"classes": [0.0, 1.0], "features": "signed_md5_words_262144"})
+            sgd.save_state(spark, new_state, _state_dir(job_dir, b), SGD_SETTINGS)
             carried = (b, new_state)
             row = dict(batch_id=b, model="sgd_online", state_from=src, n_train=n_train, n_scored=n_scored, accuracy=acc)
             if holdout:
@@ -402,61 +408,92 @@ def online_sgd(loss: str = sgd.HINGE, holdout: bool = False, shards: int = 8):
     return handler
 
 
-NB_STATE_SCHEMA = "class double, bucket int, sum_count double, n_docs bigint"
+NB_STATE_SCHEMA = "class double, bucket int, sum_count double, n_docs bigint, info string"
+NB_SETTINGS = {"classes": [0.0, 1.0], "features": "murmur3_token_counts", "width": 1 << 16}
+SGD_SETTINGS = {"classes": [0.0, 1.0], "features": "signed_md5_words_262144"}
+
+
+def check_settings(found: dict, expected: dict) -> None:
+    """Refuse to continue from a state built with other classes or features."""
+    for k, v in expected.items():
+        if found.get(k) != v:
+            raise ValueError(f"state was built with {k}={found.get(k)!r}, this job uses {v!r}")
+
+
+def _load_nb_state(spark: SparkSession, path: str, width: int) -> nb.MultinomialCounts:
+    rows = spark.read.parquet(path).collect()
+    settings = next(r["info"] for r in rows if r["bucket"] == -2)
+    check_settings(json.loads(settings), dict(NB_SETTINGS, width=width))
+    counts = {float(r["class"]): int(r["n_docs"]) for r in rows if r["bucket"] == -1}
+    return nb.MultinomialCounts.empty(width).add([r for r in rows if r["bucket"] >= 0], counts)
+
+
+def _save_nb_state(spark: SparkSession, state: nb.MultinomialCounts, path: str) -> None:
+    """One table, one write: sums per (class, bucket), rows per class (bucket -1), settings (bucket -2)."""
+    import numpy as np
+
+    rows = []
+    for ci, c in enumerate(nb.CLASSES):
+        for j in np.nonzero(state.docs[ci])[0]:
+            rows.append((c, int(j), float(state.sums[ci, j]), int(state.docs[ci, j]), None))
+    rows += [(c, -1, None, n, None) for c, n in sorted(state.class_counts.items())]
+    rows.append((None, -2, None, None, json.dumps(dict(NB_SETTINGS, width=state.width))))
+    spark.createDataFrame(rows, NB_STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
 
 
 def incremental_naive_bayes(width: int = 1 << 16):
-    """Handler growing one multinomial naive Bayes model across batches (score, then add)."""
+    """Handler growing one multinomial naive Bayes model across batches (score, then add).
+
+    The trigger's training rows are counted once; the state (sums per class and
+    bucket, bounded by the width) is carried in memory from batch to batch and
+    written once per batch for restarts.
+    """
 
     def handler(spark: SparkSession, records: DataFrame, epoch: int, job_dir: str) -> None:
+        lab = random_split(_keyed(records.where(F.col("class").isNotNull())), F.col("rkey"), 100, 0.8)
+        train = lab.where(F.col("side") == TRAIN).select("rkey", "batch_id", "class", "text")
+        counts = hashed_counts(train, ["rkey", "batch_id", "class"], width=width)
+        vectors = counts.groupBy("rkey").agg(
+            F.sort_array(F.collect_list(F.struct("bucket", F.col("count").alias("value")))).alias("features")
+        )
+        empty = F.array().cast("array<struct<bucket:int,value:double>>")
+        prepared = (
+            train.select("rkey", "batch_id", "class").join(vectors, "rkey", "left")
+            .withColumn("features", F.coalesce("features", empty)).persist()
+        )
+        per_class = {}
+        for r in prepared.groupBy("batch_id", "class").count().collect():
+            per_class.setdefault(r["batch_id"], {})[float(r["class"])] = int(r["count"])
         rows_out = []
-        for b in batch_ids(records, True):
-            rows = random_split(_labelled_batch(records, b), F.col("rkey"), 100, 0.8)
-            train = rows.where(F.col("side") == TRAIN).select("rkey", "class", "text").persist()
-            n_train = train.count()
-            if n_train == 0:
-                train.unpersist()
-                continue
-            counts = hashed_counts(train, ["rkey", "class"], width=width).persist()
-            src = newest_state_below(spark, job_dir, b)
-            n_scored, acc, prec = 0, None, None
-            if src is not None:
-                state = spark.read.parquet(_state_dir(job_dir, src))
-                stats = state.where(F.col("bucket") >= 0)
-                prev_counts = {float(r["class"]): int(r["n_docs"]) for r in state.where(F.col("bucket") == -1).collect()}
-                model = nb.NaiveBayesStats(
-                    stats.select("class", F.col("bucket").alias("idx"), F.col("sum_count").alias("sum_value"), "n_docs"),
-                    prev_counts,
-                    width,
-                )
-                scored = nb.score(
-                    model, counts.select("rkey", F.col("bucket").alias("idx"), F.col("count").alias("value")),
-                    train.select("rkey", "class"), ["rkey"], nb.MULTINOMIAL,
-                ).persist()
-                n_scored = n_train
-                acc = _accuracy(scored, "prediction")
-                c = M.confusion(scored.withColumn("g", F.lit(1)), ["g"], "class").collect()
-                prec = float(c[0]["precision"]) if c else None
-                scored.unpersist()
-                prev_stats = stats
+        carried: nb.MultinomialCounts | None = None
+        for b in sorted(per_class):
+            n_train = sum(per_class[b].values())
+            if carried is not None:
+                state = carried
             else:
-                prev_stats, prev_counts = spark.createDataFrame([], NB_STATE_SCHEMA), {}
-            added = counts.groupBy("class", "bucket").agg(
-                F.sum("count").alias("sum_count"), F.count(F.lit(1)).alias("n_docs")
-            )
-            merged = prev_stats.unionByName(added).groupBy("class", "bucket").agg(
-                F.sum("sum_count").alias("sum_count"), F.sum("n_docs").cast("long").alias("n_docs")
-            )
-            batch_counts = {float(r[0]): int(r[1]) for r in train.groupBy("class").count().collect()}
-            total = {c: prev_counts.get(c, 0) + batch_counts.get(c, 0) for c in set(prev_counts) | set(batch_counts)}
-            # Rows per class ride along as bucket -1, so the state is one table written in one job.
-            class_rows = spark.createDataFrame(
-                [(c, -1, None, n) for c, n in sorted(total.items())], NB_STATE_SCHEMA
+                src = newest_state_below(spark, job_dir, b)
+                state = _load_nb_state(spark, _state_dir(job_dir, src), width) if src is not None else None
+            batch_rows = prepared.where(F.col("batch_id") == b)
+            n_scored, acc, prec = 0, None, None
+            if state is not None and state.class_counts:
+                scored = nb.score_multinomial_vectors(state, batch_rows, "features", ["rkey", "class"])
+                r = scored.agg(
+                    F.count_if(F.col("class") == F.col("prediction")).alias("ok"),
+                    F.count_if(F.col("prediction") == 1.0).alias("pp"),
+                    F.count_if((F.col("prediction") == 1.0) & (F.col("class") == 1.0)).alias("tp"),
+                ).collect()[0]
+                n_scored, acc = n_train, r["ok"] / n_train
+                prec = r["tp"] / r["pp"] if r["pp"] else 0.0
+            stats = (
+                batch_rows.select("class", F.explode("features").alias("e"))
+                .groupBy("class", F.col("e.bucket").alias("bucket"))
+                .agg(F.sum("e.value").alias("sum_count"), F.count(F.lit(1)).alias("n_docs"))
+                .collect()
             )
-            merged.unionByName(class_rows).coalesce(1).write.mode("overwrite").parquet(_state_dir(job_dir, b))
+            carried = (state or nb.MultinomialCounts.empty(width)).add(stats, per_class[b])
+            _save_nb_state(spark, carried, _state_dir(job_dir, b))
             rows_out.append(dict(batch_id=b, model="naive_bayes_incremental", n_scored=n_scored, accuracy=acc, precision=prec))
-            counts.unpersist()
-            train.unpersist()
+        prepared.unpersist()
         if rows_out:
             df = spark.createDataFrame(rows_out, "batch_id bigint, model string, n_scored bigint, accuracy double, precision double")
             write_partitions(df, f"{job_dir}/metrics", ["model", "batch_id"])

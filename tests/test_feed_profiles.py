@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections import Counter, defaultdict
@@ -171,3 +172,45 @@ def test_sgd_holdout_counts(spark, brute):
         assert got[b][0] == len(test)
         assert (got[b][1] is None) == (len(test) == 0)
         assert (got[b][2] is None) == (len(set(test)) < 2)
+
+
+def test_incremental_naive_bayes_matches_python(spark, brute):
+    from test_hashing import murmur3_32
+
+    got = {r.batch_id: (r.n_scored, r.accuracy, r.precision) for r in
+           streams.feed_stream_naive_bayes_incremental(spark, os.path.join(data_root(), "sf0.001")).collect()}
+    width = 1 << 16
+    batches = defaultdict(list)
+    for r in brute["records"]:
+        if r["cls"] is not None and _side(r["line_id"], r["key"]) == "train":
+            batches[r["batch"]].append((r["cls"], Counter(murmur3_32(t.encode("utf-8")) % width for t in _tokens(r["text"]))))
+    sums = {0.0: Counter(), 1.0: Counter()}
+    n_c = Counter()
+    want = {}
+    for b in sorted(batches):
+        rows = batches[b]
+        if n_c:
+            n = sum(n_c.values())
+            totals = {c: sum(sums[c].values()) for c in sums}
+            ok = pp = tp = 0
+            for cls, x in rows:
+                s = {}
+                for c in (0.0, 1.0):
+                    if n_c[c]:
+                        s[c] = math.log(n_c[c] / n) + sum(v * math.log((sums[c][j] + 1) / (totals[c] + width)) for j, v in x.items())
+                pred = 1.0 if 1.0 in s and (0.0 not in s or s[1.0] > s[0.0]) else 0.0
+                ok += pred == cls
+                pp += pred == 1.0
+                tp += pred == 1.0 and cls == 1.0
+            want[b] = (len(rows), ok / len(rows), tp / pp if pp else 0.0)
+        else:
+            want[b] = (0, None, None)
+        for cls, x in rows:
+            sums[cls].update(x)
+            n_c[cls] += 1
+    assert set(got) == set(want)
+    for b in want:
+        g, w = got[b], want[b]
+        assert g[0] == w[0]
+        assert (g[1] is None) == (w[1] is None) and (g[1] is None or abs(g[1] - w[1]) < 1e-9)
+        assert (g[2] is None) == (w[2] is None) and (g[2] is None or abs(g[2] - w[2]) < 1e-9)
