@@ -1,6 +1,6 @@
 """Jobs over what model runs leave behind: scored holdouts, metric logs, cluster assignments.
 
-Each job has, where the result is exactly defined, a reference query in SQL
+Each job has, where the result is exactly defined, an SQL statement of it
 over the same tables (registered as views under their table names). The tests
 run both and compare.
 """

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL query returns exactly what DuckDB computes from the same tables."""
+"""Every job with an SQL statement of its result returns exactly what DuckDB computes from the same tables."""
 
 from __future__ import annotations
 

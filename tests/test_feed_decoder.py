@@ -7,13 +7,13 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-import feed_reference as ref
+import plain_decoder as ref
 from conftest import data_root
 from moodflow.sources import feed as fd
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_decoder_matches_reference(spark, folder):
+def test_decoder_matches_plain_python(spark, folder):
     path = os.path.join(data_root(), folder, "feed_lines.parquet")
     records, rejects = fd.decode(fd.read_feed(spark, path), with_position=True)
     got_acc = sorted((r.line_id, r.rec_key, r.rec_pos, r.label, r.text, r["class"]) for r in records.collect())

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-import feed_reference as ref
+import plain_decoder as ref
 from conftest import data_root
 from moodflow.plans import feed, streams
 

@@ -44,7 +44,7 @@ def murmur3_32(data: bytes, seed: int = 42) -> int:
     return h - (1 << 32) if h >= 1 << 31 else h
 
 
-def test_murmur_reference_matches_pins():
+def test_plain_murmur_matches_pinned_buckets():
     pins = {"": 52572, "a": 41571, "good": 47896, "day": 57453, "bad": 14308}
     assert {t: murmur3_32(t.encode()) % 65536 for t in pins} == pins
 
