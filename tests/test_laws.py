@@ -66,3 +66,27 @@ def test_classifier_laws(spark, small):
     nb_rows = models.bernoulli_nb(spark, small).collect()
     test_ids = {r.post_id for r in posts.split_exact(spark, small).where("side = 'test'").collect()}
     assert {r.post_id for r in nb_rows} == test_ids
+
+
+def test_spark_ml_classifier_laws(spark, small):
+    test_ids = {r.post_id for r in posts.split_random(spark, small).where("side = 'test'").collect()}
+    lr = models.logistic_counted(spark, small).collect()
+    assert {r.post_id for r in lr} == test_ids
+    assert all(0.0 <= r.probability <= 1.0 and (r.probability > 0.5) == (r.prediction == 1.0) for r in lr)
+    svm = models.linear_svm(spark, small).collect()
+    assert {r.post_id for r in svm} == test_ids
+    assert all((r.margin > 0) == (r.prediction == 1.0) for r in svm)
+    split70 = posts.split_posts(spark, small, fraction=0.7)
+    ids70 = {r.post_id for r in split70.where("side = 'test'").collect()}
+    assert {r.post_id for r in models.logistic_hashed(spark, small).collect()} == ids70
+
+
+def test_saved_model_scores_unlabelled_posts(spark, small):
+    clean = posts.clean_posts(spark, small)
+    unlabelled = {r.post_id: r.text for r in clean.where("class IS NULL").collect()}
+    out = models.predict_saved_model(spark, small).collect()
+    assert sorted(r.post_id for r in out) == sorted(unlabelled)
+    by_text = {}
+    for r in out:
+        by_text.setdefault(unlabelled[r.post_id], set()).add(r.probability)
+    assert all(len(p) == 1 for p in by_text.values())
