@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import json
 
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
