@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,9 @@ def work_dir(spark: SparkSession) -> str:
     path = spark.conf.get(WORK_DIR_CONF, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        path = tempfile.mkdtemp(prefix="moodflow-")  # one machine, so every executor reaches it
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             f"{WORK_DIR_CONF} is not set; point it at a folder every executor can reach"
