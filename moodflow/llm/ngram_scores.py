@@ -35,7 +35,7 @@ MIN_PAIRS = 2
 PAIR_WEIGHT = 0.15
 _SEGMENT_BITS = 21
 _PROBES = 2  # of three bits each
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 400_000
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -78,14 +78,13 @@ def _counts(source: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = Tokens()
         for b in batches:
-            numbers, hashes, _ = tokens.read(b.column(0).cast(pa.binary()).to_pylist())
-            if not len(numbers):
-                continue
-            n = np.bincount(numbers, minlength=len(hashes))
-            pairs, m = np.unique(_pairs(hashes[numbers]), return_counts=True)
-            seen = n > 0
-            grams = np.concatenate((hashes[seen], pairs)).view(np.int64)
-            yield pa.record_batch([pa.array(grams), pa.array(np.arange(len(grams)) >= seen.sum()), pa.array(np.concatenate((n[seen], m)))], ["gram", "pair", "n"])
+            words = []
+            for at in range(0, b.num_rows, 1000):
+                numbers, hashes, _ = tokens.read(b.column(0).slice(at, 1000).cast(pa.binary()).to_pylist())
+                words.append(hashes[numbers])
+            for pair in (False, True):
+                grams, n = np.unique(np.concatenate([_pairs(w) if pair else w for w in words] or [np.zeros(0, np.uint64)]), return_counts=True)
+                yield pa.record_batch([pa.array(grams.view(np.int64)), pa.array(np.full(len(grams), pair)), pa.array(n)], ["gram", "pair", "n"])
 
     return source.mapInArrow(run, "gram long, pair boolean, n long").repartition("gram").groupBy("gram", "pair").agg(F.sum("n").alias("n")).where(
         ~F.col("pair") | (F.col("n") >= MIN_PAIRS))

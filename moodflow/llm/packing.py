@@ -31,7 +31,7 @@ SEQUENCE = 2048
 END_ID = 0
 #: Pieces packed together in one task.
 SHARD = 50_000
-_CACHED_WORDS = 800_000
+_CACHED_WORDS = 400_000
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from moodflow.llm.tables import texts
 
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 500_000
 
 
 def byte_level_vocabulary(path: str) -> set[bytes]:
@@ -33,7 +33,7 @@ def byte_level_vocabulary(path: str) -> set[bytes]:
 
 
 class PieceCounter(dict):
-    """Number of pieces of each word looked up; the vocabulary must hold every single byte."""
+    """Number of pieces of each word looked up, with a blank in front; the vocabulary must hold every single byte."""
 
     def __init__(self, vocabulary: Iterable[bytes]):
         super().__init__()
@@ -69,7 +69,7 @@ class PieceCounter(dict):
     def __missing__(self, word: bytes) -> int:
         node = count = 0
         step, fail, popped = self.step, self.fail, self.popped
-        for byte in word:
+        for byte in b" " + word:
             while (after := step.get(node << 8 | byte)) is None:
                 count += popped[node]
                 node = fail[node]
@@ -98,9 +98,12 @@ def token_counts(docs: DataFrame, vocabulary: str, text: str = "text", id_col: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = _counter(vocabulary).__getitem__
         for b in batches:
-            split = [[b" " + w for w in t.as_py().split()] for t in b.column(1).cast(pa.binary())]
-            yield pa.record_batch([b.column(0), pa.array(map(len, split), pa.int64()), pa.array((sum(map(count, x)) for x in split), pa.int64())],
-                                  ["doc_id", "n_words", "n_tokens"])
+            n_words, n_tokens = [], []
+            for text in b.column(1).cast(pa.binary()):
+                words = text.as_py().split()
+                n_words.append(len(words))
+                n_tokens.append(sum(map(count, words)))
+            yield pa.record_batch([b.column(0), pa.array(n_words, pa.int64()), pa.array(n_tokens, pa.int64())], ["doc_id", "n_words", "n_tokens"])
 
     source = texts(docs, text, id_col)
     return source.mapInArrow(run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, n_words long, n_tokens long")
