@@ -28,7 +28,7 @@ from moodflow.llm.tables import stored
 #: Largest filter, in bytes.
 FILTER_BYTES = 64 << 20
 #: Words whose exact counts are broadcast.
-FREQUENT = 1 << 20
+FREQUENT = 1 << 19
 #: Word pairs seen less often are not entered.
 MIN_PAIRS = 2
 #: Weight of the pair's frequency against the single word's.
@@ -176,8 +176,8 @@ def language_model_scores(docs: DataFrame, training: Column, text: str = "text",
         if count > room:
             break
         room, least = room - count, n
-    frequent = words.where((F.col("n") >= least) & F.lit(room < FREQUENT)).orderBy("gram").toPandas()
-    known = (frequent["gram"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64))
+    frequent = words.where((F.col("n") >= least) & F.lit(room < FREQUENT)).toArrow().sort_by("gram")
+    known = (frequent["gram"].to_numpy(), frequent["n"].to_numpy())
     shared = spark.sparkContext.broadcast((build_filter(counts), known))
     size = total + distinct + 1
 

@@ -4,8 +4,8 @@ A passage is repeated if some string of ``length`` bytes (200) in it also starts
 these strings without sorting every suffix of the corpus against all others, each string is
 sent to where its copies must be too: its anchor is the 32-byte piece with the smallest
 hash in it, and depends on the string alone. Neighbouring strings mostly share an anchor, so texts fall
-into slices, one per anchor. Slices whose anchor occurs once hold nothing repeated. The others are suffix-sorted
-together, shard by shard.
+into slices, one per anchor. Slices whose anchor occurs once hold nothing repeated, and where all slices of an anchor are
+equal, all of their strings are. Where they differ, they are suffix-sorted together, shard by shard.
 
 The sort is deep-shallow: multikey quicksort, eight bytes at a time, up to a shallow depth. Suffixes that
 still agree there have long common prefixes. They are ordered by blind tries, which compare a
@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -137,31 +138,51 @@ def _sort_shard(shard: pa.Table, length: int) -> pa.Table:
     return pa.table({"anchor": shard.column("anchor").take(rows), "digest": shard.column("digest").take(rows), "since": begin - shift, "until": end - shift})
 
 
-def _slices(docs: DataFrame, length: int, known=None) -> DataFrame:
-    """Anchors with how often they occur; or, given the filter of repeated ones, their slices with text."""
+def _anchored(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple]:
+    """Per batch its slices: row, start in the text, strings, anchor's hash, the slice's own hash, and the slice."""
+    for b in batches:
+        own = b.column("text").cast(pa.binary()).to_pylist()
+        text = b"".join(own)
+        ends = np.cumsum([len(t) for t in own])
+        start, strings, anchor = anchors(np.frombuffer(text, np.uint8), ends, length)
+        row = np.searchsorted(ends, start, side="right")
+        slices = lambda at: (text[s : s + n + length - 1] for s, n in zip(start[at].tolist(), strings[at].tolist()))
+        digest = np.fromiter(map(xxhash.xxh3_64_intdigest, slices(slice(None))), np.uint64, len(start))
+        begin = np.concatenate(([0], ends))[row]
+        yield b, row, start - begin, strings, anchor, digest, slices
+
+
+def _count_anchors(docs: DataFrame, length: int) -> DataFrame:
+    """``anchor``, how often it occurs (``n``), and whether its slices ``differ``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            own = b.column(2).cast(pa.binary()).to_pylist()
-            text = b"".join(own)
-            ends = np.cumsum([len(t) for t in own])
-            start, strings, anchor = anchors(np.frombuffer(text, np.uint8), ends, length)
-            if known is None:
-                anchor, n = np.unique(anchor, return_counts=True)
-                yield pa.record_batch([pa.array(anchor.view(np.int64)), pa.array(n)], ["anchor", "n"])
-                continue
-            at = np.flatnonzero(known.value.levels(anchor))
-            start, strings, anchor = start[at], strings[at], anchor[at]
-            doc = np.searchsorted(ends, start, side="right")
+        for _, _, _, _, anchor, digest, _ in _anchored(batches, length):
+            yield pa.record_batch([pa.array(anchor.view(np.int64)), pa.array(digest.view(np.int64))], ["anchor", "digest"])
+
+    return docs.select("text").mapInArrow(run, "anchor long, digest long").groupBy("anchor").agg(
+        F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("differ"))
+
+
+def _repeated_slices(docs: DataFrame, length: int, counts: DataFrame) -> DataFrame:
+    """All slices whose anchor occurs elsewhere, with text where slices of that anchor differ.
+
+    The anchors are looked up in filters of bounded size; a false match adds a slice that then turns out to be unique.
+    """
+    fill = lambda rows: fill_filter(rows.select(F.col("anchor").alias("gram"), F.lit(1).alias("n")), rows.count() * 12)
+    known = docs.sparkSession.sparkContext.broadcast((fill(counts), fill(counts.where("differ"))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeated, differ = known.value
+        for b, row, start, strings, anchor, digest, slices in _anchored(batches, length):
+            at = np.flatnonzero(repeated.levels(anchor))
             for k in range(0, len(at), 50_000):
-                some = slice(k, k + 50_000)
-                parts = [text[s : s + n + length - 1] for s, n in zip(start[some].tolist(), strings[some].tolist())]
-                row = pa.array(doc[some])
-                yield pa.record_batch([b.column(0).take(row), b.column(1).take(row), pa.array(start[some] - (ends[doc[some]] - np.array([len(own[i]) for i in doc[some]], np.int64))),
-                                       pa.array(anchor[some].view(np.int64)), pa.array(np.array([xxhash.xxh3_64_intdigest(p) for p in parts], np.uint64).view(np.int64)), pa.array(parts, pa.binary())],
-                                      ["doc_id", "print", "start", "anchor", "digest", "slice"])
+                some = at[k : k + 50_000]
+                parts = [s if d else None for s, d in zip(slices(some), differ.levels(anchor[some]))]
+                doc = b.select(["doc_id", "print"]).take(pa.array(row[some]))
+                yield pa.record_batch([*doc.columns, *(pa.array(x[some]) for x in (start, strings, anchor.view(np.int64), digest.view(np.int64))), pa.array(parts, pa.binary())],
+                                      ["doc_id", "print", "start", "strings", "anchor", "digest", "slice"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, "anchor long, n long" if known is None else f"doc_id {kind}, print long, start long, anchor long, digest long, slice binary")
+    return docs.mapInArrow(run, f"doc_id {kind}, print long, start long, strings long, anchor long, digest long, slice binary")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -170,24 +191,24 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", id
     All copies of a repeated string go, the first included; texts are judged as they come. Null and empty texts,
     and those shorter than ``length`` bytes, stay whole. Repeated rows are copies of each other like any equal texts.
     """
-    spark = docs.sparkSession
     source = texts(docs, text, id_col).select("doc_id", F.xxhash64("text").alias("print"), "text")
-    repeated = stored(_slices(source, length).groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select(F.col("anchor").alias("gram"), F.lit(1).alias("n")), "substrings")
-    known = spark.sparkContext.broadcast(fill_filter(repeated, repeated.count() * 12))
-    slices = stored(_slices(source, length, known), "substrings")
-    distinct = stored(slices.groupBy("anchor", "digest", "slice").agg(F.count("*").alias("copies")), "substrings")
+    counts = stored(_count_anchors(source, length).where("n > 1"), "substrings")
+    slices = stored(_repeated_slices(source, length, counts), "substrings")
+    whole = slices.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.max("strings").alias("until")).where("copies > 1").select(
+        "anchor", "digest", F.lit(0).cast("long").alias("since"), "until")
+    distinct = stored(slices.where("slice is not null").groupBy("anchor", "digest", "slice").agg(F.count("*").alias("copies")), "substrings")
     crowded = distinct.groupBy(F.col("anchor").alias("crowd")).count().where(F.col("count") > MOST_SLICES).select("crowd")
     shards = 1 + (distinct.agg(F.sum(F.octet_length("slice"))).first()[0] or 0) // SHARD_BYTES
     usual = distinct.join(crowded, F.col("anchor") == F.col("crowd"), "left_anti").withColumn("shard", F.pmod("anchor", F.lit(shards)))
-    found = usual.groupBy("shard").applyInArrow(lambda t: _sort_shard(t, length), "anchor long, digest long, since long, until long")
+    sorted_ = usual.groupBy("shard").applyInArrow(lambda t: _sort_shard(t, length), "anchor long, digest long, since long, until long")
     strings = distinct.join(crowded, F.col("anchor") == F.col("crowd"), "left_semi").select(
         "anchor", "digest", "copies", "slice", F.explode(F.sequence(F.lit(0), F.octet_length("slice") - length)).alias("since"))
     strings = strings.select("anchor", "digest", "copies", "since", F.xxhash64(F.substr("slice", F.col("since") + 1, F.lit(length))).alias("string"))
     common = strings.groupBy("anchor", "string").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
-    found = found.union(strings.join(common, ["anchor", "string"]).select("anchor", "digest", F.col("since").cast("long"), F.col("since").cast("long") + 1))
-    spans = slices.select("doc_id", "print", "start", "anchor", "digest").join(found, ["anchor", "digest"]).groupBy(
-        F.col("doc_id").alias("id"), F.col("print").alias("own")).agg(F.collect_list(F.struct(
-            (F.col("start") + F.col("since")).alias("start"), (F.col("start") + F.col("until") + (length - 1)).alias("end"))).alias("spans"))
+    spread = strings.join(common, ["anchor", "string"]).select("anchor", "digest", F.col("since").cast("long"), F.col("since").cast("long") + 1)
+    found = slices.select("doc_id", "print", "start", "anchor", "digest").join(whole.union(sorted_).union(spread), ["anchor", "digest"])
+    spans = stored(found.groupBy(F.col("doc_id").alias("id"), F.col("print").alias("own")).agg(F.collect_list(F.struct(
+        (F.col("start") + F.col("since")).alias("start"), (F.col("start") + F.col("until") + (length - 1)).alias("end"))).alias("spans")), "substrings")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -207,6 +228,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", id
             yield pa.record_batch([b.column(0), pa.array(size, pa.int64()), pa.array(merged, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())],
                                   ["doc_id", "n_bytes", "spans", "kept"])
 
-    joined = source.join(spans, (F.col("doc_id") == F.col("id")) & (F.col("print") == F.col("own")), "left").select("doc_id", "text", "spans")
+    # Most texts have nothing repeated and need not be shuffled: the filter knows those that may.
+    touched = source.sparkSession.sparkContext.broadcast(fill_filter(spans.select(F.col("own").alias("gram"), F.lit(1).alias("n")), spans.count() * 12))
+    touched_by = F.pandas_udf(lambda x: pd.Series(touched.value.levels(x.to_numpy().view(np.uint64)) > 0), "boolean")
+    marked = source.withColumn("touched", touched_by("print"))
+    joined = marked.where("touched").join(spans, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("print") == F.col("own")), "left").select("doc_id", "text", "spans").union(
+        marked.where("not touched").select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType)))
     kind = source.schema["doc_id"].dataType.simpleString()
     return joined.mapInArrow(cut, f"doc_id {kind}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
