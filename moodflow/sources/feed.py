@@ -4,8 +4,8 @@ A feed line is a JSON object whose members are records ``{"label": L, "text": T}
 Decoding is done with built-in JSON and array expressions, line by line, so it
 needs no shuffle and no Python worker:
 
-1. trim JSON white space and parse the line as ``map<string,string>``; a member
-   that is not a string keeps its compact JSON text;
+1. mark strings and numbers (see :func:`_marked`), then parse the whole line as
+   ``map<string,string>``; a member that is not a string keeps its compact JSON text;
 2. keep the last member of each repeated outer key, remembering where the key
    first occurred (the record's position in the line);
 3. parse each record the same way and check that ``label`` and ``text`` exist
@@ -86,16 +86,40 @@ def _line_records(entries: Column, keys: Column) -> Column:
     return F.transform(last, lambda r: F.struct(r["rec_key"], r["raw"], r["pos"]))
 
 
+def _marked(json: Column, mark: Column) -> Column:
+    """Put ``mark`` and a type letter before every string and number that is an object's member.
+
+    The parser returns all members as text: a string that holds JSON looks like an object, and
+    numbers are written anew (4.00 as 4.0). Marked, strings are told apart, and numbers,
+    now strings themselves, keep their spelling. ``mark`` is the line's own hash, which the line cannot contain.
+    """
+    member = r'(?<!\\)("[ \t\n\r]*+:[ \t\n\r]*+)'
+    number = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\n\r]*+[,}])"
+    strings = F.regexp_replace(json, F.lit(member + '"'), F.concat(F.lit('$1"'), mark, F.lit("S")))
+    return F.regexp_replace(strings, F.lit(member + number), F.concat(F.lit('$1"'), mark, F.lit('N$2"')))
+
+
+def _unmarked(value: Column, mark: Column) -> Column:
+    """The member's text as it was written."""
+    plain = F.startswith(value, mark)
+    nested = F.regexp_replace(value, F.concat(F.lit('"'), mark, F.lit('N([^"]*+)"')), F.lit("$1"))
+    return F.when(plain, F.substr(value, F.length(mark) + 2)).otherwise(F.replace(nested, F.concat(mark, F.lit("S")), F.lit("")))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``batch_id``, the parsed object ``_obj`` and the line reason (NULL when it parsed)."""
-    with_trim = _once(lines.withColumn("batch_id", batch_id(F.col("received_at"))), _strip_json_ws(F.col("value")), "_trim")
-    parsed = _once(with_trim, _parse_object(F.col("_trim")), "_obj")
-    line_reason = (
-        F.when(F.col("_obj").isNotNull(), F.lit(None).cast("string"))
-        .when(F.try_parse_json(F.col("_trim")).isNotNull(), F.lit("not_object"))
-        .otherwise(F.lit("not_json"))
-    )
-    return parsed.withColumn("_line_reason", line_reason).drop("_trim")
+    """Add ``batch_id``, the parsed object ``_obj`` with marked members, the ``_mark`` and the line reason (NULL when it parsed).
+
+    The parser stops after the first value of a line. Wrapped in an object with a member
+    behind it, the line must be one whole value for that last member to be found.
+    """
+    with_mark = _once(lines.withColumn("batch_id", batch_id(F.col("received_at"))), F.md5(F.col("value")), "_mark")
+    wrapped = F.concat(F.lit('{"line":'), _strip_json_ws(F.col("value")), F.lit(',"'), F.col("_mark"), F.lit('":1}'))
+    parsed = _once(with_mark, _parse_object(_marked(wrapped, F.col("_mark"))), "_whole")
+    is_json = F.coalesce((F.size("_whole") == 2) & F.map_contains_key("_whole", F.col("_mark")), F.lit(False))
+    line = F.try_element_at("_whole", F.lit("line"))
+    is_object = F.coalesce(F.startswith(line, F.lit("{")), F.lit(False))
+    reason = F.when(~is_json, "not_json").when(~is_object, "not_object")
+    return _once(parsed.withColumn("_line_reason", reason), F.when(is_json & is_object, _parse_object(line)), "_obj").drop("_whole")
 
 
 def _record_reason(rm: Column, raw: Column) -> Column:
@@ -112,11 +136,11 @@ def _record_reason(rm: Column, raw: Column) -> Column:
 
 def exploded_records(parsed: DataFrame) -> DataFrame:
     """One row per distinct outer key of each parsed line, with its reason (NULL if accepted)."""
-    ok = parsed.where(F.col("_line_reason").isNull()).select("line_id", "batch_id", "feed", "received_at", "_obj")
+    ok = parsed.where(F.col("_line_reason").isNull()).select("line_id", "batch_id", "feed", "received_at", "_mark", "_obj")
     ent = _once(ok, F.map_entries(F.col("_obj")), "_entries")
     keyed = _once(ent, F.transform(F.col("_entries"), lambda e: e["key"]), "_keys")
     recs = keyed.select(
-        "line_id", "batch_id", "feed", "received_at",
+        "line_id", "batch_id", "feed", "received_at", "_mark",
         F.explode(_line_records(F.col("_entries"), F.col("_keys"))).alias("_r"),
     )
     with_rm = _once(recs, _parse_object(F.col("_r.raw")), "_rm")
@@ -128,9 +152,9 @@ def exploded_records(parsed: DataFrame) -> DataFrame:
         "batch_id",
         "feed",
         "received_at",
-        F.col("_r.raw").alias("raw"),
-        F.try_element_at(rm, F.lit("label")).alias("label"),
-        F.try_element_at(rm, F.lit("text")).alias("text"),
+        _unmarked(F.col("_r.raw"), F.col("_mark")).alias("raw"),
+        _unmarked(F.try_element_at(rm, F.lit("label")), F.col("_mark")).alias("label"),
+        _unmarked(F.try_element_at(rm, F.lit("text")), F.col("_mark")).alias("text"),
         _record_reason(rm, F.col("_r.raw")).alias("reason"),
     )
 
@@ -160,19 +184,9 @@ def first_arrivals(lines: DataFrame) -> DataFrame:
     """One row per distinct sent line: the first arrival's columns and the copy count.
 
     A line is a replay when a line with a smaller ``line_id`` has the same
-    ``sent_at`` and value. A single aggregation keyed by ``(sent_at, md5(value))``
-    with map-side combine picks the first arrival with ``min_by``, so even a huge
-    group of copies collapses before the shuffle and no join back is needed.
+    ``sent_at`` and value. One aggregation with map-side combine picks the first
+    arrival, so even a huge group of copies collapses before the shuffle.
     """
-    first = F.struct("line_id", "feed", "received_at", "value")
-    agg = lines.groupBy("sent_at", F.md5(F.col("value")).alias("_vh")).agg(
-        F.min_by(first, F.col("line_id")).alias("_f"), F.count(F.lit(1)).alias("copies")
-    )
-    return agg.select(
-        F.col("_f.line_id").alias("line_id"),
-        F.col("_f.feed").alias("feed"),
-        "sent_at",
-        F.col("_f.received_at").alias("received_at"),
-        F.col("_f.value").alias("value"),
-        "copies",
-    )
+    first = F.min_by(F.struct("line_id", "feed", "received_at"), F.col("line_id"))
+    agg = lines.groupBy("sent_at", "value").agg(first.alias("_f"), F.count(F.lit(1)).alias("copies"))
+    return agg.select("_f.line_id", "_f.feed", "sent_at", "_f.received_at", "value", "copies")

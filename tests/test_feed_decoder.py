@@ -31,3 +31,38 @@ def test_decoder_matches_plain_python(spark, folder):
                 want_acc.append((row["line_id"], key, pos, label, text, ref.label_class(label)))
     assert got_acc == sorted(want_acc)
     assert got_rej == sorted(want_rej)
+
+
+# Lines made up for the test: broken, nested and oddly spelled JSON.
+LINES = {
+    '{"0":{"label":4.00,"text":"a: \\"b\\": 5, c:"}}': [("0", "4.00", 'a: "b": 5, c:')],
+    '{"0":{"label":1e2,"text":1.50}}': [("0", "1e2", "1.50")],
+    '{"0":{"label":{"a": 4.0, "b": "x"},"text":true}}': [("0", '{"a":4.0,"b":"x"}', "true")],
+    ' {"0" : {"label" : "4" , "text" : "" } }\r': [("0", "4", "")],
+    '{"0":{"label":0,"text":"x"}} trailing': "not_json",
+    '{"0":{"label":0,"text":"x"}}}': "not_json",
+    '{"0":{"label":0,"text":"x"}}{"1":{"label":0,"text":"y"}}': "not_json",
+    '{"0":{"label":0,"text":"x"}},"1":{"label":0,"text":"y"}': "not_json",
+    "12 monkeys": "not_json",
+    "": "not_json",
+    "12": "not_object",
+    '[{"a":1,"a":2}]': "not_object",
+    '"{}"': "not_object",
+    "null": "not_object",
+    "{}": [],
+    '{"0":"{\\"label\\":0,\\"text\\":\\"x\\"}"}': "record_not_object",
+    '{"0":[1]}': "record_not_object",
+    '{"0":{"label":null,"text":"x"}}': "null_label",
+}
+
+
+def test_whole_lines_are_decoded(spark):
+    rows = [(i, "relay", None, None, line) for i, line in enumerate(LINES)]
+    records, rejects = fd.decode(spark.createDataFrame(rows, fd.FEED_SCHEMA))
+    got = {i: [] for i in range(len(LINES))}
+    for r in records.collect():
+        got[r.line_id].append((r.rec_key, r.label, r.text))
+    for r in rejects.collect():
+        assert not got[r.line_id]
+        got[r.line_id] = r.reason
+    assert got == dict(enumerate(LINES.values()))
