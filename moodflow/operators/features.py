@@ -9,10 +9,9 @@ any DataFrame with one pass and no shuffle, and they save and load as a unit:
 * weights   -- ``IDFModel`` fitted on the training side only
 
 The vocabulary is not fitted by ``CountVectorizer`` because its ties depend on
-partitioning. It is ranked here by ``(total DESC, term ASC)``: each row first
-counts its own terms (sort and run-length, no shuffle), then one aggregation
-by term with map-side combine, then a top-k that keeps at most k rows per
-partition. Only the k kept terms reach the driver; they are the model.
+partitioning. It is ranked here by ``(total DESC, term ASC)``: terms are counted per row and
+then over all rows, sorted across the cluster, and the first k are read off in
+order. Only the k kept terms reach the driver; they are the model.
 """
 
 from __future__ import annotations
@@ -37,6 +36,8 @@ VOCAB_SIZE = 1 << 16
 LENGTH_VOCAB_SIZE = 1 << 18
 HASH_WIDTH = 1 << 16
 MIN_DOC_FREQ = 5
+#: Stands for the vocabulary where no training text has a token; tokens hold no blanks, so it never occurs.
+NO_TOKEN = " "
 
 
 def token_stage(text_col: str = "text", tokens_col: str = "tokens") -> SQLTransformer:
@@ -96,8 +97,11 @@ def fit_vocabulary(df: DataFrame, tokens_col: str = "tokens", k: int = VOCAB_SIZ
 
     Returns the terms and a table ``term, term_index, total, doc_freq``.
     """
-    top = term_stats(df, tokens_col).orderBy(F.col("total").desc(), F.col("term").asc()).limit(k)
-    rows = top.collect()
+    # Cached, the sorted table is read partition by partition until k rows are found; a sort
+    # with a limit would send k rows of every partition to the driver.
+    ranked = term_stats(df, tokens_col).orderBy(F.col("total").desc(), F.col("term").asc()).persist()
+    rows = ranked.take(k)
+    ranked.unpersist()
     spark = df.sparkSession
     table = spark.createDataFrame(
         [(r["term"], i, r["total"], r["doc_freq"]) for i, r in enumerate(rows)],
@@ -119,10 +123,6 @@ class FeatureModel:
         return self.model.transform(df)
 
 
-def _tokenized(df: DataFrame, text_col: str, tokens_col: str) -> DataFrame:
-    return token_stage(text_col, tokens_col).transform(df)
-
-
 def fit_counted_features(
     train: DataFrame,
     text_col: str = "text",
@@ -134,11 +134,10 @@ def fit_counted_features(
     tokens = token_stage(text_col, "tokens")
     tok = tokens.transform(train)
     vocab = fit_vocabulary(tok, "tokens", vocab_size)
-    if vocab.size == 0:
-        raise ValueError("empty vocabulary: the training side holds no tokens")
-    cv = CountVectorizerModel.from_vocabulary(vocab.terms, inputCol="tokens", outputCol="tf")
+    terms = vocab.terms or [NO_TOKEN]
+    cv = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="tf")
     idf = IDF(minDocFreq=min_doc_freq, inputCol="tf", outputCol=features_col).fit(cv.transform(tok))
-    return FeatureModel(PipelineModel(stages=[tokens, cv, idf]), vocab, vocab.size, features_col)
+    return FeatureModel(PipelineModel(stages=[tokens, cv, idf]), vocab, len(terms), features_col)
 
 
 def fit_hashed_features(
@@ -173,13 +172,12 @@ def fit_length_features(
     )
     kept = stops.transform(tokens.transform(train))
     vocab = fit_vocabulary(kept, "kept_tokens", vocab_size)
-    if vocab.size == 0:
-        raise ValueError("empty vocabulary: the training side holds no tokens")
-    cv = CountVectorizerModel.from_vocabulary(vocab.terms, inputCol="kept_tokens", outputCol="tf")
+    terms = vocab.terms or [NO_TOKEN]
+    cv = CountVectorizerModel.from_vocabulary(terms, inputCol="kept_tokens", outputCol="tf")
     idf = IDF(minDocFreq=0, inputCol="tf", outputCol="tfidf").fit(cv.transform(kept))
     assemble = VectorAssembler(inputCols=["tfidf", "n_chars"], outputCol=features_col)
     model = PipelineModel(stages=[tokens, stops, cv, idf, length, assemble])
-    return FeatureModel(model, vocab, vocab.size + 1, features_col)
+    return FeatureModel(model, vocab, len(terms) + 1, features_col)
 
 
 def idf_table(spark: SparkSession, features: FeatureModel) -> DataFrame:
@@ -219,11 +217,6 @@ def nonzero_entries(vec: Column) -> Column:
     return F.filter(pairs, lambda e: e["value"] != F.lit(0.0))
 
 
-def vector_width(vec: Column) -> Column:
-    """Declared width of an ML vector column."""
-    return _vector_parts(vec)[2]
-
-
 def explode_vector(df: DataFrame, vec_col: str, keep: list[str], idx_name: str, value_name: str) -> DataFrame:
     """One row per non-zero entry: ``keep..., idx_name, value_name``."""
     return df.select(*keep, F.explode(nonzero_entries(F.col(vec_col))).alias("_e")).select(

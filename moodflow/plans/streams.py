@@ -1,8 +1,9 @@
 """Stream jobs over the feed and the post crawl.
 
 Each job runs a Structured Streaming query over ``<data_dir>/feed_lines.parquet``
-(or ``posts.parquet``) until all input is processed, in a fresh folder below
-the shared work folder, and returns the table the stream built.
+(or ``posts.parquet``) until all input is processed and returns the table the stream built.
+Results, models and the stream's checkpoint are kept in ``job_dir``. A job that is run again with the same
+folder takes up only what is new; without one it starts afresh below the shared work folder.
 """
 
 from __future__ import annotations
@@ -14,113 +15,115 @@ from moodflow.operators import sgd
 from moodflow.plans.posts import clean_posts
 from moodflow.session import new_run_dir, table_path
 from moodflow.streaming import feed_jobs as jobs
-from moodflow.streaming.feed_stream import final_records, run_feed_stream
+from moodflow.streaming.feed_stream import final_records, read_table, run_feed_stream
 from moodflow.streaming.posts_stream import run_posts_upsert
 
 
-def _run(spark: SparkSession, data_dir: str, name: str, handler=None) -> str:
-    job_dir = new_run_dir(spark, name)
+def _run(spark: SparkSession, data_dir: str, job_dir: str | None, name: str, handler=None) -> str:
+    job_dir = job_dir or new_run_dir(spark, name)
     run_feed_stream(spark, table_path(data_dir, "feed_lines"), job_dir, handler)
     return job_dir
 
 
-def _metrics(spark: SparkSession, job_dir: str, model: str | None = None) -> DataFrame:
-    m = spark.read.parquet(f"{job_dir}/metrics")
-    return m.where(F.col("model") == model) if model else m
+def _metrics(spark: SparkSession, job_dir: str, columns: str) -> DataFrame:
+    """The job's metrics: ``columns`` beside the model and batch they are stored by."""
+    return read_table(spark, f"{job_dir}/metrics", f"{columns}, model string, batch_id bigint")
 
 
-def feed_stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_stream_decode(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Stream the feed into decoded records and rejects; return the final records table."""
-    return final_records(spark, _run(spark, data_dir, "feed_stream_decode"))
+    return final_records(spark, _run(spark, data_dir, job_dir, "feed_stream_decode"))
 
 
-def feed_stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_stream_preview(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Stream the feed and keep each micro-batch's first ten records."""
-    job_dir = _run(spark, data_dir, "feed_stream_preview", jobs.preview_records(10))
-    return spark.read.parquet(f"{job_dir}/preview").select("batch_id", "rank", "line_id", "rec_key", "label", "text")
+    job_dir = _run(spark, data_dir, job_dir, "feed_stream_preview", jobs.preview_records(10))
+    return read_table(spark, f"{job_dir}/preview", "rank int, line_id bigint, rec_key string, label string, text string, batch_id bigint").select(
+        "batch_id", "rank", "line_id", "rec_key", "label", "text")
 
 
-def feed_stream_hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_stream_hashed_features(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Stream the feed and build hashed TF-IDF per micro-batch, fitted on that batch alone."""
-    job_dir = _run(spark, data_dir, "feed_stream_hashed_features", jobs.hashed_features_per_batch())
-    return spark.read.parquet(f"{job_dir}/features").select(
+    job_dir = _run(spark, data_dir, job_dir, "feed_stream_hashed_features", jobs.hashed_features_per_batch())
+    return read_table(spark, f"{job_dir}/features", "line_id bigint, rec_key string, label_index double, bucket int, value double, batch_id bigint").select(
         "batch_id", "line_id", "rec_key", "label_index", "bucket", "value"
     )
 
 
-def _refit(spark: SparkSession, data_dir: str, kind: str, fraction: float) -> DataFrame:
-    job_dir = _run(spark, data_dir, f"feed_stream_{kind}", jobs.refit_classifier(kind, fraction))
-    return _metrics(spark, job_dir, kind).select(
+def _refit(spark: SparkSession, data_dir: str, job_dir: str | None, kind: str, fraction: float) -> DataFrame:
+    job_dir = _run(spark, data_dir, job_dir, f"feed_stream_{kind}", jobs.refit_classifier(kind, fraction))
+    metrics = _metrics(spark, job_dir, "n_train bigint, n_test bigint, status string, accuracy double")
+    return metrics.where(F.col("model") == kind).select(
         "batch_id", "n_train", "n_test", "status", F.when(F.col("status") == "ok", F.col("accuracy")).alias("accuracy")
     )
 
 
-def feed_stream_logistic_counted(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_stream_logistic_counted(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Per micro-batch: refit count TF-IDF logistic regression on 80% and report holdout accuracy."""
-    return _refit(spark, data_dir, "logistic_regression", 0.8)
+    return _refit(spark, data_dir, job_dir, "logistic_regression", 0.8)
 
 
-def feed_stream_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_stream_linear_svm(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Per micro-batch: refit a count TF-IDF linear SVM on 80% and report holdout accuracy."""
-    return _refit(spark, data_dir, "linear_svm", 0.8)
+    return _refit(spark, data_dir, job_dir, "linear_svm", 0.8)
 
 
-def feed_stream_logistic_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_stream_logistic_hashed(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Per micro-batch: refit hashed TF-IDF logistic regression on 70%; the log line is in percent."""
-    return _refit(spark, data_dir, "logistic_hashed", 0.7)
+    return _refit(spark, data_dir, job_dir, "logistic_hashed", 0.7)
 
 
-def feed_stream_bisecting_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_stream_bisecting_kmeans(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Per micro-batch: two-way divisive k-means of all records, silhouette and cluster sizes."""
-    job_dir = _run(spark, data_dir, "feed_stream_bisecting_kmeans", jobs.cluster_batches())
-    return _metrics(spark, job_dir).select("batch_id", "n_records", "size_a", "size_b", "silhouette")
+    job_dir = _run(spark, data_dir, job_dir, "feed_stream_bisecting_kmeans", jobs.cluster_batches())
+    return _metrics(spark, job_dir, "n_records bigint, size_a bigint, size_b bigint, silhouette double").select("batch_id", "n_records", "size_a", "size_b", "silhouette")
 
 
-def feed_stream_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_stream_naive_bayes(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Per micro-batch: multinomial and Bernoulli naive Bayes holdout precision; one CSV row per batch."""
-    job_dir = _run(spark, data_dir, "feed_stream_naive_bayes", jobs.naive_bayes_batches())
-    return _metrics(spark, job_dir).select(
+    job_dir = _run(spark, data_dir, job_dir, "feed_stream_naive_bayes", jobs.naive_bayes_batches())
+    return _metrics(spark, job_dir, "n_train bigint, n_test bigint, naive_bayes_multinomial double, naive_bayes_bernoulli double").select(
         "batch_id", "n_train", "n_test", "naive_bayes_multinomial", "naive_bayes_bernoulli"
     )
 
 
-def feed_stream_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_stream_model_comparison(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Per micro-batch: four classifiers on one shared feature set, in one metrics table."""
-    job_dir = _run(spark, data_dir, "feed_stream_model_comparison", jobs.compare_models())
-    return _metrics(spark, job_dir).select("batch_id", "model", "n_rows", "accuracy")
+    job_dir = _run(spark, data_dir, job_dir, "feed_stream_model_comparison", jobs.compare_models())
+    return _metrics(spark, job_dir, "n_rows bigint, accuracy double").select("batch_id", "model", "n_rows", "accuracy")
 
 
-def resume_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_from_saved_model(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Per micro-batch: score with the model an earlier batch saved, then refit and save."""
-    job_dir = _run(spark, data_dir, "resume_from_saved_model", jobs.resume_models())
-    return _metrics(spark, job_dir).select("batch_id", "loaded_from", "n_scored", "accuracy")
+    job_dir = _run(spark, data_dir, job_dir, "resume_from_saved_model", jobs.resume_models())
+    return _metrics(spark, job_dir, "loaded_from bigint, n_scored bigint, accuracy double").select("batch_id", "loaded_from", "n_scored", "accuracy")
 
 
-def feed_stream_online_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_stream_online_sgd(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """One online hinge-loss classifier updated batch by batch, each batch scored before learning."""
-    job_dir = _run(spark, data_dir, "feed_stream_online_sgd", jobs.online_sgd())
-    return _metrics(spark, job_dir).select("batch_id", "state_from", "n_train", "n_scored", "accuracy")
+    job_dir = _run(spark, data_dir, job_dir, "feed_stream_online_sgd", jobs.online_sgd())
+    return _metrics(spark, job_dir, "state_from bigint, n_train bigint, n_scored bigint, accuracy double").select("batch_id", "state_from", "n_train", "n_scored", "accuracy")
 
 
-def sgd_holdout_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+def sgd_holdout_eval(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """The online classifier's accuracy and ROC area on each batch's held-out fifth after updating."""
-    job_dir = _run(spark, data_dir, "sgd_holdout_eval", jobs.online_sgd(holdout=True))
-    return _metrics(spark, job_dir).select(
+    job_dir = _run(spark, data_dir, job_dir, "sgd_holdout_eval", jobs.online_sgd(holdout=True))
+    return _metrics(spark, job_dir, "n_holdout bigint, holdout_accuracy double, auc double").select(
         "batch_id", "n_holdout", F.col("holdout_accuracy").alias("accuracy"), "auc"
     )
 
 
-def feed_stream_naive_bayes_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_stream_naive_bayes_incremental(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """One multinomial naive Bayes model grown across batches, each batch scored before it is added."""
-    job_dir = _run(spark, data_dir, "feed_stream_naive_bayes_incremental", jobs.incremental_naive_bayes())
-    return _metrics(spark, job_dir).select("batch_id", "n_scored", "accuracy", "precision")
+    job_dir = _run(spark, data_dir, job_dir, "feed_stream_naive_bayes_incremental", jobs.incremental_naive_bayes())
+    return _metrics(spark, job_dir, "n_scored bigint, accuracy double, precision double").select("batch_id", "n_scored", "accuracy", "precision")
 
 
-def score_posts_online_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_posts_online_sgd(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Score every post with the online classifier's final state after the whole feed."""
     from moodflow.operators import features as feat
 
-    job_dir = _run(spark, data_dir, "score_posts_online_sgd", jobs.online_sgd())
+    job_dir = _run(spark, data_dir, job_dir, "score_posts_online_sgd", jobs.online_sgd())
     last = jobs.newest_state_below(spark, job_dir, None)
     state = sgd.load_state(spark, f"{job_dir}/state/batch_id={last}")[0] if last is not None else sgd.LinearState.zero()
     posts = clean_posts(spark, data_dir).select("post_id", "class", "text").persist()
@@ -129,13 +132,10 @@ def score_posts_online_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("post_id", "class", "margin", F.when(F.col("margin") > 0, 1.0).otherwise(0.0).alias("prediction"))
 
 
-def posts_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def posts_stream_upsert(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Stream the crawl in collection order and merge it into one clean table keyed by post_id."""
-    job_dir = new_run_dir(spark, "posts_stream_upsert")
+    job_dir = job_dir or new_run_dir(spark, "posts_stream_upsert")
     run_posts_upsert(spark, table_path(data_dir, "posts"), job_dir)
     return spark.read.parquet(f"{job_dir}/clean").select(
         "post_id", "user_id", "posted_at", "sentiment", "text", "class"
     )
-
-
-

@@ -28,7 +28,7 @@ from moodflow.operators import sgd
 from moodflow.operators.labels import index_labels
 from moodflow.operators.split import TEST, TRAIN, exact_split, random_split
 from moodflow.plans.feed import hashed_counts
-from moodflow.streaming.feed_stream import batch_ids, for_each_batch, write_partitions
+from moodflow.streaming.feed_stream import batch_ids, for_each_batch, in_order, read_table, write_partitions
 
 METRICS_SCHEMA = "batch_id bigint, model string, n_train bigint, n_test bigint, status string, accuracy double, line string"
 
@@ -84,7 +84,7 @@ def refit_classifier(kind: str, fraction: float, parallel: int = 8):
             split = random_split(_labelled_batch(records, b), F.col("rkey"), 100, fraction).persist()
             n_train, n_test, status = _split_status(split)
             acc = None
-            if status == "ok":
+            if status in ("ok", "no_test"):
                 train = split.where(F.col("side") == TRAIN)
                 fm = feat.fit_hashed_features(train) if kind == "logistic_hashed" else feat.fit_counted_features(train)
                 est = ml.linear_svc() if kind == "linear_svm" else ml.logistic()
@@ -93,7 +93,7 @@ def refit_classifier(kind: str, fraction: float, parallel: int = 8):
                 ml.save(model, f"{job_dir}/models/{kind}/batch_id={b}")
                 out = model.stages[-1].transform(featurised.where(F.col("side") == TEST))
                 out = ml.margin_columns(out) if kind == "linear_svm" else ml.probability_columns(out)
-                acc = _accuracy(out, "prediction_1")
+                acc = _accuracy(out, "prediction_1")  # None without test rows
             split.unpersist()
             line = (None if acc is None else repr(acc * 100)) if kind == "logistic_hashed" else _fmt2(acc)
             return dict(batch_id=b, model=kind, n_train=n_train, n_test=n_test, status=status, accuracy=acc, line=line)
@@ -111,11 +111,8 @@ def cluster_batches(parallel: int = 8):
             rows = records.where(F.col("batch_id") == b).select("line_id", "rec_key", "text").persist()
             n = rows.count()
             sizes, sil = [n, 0], None
-            try:
-                fm = feat.fit_counted_features(rows)
-            except ValueError:
-                fm = None
-            if fm is not None and n >= 2:
+            fm = feat.fit_counted_features(rows)
+            if fm.vocabulary.size and n >= 2:
                 featurised = fm.transform(rows)
                 clustered = ml.bisecting_kmeans().fit(featurised).transform(featurised).persist()
                 counts = sorted((r[1] for r in clustered.groupBy("cluster").count().collect()), reverse=True)
@@ -163,14 +160,9 @@ def naive_bayes_batches(parallel: int = 8):
             n_train, n_test, _ = _split_status(split)
             res = {"naive_bayes_multinomial": (None, None), "naive_bayes_bernoulli": (None, None)}
             if n_train > 0 and n_test > 0:
-                try:
-                    fm = feat.fit_length_features(split.where(F.col("side") == TRAIN))
-                except ValueError:
-                    fm = None
-                if fm is not None:
-                    featurised = fm.transform(split)
-                    entries = feat.explode_vector(featurised, "features", ["rkey", "side", "class"], "idx", "value")
-                    res = _nb_precisions(spark, fm.width, entries, split, ["rkey"])
+                fm = feat.fit_length_features(split.where(F.col("side") == TRAIN))
+                entries = feat.explode_vector(fm.transform(split), "features", ["rkey", "side", "class"], "idx", "value")
+                res = _nb_precisions(spark, fm.width, entries, split, ["rkey"])
             split.unpersist()
             rows.unpersist()
             return dict(
@@ -251,7 +243,7 @@ def resume_models(parallel: int = 8):
         )
         write_partitions(new, f"{job_dir}/saved", ["batch_id"])
         saved_ids = sorted(
-            r[0] for r in spark.read.parquet(f"{job_dir}/saved").where("saved").select("batch_id").collect()
+            r[0] for r in read_table(spark, f"{job_dir}/saved", "saved boolean, batch_id bigint").where("saved").select("batch_id").collect()
         )
 
         def score(b: int) -> dict:
@@ -271,7 +263,7 @@ def resume_models(parallel: int = 8):
             df = spark.createDataFrame(rows, "batch_id bigint, model string, loaded_from bigint, n_scored bigint, accuracy double")
             write_partitions(df, f"{job_dir}/metrics", ["model", "batch_id"])
 
-    return handler
+    return in_order(handler)
 
 
 # ---------------------------------------------------------------- relational handlers
@@ -404,7 +396,7 @@ def online_sgd(loss: str = sgd.HINGE, holdout: bool = False, shards: int = 8):
                       + (", n_holdout bigint, holdout_accuracy double, auc double" if holdout else ""))
             write_partitions(spark.createDataFrame(rows_out, schema), f"{job_dir}/metrics", ["model", "batch_id"])
 
-    return handler
+    return in_order(handler)
 
 
 NB_STATE_SCHEMA = "class double, bucket int, sum_count double, n_docs bigint, info string"
@@ -497,4 +489,4 @@ def incremental_naive_bayes(width: int = 1 << 16):
             df = spark.createDataFrame(rows_out, "batch_id bigint, model string, n_scored bigint, accuracy double, precision double")
             write_partitions(df, f"{job_dir}/metrics", ["model", "batch_id"])
 
-    return handler
+    return in_order(handler)

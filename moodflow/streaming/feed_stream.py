@@ -66,96 +66,97 @@ def _hadoop(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def latest_epoch(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    """Newest ``epoch=<n>`` folder under ``root`` whose write completed, optionally below ``below``."""
-    jvm, p, fs = _hadoop(spark, root)
-    if not fs.exists(p):
-        return None
-    found = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("epoch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            n = int(name.split("=", 1)[1])
-            if below is None or n < below:
-                found.append(n)
-    return max(found) if found else None
-
-
-PENDING_SCHEMA = (
-    "line_id bigint, rec_key string, batch_id bigint, feed string, received_at timestamp, "
-    "label string, text string, class double, rec_pos int"
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a job writes, with its declared schema; empty as long as nothing was written."""
+    _, folder, fs = _hadoop(spark, path)
+    fs.mkdirs(folder)
+    return spark.read.schema(schema).parquet(path)
+
+
+RECORDS_SCHEMA = (
+    "line_id bigint, rec_key string, feed string, received_at timestamp, "
+    "label string, text string, class double, rec_pos int, epoch int, batch_id bigint"
 )
+REJECTS_SCHEMA = "line_id bigint, rec_key string, reason string, raw string, epoch int, batch_id bigint"
+LINES_SCHEMA = "batch_id bigint, lines bigint, epoch int"
+
+
+def in_order(handler: Handler) -> Handler:
+    """Mark a handler whose slices build on earlier ones: after a late line, later slices are handled again too."""
+    handler.in_order = True
+    return handler
 
 
 def run_feed_stream(
-    spark: SparkSession, source: str, job_dir: str, handler: Handler | None = None, max_files: int | None = None
+    spark: SparkSession,
+    source: str,
+    job_dir: str,
+    handler: Handler | None = None,
+    max_files: int | None = None,
+    interval: str | None = None,
 ) -> None:
-    """Stream ``source`` (feed lines in parquet) through ``handler`` until all input is processed.
+    """Stream ``source`` (feed lines in parquet) through ``handler``.
+
+    Without ``interval`` all input is processed and the call returns; with one ("5 seconds") a
+    trigger starts that often until the query is stopped. Started again with the same ``job_dir``, the
+    stream goes on where it stopped.
 
     Output below ``job_dir``: ``records/`` and ``rejects/`` (by epoch and
     batch), ``status/`` (by batch) and whatever the handler writes; the stream
     checkpoint is ``checkpoint/``.
 
-    Lines arrive in receive order, so a 5-second slice is complete once a later
-    slice has been seen. Each trigger therefore hands the handler every slice
-    but its newest, which it keeps in ``pending/epoch=<n>`` and adds to the next
-    trigger's records; when a bounded run ends, the last pending slice is
-    handled too. Every step reads only outputs of earlier epochs, so a replayed
-    trigger repeats exactly the same work.
+    The handler gets whole slices, read back from ``records/``: those that got lines in this trigger, however
+    late, and the one held back before. The newest slice is held back, as more of its lines may follow; when a
+    bounded run ends, it is handled too. Every step reads only outputs of this and earlier epochs, so
+    a replayed trigger repeats exactly the same work.
     """
     reader = spark.readStream.schema(fd.FEED_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     lines = reader.parquet(stream_path(source))
-    pending_root = f"{job_dir}/pending"
+
+    def until(name: str, schema: str, epoch_id: int) -> DataFrame:
+        return read_table(spark, f"{job_dir}/{name}", schema).where(F.col("epoch") <= epoch_id)
+
+    def handle(ready: DataFrame, newest: int, epoch_id: int) -> None:
+        if getattr(handler, "in_order", False):
+            first = ready.agg(F.min("batch_id")).first()[0]
+            ready = until("lines", LINES_SCHEMA, epoch_id).select("batch_id").where(F.col("batch_id").between(F.lit(first), F.lit(newest)))
+        rows = until("records", RECORDS_SCHEMA, epoch_id).join(ready, "batch_id", "left_semi").drop("epoch").persist()
+        handler(spark, rows, epoch_id, job_dir)
+        rows.unpersist()
 
     def each(df: DataFrame, epoch_id: int) -> None:
         batch = df.withColumn("batch_id", fd.batch_id(F.col("received_at"))).persist()
         try:
             records, rejects = fd.decode(batch.drop("batch_id"), with_position=True)
-            records = records.persist()
             records.write.mode("overwrite").partitionBy("batch_id").parquet(f"{job_dir}/records/epoch={epoch_id}")
             rejects.write.mode("overwrite").partitionBy("batch_id").parquet(f"{job_dir}/rejects/epoch={epoch_id}")
             counts = batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"))
             counts.write.mode("overwrite").parquet(f"{job_dir}/lines/epoch={epoch_id}")
-            touched = [r[0] for r in counts.select("batch_id").collect()]
-            # A slice may span triggers: its status counts every epoch's rows.
-            all_lines = spark.read.parquet(f"{job_dir}/lines").where(F.col("batch_id").isin(touched))
-            all_recs = spark.read.parquet(f"{job_dir}/records").where(F.col("batch_id").isin(touched))
-            all_rej = spark.read.parquet(f"{job_dir}/rejects").where(F.col("batch_id").isin(touched))
-            write_partitions(batch_status(all_lines, all_recs, all_rej), f"{job_dir}/status", ["batch_id"])
-            if handler is not None:
-                src = latest_epoch(spark, pending_root, below=epoch_id)
-                rows = records.select(*PENDING_SCHEMA_COLUMNS)
-                if src is not None:
-                    rows = rows.unionByName(spark.read.parquet(f"{pending_root}/epoch={src}"))
-                rows = rows.persist()
-                last = rows.agg(F.max("batch_id")).collect()[0][0]
-                held = rows.where(F.col("batch_id") == F.lit(last)) if last is not None else rows.limit(0)
-                held.write.mode("overwrite").parquet(f"{pending_root}/epoch={epoch_id}")
-                if last is not None:
-                    handler(spark, rows.where(F.col("batch_id") < F.lit(last)), epoch_id, job_dir)
-                rows.unpersist()
-            records.unpersist()
         finally:
             batch.unpersist()
-
-    q = (
-        lines.writeStream.foreachBatch(each)
-        .option("checkpointLocation", f"{job_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+        # A slice may span triggers: its status counts every epoch's rows.
+        slices = until("lines", LINES_SCHEMA, epoch_id)
+        touched = slices.where(F.col("epoch") == epoch_id).select("batch_id")
+        of_touched = lambda table: table.join(touched, "batch_id", "left_semi")
+        status = batch_status(of_touched(slices), of_touched(until("records", RECORDS_SCHEMA, epoch_id)), of_touched(until("rejects", REJECTS_SCHEMA, epoch_id)))
+        write_partitions(status, f"{job_dir}/status", ["batch_id"])
+        newest = slices.agg(F.max("batch_id")).first()[0]
+        if handler is not None and newest is not None:
+            held = slices.where(F.col("epoch") < epoch_id).agg(F.max("batch_id").alias("batch_id"))
+            ready = touched.union(held).where(F.col("batch_id") < newest)
+            if not ready.isEmpty():
+                handle(ready, newest - 1, epoch_id)
+
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    q = lines.writeStream.foreachBatch(each).option("checkpointLocation", f"{job_dir}/checkpoint").trigger(**trigger).start()
     q.awaitTermination()
     if handler is not None:
-        final = latest_epoch(spark, pending_root)
-        if final is not None:
-            held = spark.read.parquet(f"{pending_root}/epoch={final}")
-            if not held.isEmpty():
-                handler(spark, held, final, job_dir)
-
-
-PENDING_SCHEMA_COLUMNS = [c.split()[0] for c in PENDING_SCHEMA.split(", ")]
+        slices = read_table(spark, f"{job_dir}/lines", LINES_SCHEMA)
+        newest, epoch_id = slices.agg(F.max("batch_id"), F.max("epoch")).first()
+        if newest is not None:
+            handle(slices.where(F.col("batch_id") == newest).select("batch_id"), newest, epoch_id)
 
 
 def batch_ids(records: DataFrame, labelled_only: bool = False) -> list[int]:
@@ -171,6 +172,5 @@ def for_each_batch(ids: list[int], fn: Callable[[int], dict | None], parallel: i
 
 
 def final_records(spark: SparkSession, job_dir: str) -> DataFrame:
-    """The decoded records table after the stream: each record once, whatever the replays."""
-    recs = spark.read.parquet(f"{job_dir}/records")
-    return recs.dropDuplicates(["line_id", "rec_key"]).select(*fd.RECORD_COLUMNS)
+    """The decoded records table after the stream; a replayed trigger has replaced its own rows."""
+    return read_table(spark, f"{job_dir}/records", RECORDS_SCHEMA).select(*fd.RECORD_COLUMNS)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 from conftest import data_root
-from moodflow.plans import feed, posts
+from moodflow.plans import feed, posts, streams
 from moodflow.session import new_run_dir, table_path
+from moodflow.sources.feed import FEED_SCHEMA
+from moodflow.streaming.feed_jobs import online_sgd, preview_records
 from moodflow.streaming.feed_stream import final_records, run_feed_stream
 from moodflow.streaming.posts_stream import run_posts_upsert
 
@@ -38,8 +41,6 @@ def test_posts_upsert_equals_validation(spark):
 def test_slice_split_across_triggers(spark, tmp_path):
     import pyarrow.parquet as pq
 
-    from moodflow.streaming.feed_jobs import preview_records
-
     table = pq.read_table(os.path.join(data_root(), "sf0.01", "feed_lines.parquet")).sort_by("received_at")
     micros = [int(t.timestamp() * 1_000_000 + 0.5) // 5_000_000 for t in table.column("received_at").to_pylist()]
     cut = next(i + 1 for i in range(len(micros) - 1) if micros[i] == micros[i + 1])
@@ -58,3 +59,44 @@ def test_slice_split_across_triggers(spark, tmp_path):
         b = spark.read.parquet(f"{whole_dir}/{name}")
         assert _rows(a.select(*sorted(a.columns))) == _rows(b.select(*sorted(b.columns)))
     assert spark.read.parquet(f"{split_dir}/lines").select("epoch").distinct().count() == 3
+
+
+# The posts in these lines are made up for the test.
+def _line(i: int, second: int, label: int, text: str) -> tuple:
+    import datetime as dt
+    import json
+
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=second)
+    return i, "relay", at, at, json.dumps({str(k): {"label": (0, 4)[(label + k) % 2], "text": f"{text} {k}"} for k in range(12)})
+
+
+def _stream(spark, tmp_path, name, files, handler):
+    folder = tmp_path / name
+    for n, rows in enumerate(files):
+        path = folder / f"part-{n}"
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(str(path))
+        for file in path.glob("*.parquet"):
+            os.utime(file, (1_000_000 + n * 100, 1_000_000 + n * 100))
+    job_dir = new_run_dir(spark, name)
+    run_feed_stream(spark, f"{folder}/*", job_dir, handler, max_files=1)
+    return job_dir
+
+
+def test_late_line_gives_the_same_as_one_file(spark, tmp_path):
+    """A feed without any bad line, of which one arrives after later slices were handled."""
+    lines = [_line(i, 5 * (i // 2), i, "good day" if i % 3 else "bad night") for i in range(8)]
+    for name, make, table in (("preview", preview_records, "preview"), ("sgd", online_sgd, "metrics")):
+        late = _stream(spark, tmp_path, f"late_{name}", [[x for x in lines if x[0] != 3], [lines[3]]], make())
+        whole = _stream(spark, tmp_path, f"whole_{name}", [lines], make())
+        read = lambda d: (lambda t: _rows(t.select(*sorted(t.columns)).na.fill(-1)))(spark.read.parquet(f"{d}/{table}"))
+        assert read(late) == read(whole) and len(read(late)) >= 4
+
+
+def test_streams_take_blank_texts_and_single_slices(spark, tmp_path):
+    blank = [(i, "relay", at, at, value.replace("x", " ")) for i, _, at, _, value in [_line(0, 0, 0, "x")]]
+    blank = [(i, f, a, b, re.sub(r'"text": "[^"]*"', '"text": " "', v)) for i, f, a, b, v in blank]
+    folder = tmp_path / "data"
+    spark.createDataFrame(blank, FEED_SCHEMA).coalesce(1).write.parquet(str(folder / "feed_lines.parquet"))
+    assert [r.status for r in streams.feed_stream_logistic_counted(spark, str(folder)).collect()] == ["ok"]
+    assert [r.loaded_from for r in streams.resume_from_saved_model(spark, str(folder)).collect()] == [None]
+    assert streams.feed_stream_hashed_features(spark, str(folder)).count() == 0
