@@ -79,16 +79,18 @@ def roc_auc_binned(
 ) -> DataFrame:
     """ROC area per group with scores grouped into at most ``bins`` consecutive bins.
 
-    Distinct score levels are ranked and cut into ``bins`` equal-count bins;
-    each bin then acts as one tied threshold. With fewer levels than bins the
-    value is exact.
+    Bin edges are approximate quantiles of the rows, so every bin between two edges holds few of them.
+    A score that is itself an edge, as every frequent one is, has a bin of its own. Each bin then
+    acts as one tied threshold, which costs at most half the largest share of rows between two edges.
     """
-    levels = _score_levels(pred, keys, label, score)
-    w = Window.partitionBy(*keys).orderBy(F.col(score).asc())
-    n_levels = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    ranked = levels.withColumn("_rank", F.row_number().over(w) - 1).withColumn("_n", n_levels)
-    binned = ranked.withColumn("_bin", F.floor(F.col("_rank") * F.lit(bins) / F.col("_n")))
-    per_bin = binned.groupBy(*keys, "_bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    lab = pred.where(F.col(label).isNotNull())
+    steps = (bins - 1) // 2
+    shares = F.array(*[F.lit(i / (steps - 1)) for i in range(steps)])
+    edges = lab.groupBy(*keys).agg(F.array_distinct(F.percentile_approx(score, shares, 10_000)).alias("_edges"))
+    placed = _score_levels(pred, keys, label, score).join(edges, keys).withColumn(
+        "_bin", 2 * F.size(F.filter("_edges", lambda e: e < F.col(score))) + F.array_contains("_edges", F.col(score)).cast("int")
+    )
+    per_bin = placed.groupBy(*keys, "_bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     return _auc_from_levels(per_bin, keys, F.col("_bin").asc())
 
 

@@ -368,18 +368,18 @@ def post_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Per UTC day of ``collected_at``: posts, posts collected more than an hour
     after they were written, and the median and 99th-percentile lag in seconds
-    (approximate percentiles, 1% relative rank error), so that a watermark for
+    (approximate percentiles, off by a ten-thousandth of the ranks at most), so that a watermark for
     the post stream can be chosen from data rather than guessed.
     """
     posts_ = clean_posts(spark, data_dir)
     lag = (F.unix_micros("collected_at") - F.unix_micros("posted_at")) / F.lit(1_000_000.0)
     return (
         posts_.withColumn("lag_s", lag)
-        .groupBy(F.to_date("collected_at").alias("day"))
+        .groupBy(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("collected_at") / F.lit(86_400_000_000)).cast("int")).alias("day"))
         .agg(
             F.count(F.lit(1)).alias("n_posts"),
             F.count_if(F.col("lag_s") > 3600).alias("n_late"),
-            F.percentile_approx("lag_s", 0.5, 100).alias("p50_lag_s"),
-            F.percentile_approx("lag_s", 0.99, 100).alias("p99_lag_s"),
+            F.percentile_approx("lag_s", 0.5, 10_000).alias("p50_lag_s"),
+            F.percentile_approx("lag_s", 0.99, 10_000).alias("p99_lag_s"),
         )
     )

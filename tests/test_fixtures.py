@@ -212,3 +212,16 @@ def test_exact_median_with_a_hot_group(spark):
         n = len(vs)
         want = (vs[(n - 1) // 2] + vs[n // 2]) / 2
         assert got[g] == pytest.approx(want)
+
+
+def test_binned_auc_with_frequent_neighbouring_scores(spark):
+    rows = [("g", 1.0, 0.5)] * 4000 + [("g", 0.0, 0.5001)] * 1000 + [("g", 0.0, 0.4999)] * 3000 + [("g", float(i % 2), i / 3000) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, label double, raw_score double")
+    exact, binned = M.roc_auc_exact(df, ["g"]).first(), M.roc_auc_binned(df, ["g"]).first()
+    assert (binned.n_pos, binned.n_neg) == (exact.n_pos, exact.n_neg) and binned.auc == pytest.approx(exact.auc, abs=0.01)
+
+
+def test_every_shard_of_the_online_learner_gets_rows(spark):
+    rows = spark.range(5000).select(F.xxhash64("id").bitwiseAND(0xFFFFFFFF).alias("_o"))
+    by_shard = sgd.sharded(rows, 8).select(F.spark_partition_id().alias("p"), F.pmod("_o", F.lit(8)).alias("s")).distinct().collect()
+    assert len(by_shard) == len({r.p for r in by_shard}) == 8

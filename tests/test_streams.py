@@ -93,8 +93,8 @@ def test_late_line_gives_the_same_as_one_file(spark, tmp_path):
 
 
 def test_streams_take_blank_texts_and_single_slices(spark, tmp_path):
-    blank = [(i, "relay", at, at, value.replace("x", " ")) for i, _, at, _, value in [_line(0, 0, 0, "x")]]
-    blank = [(i, f, a, b, re.sub(r'"text": "[^"]*"', '"text": " "', v)) for i, f, a, b, v in blank]
+    *line, value = _line(0, 0, 0, "x")
+    blank = [(*line, re.sub(r'"text": "[^"]*"', '"text": " "', value))]
     folder = tmp_path / "data"
     spark.createDataFrame(blank, FEED_SCHEMA).coalesce(1).write.parquet(str(folder / "feed_lines.parquet"))
     assert [r.status for r in streams.feed_stream_logistic_counted(spark, str(folder)).collect()] == ["ok"]
