@@ -31,6 +31,8 @@ MIN_SHARED = 100
 RANGE = 50_000
 _SAMPLE = 20_000
 _SLICE = 5_000
+_EVERY = 10
+_LEVEL = 2  # of compression
 _FIELDS = "url_key string, captured_at string, page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string"
 
 
@@ -60,25 +62,28 @@ _URL_SAFE = "".join(map(chr, range(0x21, 0x7F)))
 
 
 def write_archives(captures: DataFrame, folder: str) -> DataFrame:
-    """One archive per partition below ``folder``; returns ``archive`` and its number of ``records``.
+    """One archive per partition below ``folder``; returns ``archive``, its number of ``records`` and every ``_EVERY``th of their ``keys``.
 
     Each attempt writes a file of its own name, so that a repeated task does no harm; only listed files count.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(folder)
-        name, records, out = f"{root}/{uuid.uuid4().hex}.warc.gz", 0, None
+        name, records, keys, out = f"{root}/{uuid.uuid4().hex}.warc.gz", 0, [], None
         for b in batches:
             for row in b.to_pylist():
                 if out is None:
                     files.create_dir(root, recursive=True)
                     out = files.open_output_stream(name, compression=None)
-                out.write(gzip.compress(_record(row), 6, mtime=0))
+                out.write(gzip.compress(_record(row), _LEVEL, mtime=0))
+                if records % _EVERY == _EVERY // 2:
+                    keys.append(dict(zip("abcd", _order(row | {"page_id": str(row["page_id"])}))))
                 records += 1
         if out is not None:
             out.close()
-            yield pa.record_batch([[name], [records]], ["archive", "records"])
+            yield pa.record_batch([pa.array([name]), pa.array([records]), pa.array([keys], kind)], ["archive", "records", "keys"])
 
-    return captures.mapInArrow(run, "archive string, records long")
+    kind = pa.list_(pa.struct([("a", pa.string()), ("b", pa.string()), ("c", pa.int64()), ("d", pa.string())]))
+    return captures.mapInArrow(run, "archive string, records long, keys array<struct<a:string,b:string,c:long,d:string>>")
 
 
 def read_archive(stream) -> Iterator[dict]:
@@ -135,15 +140,10 @@ def capture_histories(archives: DataFrame, folder: str) -> DataFrame:
 
     spark = archives.sparkSession
     total = archives.agg(F.sum("records")).first()[0] or 0
-    every, ranges = 1 + total // _SAMPLE, 1 + total // RANGE
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in read(batches):
-            own = [_order(r) for i, r in enumerate(rows) if i % every == every // 2]
-            yield pa.record_batch([pa.array(x) for x in zip(*own)] if own else [pa.array([], t) for t in (pa.string(), pa.string(), pa.int64(), pa.string())], ["a", "b", "c", "d"])
-
+    thin, ranges = 1 + total // _EVERY // _SAMPLE, 1 + total // RANGE
+    keys = archives.select(F.explode("keys").alias("k")).select("k.*").where(F.pmod(F.xxhash64("a", "b", "c", "d"), F.lit(thin)) == 0)
+    sample = sorted(map(tuple, keys.collect())) if ranges > 1 else []
     spread = archives.select("archive").repartition(max(1, archives.count()))
-    sample = sorted(map(tuple, spread.mapInArrow(keys, "a string, b string, c long, d string").collect())) if ranges > 1 else []
     cuts = [sample[len(sample) * i // ranges] for i in range(1, ranges)] if sample else []
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +193,7 @@ def archive_pages(pages: DataFrame, html: str = "html", url: str = "url", id_col
     keyed = source.join(shared, F.col("digest") == F.col("same"), "left").select(
         "page_id", "url", "payload", "captured_at", "digest", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
     folder = new_run_dir(spark, "warc")
-    runs = keyed.withColumn("url_key", _url_key(F.col("url"))).sortWithinPartitions("url_key", "captured_at", "page_id").drop("url_key")
+    runs = keyed.withColumn("url_key", _url_key(F.col("url"))).sortWithinPartitions("url_key", "captured_at", "page_id")
     archives = stored(write_archives(runs, folder), "warc")
     found = capture_histories(archives, folder)
     kind = pages.schema[id_col].dataType
