@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodflow.llm.tables import stored, texts
+from moodflow.llm.tables import in_parts, stored, texts
 
 WINDOW = 10
 SHINGLE = 5
@@ -117,19 +117,12 @@ class Windows:
         return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.zeros(0, np.int64),) * 2
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A thousand texts at a time, to bound what their words take in memory."""
-    for b in batches:
-        for at in range(0, b.num_rows, 1000):
-            yield b.slice(at, 1000)
-
-
 def _shingle_counts(source: DataFrame, windows: Windows) -> dict[int, int]:
     """Number of texts that contain each benchmark shingle, over all texts."""
     shared = source.sparkSession.sparkContext.broadcast(windows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in _parts(batches):
+        for b in in_parts(batches):
             ids, starts = shared.value.encode(b.column(0).cast(pa.binary()).to_pylist())
             for at, row, listed in shared.value.shingle_hits(ids):
                 once = np.unique(np.stack([np.searchsorted(starts, at, side="right"), row]), axis=1)[1]
@@ -147,7 +140,7 @@ def _scan(source: DataFrame, items: list[tuple[str | None, bytes]]) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w = shared.value
-        for b in _parts(batches):
+        for b in in_parts(batches):
             ids, starts = w.encode(b.column(1).cast(pa.binary()).to_pylist())
             start, window = w.find(ids, starts)
             change = np.zeros(len(ids) + 1, np.int64)

@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodflow.llm.ngram_scores import fill_filter
-from moodflow.llm.tables import stored, texts
+from moodflow.llm.tables import in_parts, stored, texts
 
 LENGTH = 200
 #: Bytes of slices sorted in one task.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 #: An anchor with more distinct slices has its strings spread by their own hashes.
 MOST_SLICES = 10_000
 _PIECE = 32
@@ -140,7 +140,7 @@ def _sort_shard(shard: pa.Table, length: int) -> pa.Table:
 
 def _anchored(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple]:
     """Per batch its slices: row, start in the text, strings, anchor's hash, the slice's own hash, and the slice."""
-    for b in batches:
+    for b in in_parts(batches):
         own = b.column("text").cast(pa.binary()).to_pylist()
         text = b"".join(own)
         ends = np.cumsum([len(t) for t in own])
@@ -211,7 +211,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", id
         (F.col("start") + F.col("since")).alias("start"), (F.col("start") + F.col("until") + (length - 1)).alias("end"))).alias("spans")), "substrings")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in in_parts(batches):
             rows = []
             for text, spans in zip(b.column(1).cast(pa.binary()), b.column(2).to_pylist()):
                 text, merged, kept, at = text.as_py(), [], [], 0
