@@ -241,3 +241,19 @@ def previous_in_order(df: DataFrame, keys: list[str], order_col: str, out: str,
         .withColumn(out, F.coalesce(F.col("_lag"), F.col("_pmax")))
         .drop("_blk", "_lag", "_pmax")
     )
+
+
+def sign_test(a: Column, b: Column) -> Column:
+    """Exact two-sided sign test of ``a`` against ``b`` wins: how likely a split at least as uneven is by chance.
+
+    The binomial terms are summed by their logarithms, so that large counts do not overflow.
+    """
+    n, fewer = (a + b).cast("double"), F.least(a, b)
+    start = F.struct((-n * F.log(F.lit(2.0))).alias("term"), F.exp(-n * F.log(F.lit(2.0))).alias("total"))
+
+    def add(acc: Column, i: Column) -> Column:
+        term = acc["term"] + F.log((n - i + 1) / i)
+        return F.struct(term.alias("term"), (acc["total"] + F.exp(term)).alias("total"))
+
+    terms = F.when(fewer > 0, F.sequence(F.lit(1).cast("long"), fewer)).otherwise(F.array().cast("array<bigint>"))
+    return F.least(F.lit(1.0), 2 * F.aggregate(terms, start, add, lambda acc: acc["total"]))

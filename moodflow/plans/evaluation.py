@@ -276,3 +276,34 @@ SELECT run, batch_id,
        max(precision) FILTER (WHERE model = 'naive_bayes_bernoulli') AS naive_bayes_bernoulli
 FROM b WHERE model IN ('naive_bayes_multinomial', 'naive_bayes_bernoulli') GROUP BY run, batch_id
 """
+
+
+def paired_model_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether two models of a run truly differ, judged by the holdout rows that only one of them gets right."""
+    right = _predictions(spark, data_dir).where(F.col("label").isNotNull()).select(
+        "run", "batch_id", "row_no", "model", (F.col("label") == F.col("prediction")).alias("right")
+    )
+    a = right.withColumnsRenamed({"model": "model_a", "right": "right_a"})
+    b = right.withColumnsRenamed({"model": "model_b", "right": "right_b"})
+    counts = (
+        a.join(b, ["run", "batch_id", "row_no"])
+        .where(F.col("model_a") < F.col("model_b"))
+        .groupBy("run", "model_a", "model_b")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(F.col("right_a") & ~F.col("right_b")).alias("a_only"),
+            F.count_if(F.col("right_b") & ~F.col("right_a")).alias("b_only"),
+        )
+    )
+    return counts.withColumn("p_value", M.sign_test(F.col("a_only"), F.col("b_only")))
+
+
+PAIRED_MODEL_TEST_SQL = """
+WITH p AS (SELECT DISTINCT ON (run, model, batch_id, row_no) *, label = prediction AS ok FROM predictions WHERE label IS NOT NULL),
+c AS (SELECT a.run, a.model AS model_a, b.model AS model_b, count(*) AS n_rows,
+             count(*) FILTER (WHERE a.ok AND NOT b.ok) AS a_only, count(*) FILTER (WHERE b.ok AND NOT a.ok) AS b_only
+      FROM p a JOIN p b USING (run, batch_id, row_no) WHERE a.model < b.model GROUP BY ALL)
+SELECT *, least(1.0, 2 * list_sum(list_transform(range(least(a_only, b_only) + 1), lambda i:
+         exp(lgamma(a_only + b_only + 1) - lgamma(i + 1) - lgamma(a_only + b_only - i + 1) - (a_only + b_only) * ln(2))))) AS p_value
+FROM c
+"""

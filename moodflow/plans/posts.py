@@ -383,3 +383,78 @@ def post_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
             F.percentile_approx("lag_s", 0.99, 10_000).alias("p99_lag_s"),
         )
     )
+
+
+def term_class_association(spark: SparkSession, data_dir: str, min_posts: int = 5) -> DataFrame:
+    """How strongly each word marks a post as positive or negative: chi-squared statistic and log odds ratio."""
+    rows = labelled(clean_posts(spark, data_dir))
+    positive, negative = F.count_if(F.col("class") == 1.0), F.count_if(F.col("class") == 0.0)
+    total = rows.agg(positive.alias("p"), negative.alias("n")).first()
+    terms = (
+        rows.select("class", F.explode(F.array_distinct(tokenize_expr("text"))).alias("term"))
+        .groupBy("term")
+        .agg(positive.alias("n_pos"), negative.alias("n_neg"))
+        .where(F.col("n_pos") + F.col("n_neg") >= min_posts)
+    )
+    a, b = F.col("n_pos").cast("double"), F.col("n_neg").cast("double")
+    c, d = F.lit(float(total["p"])) - a, F.lit(float(total["n"])) - b
+    chi2 = F.try_divide((a + b + c + d) * (a * d - b * c) * (a * d - b * c), (a + b) * (c + d) * (a + c) * (b + d))
+    odds = F.log((a + 0.5) / (c + 0.5)) - F.log((b + 0.5) / (d + 0.5))
+    return terms.select("term", "n_pos", "n_neg", chi2.alias("chi2"), odds.alias("log_odds"))
+
+
+TERM_CLASS_ASSOCIATION_SQL = f"""
+WITH l AS (SELECT post_id, class FROM ({CLEAN_POSTS_SQL}) WHERE class IS NOT NULL),
+s AS (SELECT (count(*) FILTER (WHERE class = 1))::DOUBLE AS p, (count(*) FILTER (WHERE class = 0))::DOUBLE AS n FROM l),
+t AS (SELECT class, unnest(list_distinct(tokens)) AS term FROM ({TOKENIZE_SQL}) JOIN l USING (post_id)),
+c AS (SELECT term, count(*) FILTER (WHERE class = 1) AS n_pos, count(*) FILTER (WHERE class = 0) AS n_neg
+      FROM t GROUP BY term HAVING count(*) >= 5)
+SELECT term, n_pos, n_neg,
+       (p + n) * (n_pos * (n - n_neg) - n_neg * (p - n_pos)) ^ 2
+         / nullif((n_pos + n_neg) * (p + n - n_pos - n_neg) * p * n, 0) AS chi2,
+       ln((n_pos + 0.5) / (p - n_pos + 0.5)) - ln((n_neg + 0.5) / (n - n_neg + 0.5)) AS log_odds
+FROM c, s
+"""
+
+# '#' and the letters, digits and underscores after it, unless such a character or '&' stands right before.
+HASHTAG = r"(?<![\p{L}\p{N}_&])#([\p{L}\p{N}_]+)"
+
+
+def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of positive posts per hashtag and UTC day, plain and with every author weighing the same.
+
+    Posts are first counted per author, so that a busy account is reduced before the shares are taken.
+    """
+    tags = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(HASHTAG), F.lit(1)), F.lower))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("posted_at") / F.lit(86_400_000_000)).cast("int"))
+    authors = (
+        clean_posts(spark, data_dir)
+        .select(F.explode(tags).alias("tag"), day.alias("day"), "user_id", "class")
+        .groupBy("tag", "day", "user_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("class") == 1.0).alias("pos"),
+            F.count_if(F.col("class") == 0.0).alias("neg"),
+        )
+    )
+    return authors.groupBy("tag", "day").agg(
+        F.sum("n").alias("n_posts"),
+        F.count("user_id").alias("n_authors"),
+        F.sum("pos").alias("n_pos"),
+        F.sum("neg").alias("n_neg"),
+        F.try_divide(F.sum("pos"), F.sum("pos") + F.sum("neg")).alias("positive_share"),
+        F.avg(F.try_divide("pos", F.col("pos") + F.col("neg"))).alias("author_share"),
+    )
+
+
+HASHTAG_SENTIMENT_SQL = f"""
+WITH t AS (SELECT CAST(posted_at AS DATE) AS day, user_id, class,
+                  unnest(list_distinct(list_transform(regexp_extract_all(text, '(^|[^\\p{{L}}\\p{{N}}_&])#([\\p{{L}}\\p{{N}}_]+)', 2), lambda x: lower(x)))) AS tag
+           FROM ({CLEAN_POSTS_SQL})),
+a AS (SELECT tag, day, user_id, count(*) AS n, count(*) FILTER (WHERE class = 1) AS pos, count(*) FILTER (WHERE class = 0) AS neg
+      FROM t GROUP BY ALL)
+SELECT tag, day, CAST(sum(n) AS BIGINT) AS n_posts, count(user_id) AS n_authors, CAST(sum(pos) AS BIGINT) AS n_pos,
+       CAST(sum(neg) AS BIGINT) AS n_neg, sum(pos) / nullif(sum(pos) + sum(neg), 0) AS positive_share,
+       avg(pos / nullif(pos + neg, 0)) AS author_share
+FROM a GROUP BY tag, day
+"""
