@@ -10,6 +10,7 @@ probability of the label.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -23,25 +24,26 @@ SAMPLE = 4000
 #: Texts are trained on in full, but those with more lines are left out of the sample.
 SAMPLE_LINES = 400
 STEPS = 200
-_UPPER, _SYMBOLS, _DIGITS = bytes(range(65, 91)), b"#*$%&|<>{}[]=_~^\\\\", b"0123456789"
+#: Lines, padding included, that are worked on at once; a single longer text is worked on alone.
+_LINES_AT_ONCE = 1 << 17
+_UPPER, _SYMBOLS, _DIGITS = bytes(range(65, 91)), b"#*$%&|<>{}[]=_~^\\", b"0123456789"
 _MARKS = b"!?"
-N_LINE = 9
+N_LINE = 11
 
 
 def line_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Features of each line with a word, with those of its neighbours, and the lines' lengths."""
-    rows, sizes, seen, lines = [], [], set(), set()
-    for line in text.split(b"\\n"):
+    rows, sizes, lines = [], [], set()
+    for line in text.split(b"\n"):
         words = line.split()
         if not words:
             continue
         n, size = len(words), len(line)
         count = lambda chars: size - len(line.translate(None, chars))
         grams = list(zip(words, words[1:], words[2:]))
-        fresh = len(seen)
-        seen.update(grams)
         rows.append((1.0, min(n, 40) / 40, min(size / n, 20) / 10, (count(_UPPER) / size) ** 0.5, (count(_SYMBOLS) / size) ** 0.5,
-                     (count(_DIGITS) / size) ** 0.5, (count(_MARKS) / size) ** 0.5, 1 - (len(seen) - fresh) / len(grams) if grams else 0.0, float(line in lines)))
+                     (count(_DIGITS) / size) ** 0.5, (count(_MARKS) / size) ** 0.5, min(1.0, count(_SYMBOLS) / n),
+                     (sum(map(eq, words, words[1:])) / n) ** 0.5, 1 - len(set(grams)) / len(grams) if grams else 0.0, float(line in lines)))
         lines.add(line)
         sizes.append(size)
     own = np.array(rows, np.float64).reshape(-1, N_LINE)
@@ -82,12 +84,20 @@ def marginals(scores: list[np.ndarray], link: float) -> tuple[list[np.ndarray],
     return [good[: len(s), i] for i, s in enumerate(scores)], agree.tolist(), norm
 
 
+def _alike(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Indices in groups of similar length, so that padding to the longest stays small."""
+    order = np.argsort(lengths, kind="stable")
+    at = len(order)
+    while at:
+        some = max(1, _LINES_AT_ONCE // max(256, int(lengths[order[at - 1]])))
+        yield order[max(0, at - some) : at]
+        at = max(0, at - some)
+
+
 def _quality(chains: list[tuple[np.ndarray, np.ndarray]], weights: np.ndarray) -> np.ndarray:
     """Length-weighted share of good lines per text; texts without words have none."""
     out = np.zeros(len(chains))
-    order = np.argsort([len(x) for x, _ in chains], kind="stable")
-    for at in range(0, len(order), 256):
-        some = order[at : at + 256]
+    for some in _alike(np.array([len(x) for x, _ in chains], np.int64)):
         good, _, _ = marginals([chains[i][0] @ weights[:-1] for i in some], weights[-1])
         for i, g in zip(some, good):
             out[i] = (g * chains[i][1]).sum() / chains[i][1].sum() if len(g) else 0.0
@@ -103,16 +113,17 @@ class LineModel:
         self.weights = np.zeros(2 * N_LINE + 1)
         step, mean = np.zeros_like(self.weights), np.zeros_like(self.weights)
         balance = np.where(labels == 1, 0.5 / max(1, (labels == 1).sum()), 0.5 / max(1, (labels == 0).sum()))
-        some.sort(key=lambda i: len(chains[i][0]))
-        groups = [some[i : i + 512] for i in range(0, len(some), 512)]
+        groups = []
+        for group in _alike(np.array([len(chains[i][0]) for i in some], np.int64)):
+            own = np.array(some)[group]
+            lines = np.array([len(chains[i][0]) for i in own])
+            groups.append((np.concatenate([chains[i][0] for i in own]), np.cumsum(lines)[:-1], lines, labels[own], balance[own] / lines))
         for k in range(STEPS if some else 0):
             slope = -1e-4 * self.weights
-            for group in groups:
-                good, agree, _ = marginals([chains[i][0] @ self.weights[:-1] for i in group], self.weights[-1])
-                for i, g, a in zip(group, good, agree):
-                    lines = len(g)
-                    slope[:-1] += balance[i] / lines * ((labels[i] - g) @ chains[i][0])
-                    slope[-1] += balance[i] / lines * (lines - 1 - a)
+            for features, ends, lines, label, weight in groups:
+                good, agree, _ = marginals(np.split(features @ self.weights[:-1], ends), self.weights[-1])
+                slope[:-1] += (np.repeat(weight, lines) * (np.repeat(label, lines) - np.concatenate(good))) @ features
+                slope[-1] += weight @ (lines - 1 - np.array(agree))
             mean = 0.9 * mean + 0.1 * slope
             step = 0.99 * step + 0.01 * slope**2
             self.weights += 0.1 * (mean / (1 - 0.9 ** (k + 1))) / (np.sqrt(step / (1 - 0.99 ** (k + 1))) + 1e-8)

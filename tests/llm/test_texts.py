@@ -295,6 +295,13 @@ def test_marginals_match_enumeration():
     assert norm[0] == pytest.approx(np.log(total)) and good[1] == pytest.approx([1 / (1 + np.exp(-0.3))])
 
 
+def test_each_line_has_its_own_features():
+    features, sizes = quality_classifier.line_features(b"one two three\n \nBUY NOW\none two three")
+    assert sizes.tolist() == [13, 7, 13] and features.shape == (3, 2 * quality_classifier.N_LINE)
+    assert features[:, quality_classifier.N_LINE - 1].tolist() == [0, 0, 1]  # the last line repeats the first
+    assert features[1, quality_classifier.N_LINE :] == pytest.approx((features[0] + features[2])[: quality_classifier.N_LINE] / 2)
+
+
 def test_classifier_on_held_out_texts(spark, docs, empty):
     rng = random.Random(2)
     good = lambda: "\n".join(" ".join(rng.choices(["river", "stone", "walks", "green", "under", "lamp"], k=12)) + "." for _ in range(rng.randint(1, 6)))
