@@ -2,7 +2,7 @@
 
 Each stage works on all that the stage before it kept. Documents of poor quality, near-duplicates and texts with
 benchmark passages go; personal data is masked; what is left is laid out in sequences. All stages but the last return
-the columns of ``documents``. Ids may be null: such rows are judged together.
+the columns of ``documents``. Rows that share an id, or have none, are judged each by what they hold.
 """
 
 from __future__ import annotations
@@ -15,33 +15,45 @@ from moodflow.llm.queries import tokenizer_file
 from moodflow.llm.tables import read_table, stored
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not among ``ids``."""
-    gone = ids.select(F.col("doc_id").alias("id to drop"))
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["id to drop"]), "left_anti")
+KEY = "row key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """With a key that sorts like the id and differs between rows of one id with different contents."""
+    number = F.lpad(F.coalesce(F.col("doc_id").cast("string"), F.lit("~")), 20, "0")
+    return docs.withColumn(KEY, F.concat(number, F.hex(F.xxhash64("text", "lang", "source"))))
+
+
+def _without(keyed: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents whose key is not the ``doc_id`` of a row in ``found``."""
+    return keyed.join(found.select(F.col("doc_id").alias(KEY)), KEY, "left_anti")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules or are outliers in their language and source."""
-    return _without(docs, quality_rules.quality_verdicts(docs).where("not kept"))
+    keyed = _keyed(docs)
+    return _without(keyed, quality_rules.quality_verdicts(keyed, id_col=KEY).where("not kept")).drop(KEY)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near-duplicates keep the document with the smallest id; a repeated row counts once."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=2)
-    return _without(docs, groups.where("doc_id != component_id")).dropDuplicates(["doc_id"])
+    keyed = _keyed(docs)
+    groups = simhash.near_duplicates(keyed, shingle=3, distance=2, id_col=KEY)
+    return _without(keyed, groups.where("doc_id != component_id")).dropDuplicates([KEY]).drop(KEY)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain ten or more consecutive words of a benchmark item."""
-    found = decontamination.benchmark_overlap(docs, read_table(spark, data_dir, "benchmark"))
-    return _without(docs, found.where(F.size("hits") > 0))
+    keyed = _keyed(docs)
+    found = decontamination.benchmark_overlap(keyed, read_table(spark, data_dir, "benchmark"), id_col=KEY)
+    return _without(keyed, found.where(F.size("hits") > 0)).drop(KEY)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data and credentials by their kind, and count characters anew."""
-    found = personal_data.personal_data(docs).where(F.size("spans") > 0).select(F.col("doc_id").alias("masked id"), F.col("spans").alias("private spans")).distinct()
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["masked id"]), "left")
+    keyed = _keyed(docs)
+    found = personal_data.personal_data(keyed, id_col=KEY).where(F.size("spans") > 0).select(F.col("doc_id").alias(KEY), F.col("spans").alias("private spans"))
+    joined = keyed.join(found.dropDuplicates([KEY]), KEY, "left")
     masked = joined.withColumn("text", F.when(F.col("private spans").isNull(), F.col("text")).otherwise(personal_data.redacted(F.col("text"), F.col("private spans"))))
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*[F.col(f"`{c}`") for c in docs.columns])
 

@@ -18,6 +18,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -136,29 +137,30 @@ def personal_data(docs: DataFrame, text: str = "text", id_col: str = "doc_id") -
     """Per text: ``base``, the spans found by format, and ``spans``, these and the learned ones.
 
     A span is (kind, start, end) in code points, end exclusive, ordered as in ``KINDS``, then by
-    start. Null and empty texts have none. Rows that repeat an id each give a row,
-    with the learned spans of all texts under that id.
+    start. Null and empty texts have none. Rows that repeat an id, or have none, each give a row of their own.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 33
         for b in batches:
             base = [base_spans(t) for t in b.column(1).to_pylist()]
             more = [mentions(t.as_py(), s) for t, s in zip(b.column(1), base)]
             as_structs = lambda rows, *names: [[dict(zip(names, x)) for x in row] for row in rows]
-            yield pa.record_batch([b.column(0), pa.array(as_structs(base, "kind", "start", "end"), span), pa.array(
-                as_structs(more, "kind", "cue", "value", "start", "end"), mention)], ["doc_id", "base", "mentions"])
+            yield pa.record_batch([pa.array(range(row, row + b.num_rows), pa.int64()), b.column(0), pa.array(as_structs(base, "kind", "start", "end"), span), pa.array(
+                as_structs(more, "kind", "cue", "value", "start", "end"), mention)], ["row", "doc_id", "base", "mentions"])
+            row += b.num_rows
 
     fields = lambda *names: [(n, pa.int32() if n in ("start", "end") else pa.string()) for n in names]
     span, mention = pa.list_(pa.struct(fields("kind", "start", "end"))), pa.list_(pa.struct(fields("kind", "cue", "value", "start", "end")))
     source = texts(docs, text, id_col)
-    scanned = stored(source.mapInArrow(run, f"""doc_id {source.schema['doc_id'].dataType.simpleString()}, base array<struct<kind:string,start:int,end:int>>,
+    scanned = stored(source.mapInArrow(run, f"""row long, doc_id {source.schema['doc_id'].dataType.simpleString()}, base array<struct<kind:string,start:int,end:int>>,
         mentions array<struct<kind:string,cue:string,value:string,start:int,end:int>>"""), "personal_data")
-    found = scanned.select("doc_id", F.explode("mentions").alias("m")).select("doc_id", "m.*")
+    found = scanned.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
     learned = found.join(_learn(found), "value", "left").withColumn("learned", F.when(F.col("kind") == "secret", "secret").when(F.col("kind").isNull(), F.col("learned")))
-    learned = learned.where("learned is not null").groupBy(F.col("doc_id").alias("id")).agg(
+    learned = learned.where("learned is not null").groupBy("row").agg(
         F.collect_set(F.struct(F.col("learned").alias("kind"), "start", "end")).alias("more"))
     rank = lambda x: F.array_position(F.array(*map(F.lit, KINDS)), x["kind"])
     ranked = F.transform(F.concat("base", F.coalesce("more", F.array())), lambda x: F.struct(rank(x).alias("r"), x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind")))
-    return scanned.join(learned, F.col("doc_id") == F.col("id"), "left").select(
+    return scanned.join(learned, "row", "left").select(
         "doc_id", "base", F.transform(F.sort_array(ranked), lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"))).alias("spans"))
 
 

@@ -52,3 +52,18 @@ def test_pipeline_keeps_clean_documents(spark):
         assert before * 0.5 < docs.count() <= before
         assert stage(spark, docs.limit(0), folder).count() == 0
     assert corpus_pipeline.pack_sequences(spark, docs, folder).select("doc_id").distinct().count() == docs.count()
+
+
+def test_pipeline_judges_rows_of_one_id_apart(spark):
+    """Texts and contacts are made up for the test."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    passage = next(r.text for r in spark.read.parquet(f"{folder}/benchmark.parquet").select("text").collect() if len((r.text or "").split()) > 15)
+    texts = ["Harbour lights went out one after the other while boats came home", "Nobody had seen the old bridge since rivers changed their way", f"so {passage} indeed"]
+    table = lambda rows: spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    for i in (None, 7):
+        docs = table([(i, t) for t in texts])
+        assert {r.text for r in corpus_pipeline.drop_benchmark_passages(spark, docs, folder).collect()} == set(texts[:2])
+        assert sorted(r.text for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs.union(docs), folder).collect()) == sorted(texts)
+        private = table([(i, "ask a@b.org today"), (i, "do not ask"), (i, "or ask at c@d.org"), (i, "or ask at c@d.org")])
+        assert sorted(r.text for r in corpus_pipeline.mask_personal_data(spark, private, folder).collect()) == [
+            "ask [email] today", "do not ask", "or ask at [email]", "or ask at [email]"]
