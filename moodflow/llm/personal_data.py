@@ -42,7 +42,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _KEY = re.compile(r"\bAKIA[0-9A-Z]{16}\b")
 #: A word and a delimiter, then a value that may be quoted.
-_CUE = re.compile(r"(?<![^\W_])(\w{2,40}) {0,2}[:=]{1,2} {0,2}[\"']?([^\s\"',;]{2,200})")
+_CUE = re.compile(r"(?<![^\W_])(\w{2,40}) {0,2}[:=]{1,2} {0,2}[\"']?([^\s\"',;]{2,})")
 _TOKEN = re.compile(r"[^\s\"',;=:]+")
 
 

@@ -259,6 +259,14 @@ def test_identifiers_are_learned_from_their_cues(spark):
     assert masked == "please ring phone: [phone] today"
 
 
+def test_long_secrets_are_masked_whole(spark):
+    secret = "eyJ0" + "aB3." * 116 + "xyz"  # made up for the test
+    docs = spark.createDataFrame([(1, f"use token={secret} here")], "doc_id long, text string")
+    found = personal_data.personal_data(docs.withColumn("id", F.col("text")), id_col="id")
+    assert [tuple(s) for s in found.first().spans] == [("secret", 10, 10 + len(secret))]
+    assert found.select(personal_data.redacted(F.col("doc_id"), F.col("spans"))).first()[0] == "use token=[secret] here"
+
+
 def test_language_model_base_scores_match_counts(docs, empty):
     tokens = lambda t: [*(t or "").encode().lower().split(), b""]
     rows = [(r.doc_id, r.text) for r in docs.collect()]
