@@ -2,8 +2,8 @@
 
 All training texts are counted. A word or word pair with count c is entered into the filter at
 the levels 1 to 1 + log2(c); its count is read back by asking for one level after the other until one is
-missing. The filter has a fixed largest size, whatever the corpus, and is broadcast; if
-it would overflow, the rarest pairs are left out. Probabilities mix the pair's relative frequency with the
+missing. The filter has a fixed largest size, whatever the corpus, and is broadcast; what
+does not fit, the rarest pairs first, is looked up by a join. Probabilities mix the pair's relative frequency with the
 word's, smoothed by one.
 
 Next to the model's score stands a reference score from exact word counts. Frequent words are counted in place from a
@@ -36,6 +36,8 @@ PAIR_WEIGHT = 0.15
 _SEGMENT_BITS = 21
 _PROBES = 2  # of three bits each
 _CACHED_WORDS = 400_000
+#: Of a token that the filter cannot score alone: hashes of its grams and what the filter says of each.
+OPENED = ["pair", "word", "before", "pair_level", "word_level", "before_level"]
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -131,22 +133,40 @@ def _segment(grams: np.ndarray, n: np.ndarray) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
-def build_filter(counts: DataFrame, most: int = FILTER_BYTES) -> Filter:
-    """A filter of at most ``most`` bytes, about half of its bits set."""
+_SHARES = 1024
+
+
+def _part(grams: np.ndarray) -> np.ndarray:
+    """Which of 1,024 parts a gram belongs to; a count level that fits only partly is entered by parts."""
+    return (grams >> np.uint64(40)).astype(np.int64) % _SHARES
+
+
+def fitting(counts: DataFrame, most: int = FILTER_BYTES) -> tuple[Column, int, dict[bool, int]]:
+    """Which rows of ``counts`` a filter of ``most`` bytes has room for, and the bits they need.
+
+    Last, for words (False) and pairs (True), the first part of which grams are left out; 1,024 if none are.
+    """
     level = F.floor(F.log2("n")).cast("int")
     sizes = sorted(counts.groupBy((~F.col("pair")).alias("word"), level.alias("level")).count().collect(), reverse=True)
-    room, kept, need = most * 8, {True: 0, False: 64}, 0
+    room, need, inside, left = most * 8, 0, F.lit(False), {False: _SHARES, True: _SHARES}
     for word, at, n in sizes:  # words first, then pairs, each from frequent to rare
         more = int(n * (at + 1) * 3 * _PROBES * 1.44)
-        if need + more > room:
-            break
-        kept[word], need = at, need + more
-    return fill_filter(counts.where(level >= F.when(F.col("pair"), kept[False]).otherwise(kept[True])), need, most)
+        share = _SHARES if more <= room - need else (room - need) * _SHARES // more
+        need += more * share // _SHARES
+        left[not word] = min(left[not word], share)
+        inside |= (F.col("pair") == (not word)) & (level == at) & (F.pmod(F.shiftrightunsigned("gram", 40), F.lit(_SHARES)) < share)
+    return inside, need, left
+
+
+def build_filter(counts: DataFrame, most: int = FILTER_BYTES) -> Filter:
+    """A filter of at most ``most`` bytes, about half of its bits set."""
+    inside, need, _ = fitting(counts, most)
+    return fill_filter(counts.where(inside), need, most)
 
 
 def fill_filter(entered: DataFrame, need: int, most: int = FILTER_BYTES) -> Filter:
     """A filter with every ``gram`` at the levels of its ``n``; beyond ``most`` bytes more false matches make up for fewer than ``need`` bits."""
-    segments = 1 + min(need, most * 8 - 1) // (1 << _SEGMENT_BITS)
+    segments = 1 + min(need, max(0, most * 8 - 1)) // (1 << _SEGMENT_BITS)
 
     def run(group: pa.Table) -> pa.Table:
         return pa.table({"segment": group.column("segment")[:1], "bits": pa.array([_segment(group.column("gram").to_numpy().view(np.uint64), group.column("n").to_numpy())], pa.binary())})
@@ -158,13 +178,25 @@ def fill_filter(entered: DataFrame, need: int, most: int = FILTER_BYTES) -> Filt
     return Filter(bits.reshape(-1))
 
 
-def language_model_scores(docs: DataFrame, training: Column, text: str = "text", id_col: str = "doc_id") -> DataFrame:
+def _looked_up(opened: DataFrame, counts: DataFrame, words_too: bool, size: int) -> DataFrame:
+    """Per ``row`` the summed score ``more_score`` of the tokens with a gram that may be among ``counts``."""
+    for name in ("pair", "word", "before") if words_too else ("pair",):
+        listed = counts.where(F.col("pair") if name == "pair" else ~F.col("pair")).select(F.col("gram").alias(name), (F.floor(F.log2("n")) + 1).alias("listed"))
+        opened = opened.join(listed, name, "left").withColumn(f"{name}_level", F.greatest(f"{name}_level", F.coalesce("listed", F.lit(0)))).drop("listed")
+    count = lambda name: F.when(F.col(f"{name}_level") > 0, F.pow(F.lit(2.0), F.col(f"{name}_level") - 1)).otherwise(0.0)
+    single = (count("word") + 1) / F.lit(float(size))
+    share = F.least(F.lit(1.0), count("pair") / F.greatest(F.lit(1.0), 2 * count("before") - 1))
+    score = F.when(F.col("before_level") > 0, (1 - PAIR_WEIGHT) * single + PAIR_WEIGHT * share).otherwise(single)
+    return opened.groupBy("row").agg(F.sum(F.log10(score)).alias("more_score"))
+
+
+def language_model_scores(docs: DataFrame, training: Column, text: str = "text", id_col: str = "doc_id", filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """Scores of every text under a model of the texts for which ``training`` is true.
 
     Columns: ``doc_id``, ``training``, ``n_tokens`` and ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (word frequencies smoothed by one) and ``score``, both log10 probabilities. The end of a text is
     a token, so null and empty texts have one. Repeated rows are scored, and if for training counted, each.
-    Without training texts every token is unknown.
+    Without training texts every token is unknown. Counts beyond a filter of ``filter_bytes`` are joined, which takes longer but scores alike.
     """
     spark = docs.sparkSession
     source = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
@@ -178,7 +210,8 @@ def language_model_scores(docs: DataFrame, training: Column, text: str = "text",
         room, least = room - count, n
     frequent = words.where((F.col("n") >= least) & F.lit(room < FREQUENT)).toArrow().sort_by("gram")
     known = (frequent["gram"].to_numpy(), frequent["n"].to_numpy())
-    shared = spark.sparkContext.broadcast((build_filter(counts), known))
+    inside, need, left = fitting(counts, filter_bytes)
+    shared = spark.sparkContext.broadcast((fill_filter(counts.where(inside), need, filter_bytes), known))
     size = total + distinct + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,22 +229,33 @@ def language_model_scores(docs: DataFrame, training: Column, text: str = "text",
                 level[used] = model.levels(hashes[used])
                 single = (np.exp2(level - 1.0) * (level > 0) + 1) / size
                 before = np.concatenate(([tokens[b""]], numbers[:-1]))
-                pair = model.levels(_pairs(hashes[numbers]))
+                pairs = _pairs(hashes[numbers])
+                pair = model.levels(pairs)
                 share = np.minimum(1.0, np.exp2(pair - 1.0) / np.maximum(1.0, np.exp2(level[before]) - 1)) * (pair > 0) * (level[before] > 0)
                 score = np.log10(np.where(level[before] > 0, (1 - PAIR_WEIGHT) * single[numbers] + PAIR_WEIGHT * share, single[numbers]))
+                missing = (level == 0) & (_part(hashes) >= left[False])
+                opened = np.flatnonzero((pair == 0) & (_part(pairs) >= left[True]) | missing[numbers] | missing[before])
+                score[opened] = 0
+                to_look_up = pa.StructArray.from_arrays([pa.array(x) for x in (
+                    pairs[opened].view(np.int64), hashes[numbers[opened]].view(np.int64), hashes[before[opened]].view(np.int64), pair[opened], level[numbers[opened]], level[before[opened]])], OPENED)
                 per_text = lambda x: pa.array(np.add.reduceat(x, starts[:-1]))
                 rare = np.flatnonzero(exact[numbers] == 0)
                 bounds = np.searchsorted(rare, starts).astype(np.int32)
                 yield pa.record_batch([
                     pa.array(np.arange(row, row + part.num_rows)), part.column(0), part.column(2), pa.array(np.diff(starts)), per_text((exact[numbers] > 0).astype(np.int64)),
-                    per_text(np.log10(exact[numbers] + 1.0)), per_text(score), pa.ListArray.from_arrays(pa.array(bounds), pa.array(hashes[numbers[rare]].view(np.int64)))],
-                    ["row", "doc_id", "training", "n_tokens", "known", "base", "score", "rare"])
+                    per_text(np.log10(exact[numbers] + 1.0)), per_text(score), pa.ListArray.from_arrays(pa.array(bounds), pa.array(hashes[numbers[rare]].view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(np.searchsorted(opened, starts).astype(np.int32)), to_look_up)],
+                    ["row", "doc_id", "training", "n_tokens", "known", "base", "score", "rare", "opened"])
                 row += part.num_rows
 
     kind = source.schema["doc_id"].dataType.simpleString()
-    scored = stored(source.mapInArrow(run, f"row long, doc_id {kind}, training boolean, n_tokens long, known long, base double, score double, rare array<long>"), "ngram_scores")
+    scored = stored(source.mapInArrow(run, f"row long, doc_id {kind}, training boolean, n_tokens long, known long, base double, score double, rare array<long>, opened array<struct<{', '.join(f'{c}:long' for c in OPENED)}>>"), "ngram_scores")
     rest = scored.select("row", F.explode("rare").alias("gram")).join(words, "gram").groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"))
     zero = lambda c: F.coalesce(c, F.lit(0))
-    return scored.join(rest, "row", "left").select(
+    joined = scored.join(rest, "row", "left").withColumn("more_score", F.lit(0.0))
+    if min(left.values()) < _SHARES:
+        opened = scored.select("row", F.explode("opened").alias("o")).select("row", "o.*")
+        joined = joined.drop("more_score").join(_looked_up(opened, counts.where(~inside), left[False] < _SHARES, size), "row", "left")
+    return joined.select(
         "doc_id", "training", "n_tokens", (F.col("known") + zero("more")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + zero("more_base") - F.col("n_tokens") * F.log10(F.lit(float(size)))).alias("base_score"), "score")
+        (F.col("base") + zero("more_base") - F.col("n_tokens") * F.log10(F.lit(float(size)))).alias("base_score"), (F.col("score") + zero("more_score")).alias("score"))

@@ -282,6 +282,12 @@ def test_language_model_base_scores_match_counts(docs, empty):
     assert {r.n_known for r in ngram_scores.language_model_scores(docs, F.lit(False)).collect()} == {0}
 
 
+@pytest.mark.parametrize("room", [0, 700, 4000])
+def test_scores_do_not_depend_on_the_room_in_the_filter(docs, room):
+    score = lambda **more: {r.doc_id: r.score for r in ngram_scores.language_model_scores(docs, F.col("doc_id") % 3 != 0, **more).collect()}
+    assert score(filter_bytes=room) == pytest.approx(score())
+
+
 def test_filter_returns_counts_by_level(spark):
     rng = np.random.default_rng(4)
     grams, n = rng.integers(-(1 << 62), 1 << 62, 20_000), rng.integers(1, 5000, 20_000)
