@@ -29,8 +29,6 @@ from moodflow.llm.tables import stored
 FILTER_BYTES = 64 << 20
 #: Words whose exact counts are broadcast.
 FREQUENT = 1 << 19
-#: Word pairs seen less often are not entered.
-MIN_PAIRS = 2
 #: Weight of the pair's frequency against the single word's.
 PAIR_WEIGHT = 0.15
 _SEGMENT_BITS = 21
@@ -88,8 +86,7 @@ def _counts(source: DataFrame) -> DataFrame:
                 grams, n = np.unique(np.concatenate([_pairs(w) if pair else w for w in words] or [np.zeros(0, np.uint64)]), return_counts=True)
                 yield pa.record_batch([pa.array(grams.view(np.int64)), pa.array(np.full(len(grams), pair)), pa.array(n)], ["gram", "pair", "n"])
 
-    return source.mapInArrow(run, "gram long, pair boolean, n long").repartition("gram").groupBy("gram", "pair").agg(F.sum("n").alias("n")).where(
-        ~F.col("pair") | (F.col("n") >= MIN_PAIRS))
+    return source.mapInArrow(run, "gram long, pair boolean, n long").repartition("gram").groupBy("gram", "pair").agg(F.sum("n").alias("n"))
 
 
 class Filter:
@@ -148,14 +145,18 @@ def fitting(counts: DataFrame, most: int = FILTER_BYTES) -> tuple[Column, int, d
     """
     level = F.floor(F.log2("n")).cast("int")
     sizes = sorted(counts.groupBy((~F.col("pair")).alias("word"), level.alias("level")).count().collect(), reverse=True)
-    room, need, inside, left = most * 8, 0, F.lit(False), {False: _SHARES, True: _SHARES}
+    room, need, left = most * 8, 0, {False: _SHARES, True: _SHARES}
+    kept = {False: (62, 0), True: (62, 0)}  # lowest level, and how many parts of it
     for word, at, n in sizes:  # words first, then pairs, each from frequent to rare
         more = int(n * (at + 1) * 3 * _PROBES * 1.44)
         share = _SHARES if more <= room - need else (room - need) * _SHARES // more
-        need += more * share // _SHARES
-        left[not word] = min(left[not word], share)
-        inside |= (F.col("pair") == (not word)) & (level == at) & (F.pmod(F.shiftrightunsigned("gram", 40), F.lit(_SHARES)) < share)
-    return inside, need, left
+        kept[not word], need = (at, share), need + more * share // _SHARES
+        if share < _SHARES:
+            left = {False: _SHARES if not word else share if at == 0 else 0, True: share if not word and at == 0 else 0}
+            break
+    part = F.pmod(F.shiftrightunsigned("gram", 40), F.lit(_SHARES))
+    enters = lambda at, share: (F.col("n") >= 1 << at) & ((F.col("n") >= 2 << at if at < 62 else F.lit(False)) | (part < share))
+    return F.when(F.col("pair"), enters(*kept[True])).otherwise(enters(*kept[False])), need, left
 
 
 def build_filter(counts: DataFrame, most: int = FILTER_BYTES) -> Filter:

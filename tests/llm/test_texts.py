@@ -282,6 +282,23 @@ def test_language_model_base_scores_match_counts(docs, empty):
     assert {r.n_known for r in ngram_scores.language_model_scores(docs, F.lit(False)).collect()} == {0}
 
 
+def test_language_model_scores_match_brute_force(docs):
+    """Pairs seen once count too."""
+    tokens = lambda t: [b"", *(t or "").encode().lower().split(), b""]
+    rows = [(r.doc_id, tokens(r.text)) for r in docs.collect()]
+    words = Counter(w for d, t in rows if d % 3 for w in t[1:])
+    pairs = Counter(x for d, t in rows if d % 3 for x in zip(t, t[1:]))
+    size, rounded = sum(words.values()) + len(words) + 1, lambda n: 2 ** (n.bit_length() - 1) if n else 0
+
+    def score(a, b):
+        single, before = (rounded(words[b]) + 1) / size, rounded(words[a])
+        share = min(1, rounded(pairs[a, b]) / max(1, 2 * before - 1))
+        return np.log10(0.85 * single + 0.15 * share if before else single)
+
+    got = {r.doc_id: r.score for r in ngram_scores.language_model_scores(docs, F.col("doc_id") % 3 != 0).collect()}
+    assert got == pytest.approx({d: sum(map(score, t, t[1:])) for d, t in rows}, rel=1e-3)
+
+
 @pytest.mark.parametrize("room", [0, 700, 4000])
 def test_scores_do_not_depend_on_the_room_in_the_filter(docs, room):
     score = lambda **more: {r.doc_id: r.score for r in ngram_scores.language_model_scores(docs, F.col("doc_id") % 3 != 0, **more).collect()}
