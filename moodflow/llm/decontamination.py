@@ -167,12 +167,14 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, text: str = "text",
 
     Items with fewer than ten words are one window; null, empty and wordless items and texts match nothing.
     Items that repeat an id count as one, an item without an id goes by the empty string. An empty benchmark hits nothing. Repeated rows of ``docs``
-    each give a row; if the benchmark takes several blocks, rows with equal ids are merged into one.
+    each give a row, as do rows without an id.
     """
     source = texts(docs, text, id_col)
     items = texts(benchmark, item_text, item_id).select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("item"), "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // block_bytes
+    if blocks > 1:  # rows are numbered once, to put together what the blocks find in each
+        source = stored(source.select(F.struct(F.monotonically_increasing_id().alias("row"), "doc_id").alias("doc_id"), "text"), "decontamination")
     parts = []
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k)
@@ -183,4 +185,4 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     for part in parts[1:]:
         found = found.union(stored(part, "decontamination"))
     merged = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-    return found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), merged("hits"), merged("items"))
+    return found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), merged("hits"), merged("items")).select("doc_id.doc_id", "n_words", "hits", "items")

@@ -198,6 +198,14 @@ def test_benchmark_windows_match_brute_force(spark, docs, empty, block):
     assert all(not r.hits for r in decontamination.benchmark_overlap(docs, benchmark.limit(0)).collect())
 
 
+def test_rows_stay_apart_whatever_the_benchmark_size(spark):
+    items = [" ".join(f"{c}{i}" for i in range(12)) for c in "abcdef"]
+    docs = spark.createDataFrame([(1, items[0]), (1, "x " + items[1]), (1, items[0]), (None, items[2]), (None, "none"), (2, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(str(i), t) for i, t in enumerate(items)], "item_id string, text string")
+    got = [_rows(decontamination.benchmark_overlap(docs, benchmark, block_bytes=block), "doc_id", "n_words", "hits", "items") for block in (1 << 20, 60)]
+    assert got[0] == got[1] and len(got[1]) == 6
+
+
 def test_statistics_match_brute_force(docs, empty):
     want = []
     for r in docs.collect():
