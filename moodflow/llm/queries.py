@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.llm import decontamination, ngram_scores, packing, personal_data, quality_classifier, quality_rules, simhash, substring_dedup, token_counts, warc
+from moodflow.llm import credentials, decontamination, ngram_scores, packing, personal_data, quality_classifier, quality_rules, simhash, substring_dedup, token_counts, warc
 from moodflow.llm.tables import read_table
 
 
@@ -83,3 +83,11 @@ def capture_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page archived, read back and put in global order of URL and time."""
     found = warc.archive_pages(read_table(spark, data_dir, "pages"))
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "position")
+
+
+def credential_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in every document: counts by kind and the position of each find."""
+    found = credentials.find_credentials(read_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(credentials.joined(F.col("base")), 256).alias("base_sha256"),
+                        credentials.joined(F.col("spans")).alias("spans"))
