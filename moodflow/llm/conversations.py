@@ -202,7 +202,7 @@ def repair_plan(turns: DataFrame, block: int = BLOCK) -> DataFrame:
     spans = facts.join(first, "at", "left").select("conv_id", "turn", "role", "at", fault.alias("fault"), F.floor(F.col("at") / block).cast("long").alias("block"))
     parsed = spans.repartition("block").sortWithinPartitions("block", "at").mapInArrow(_parse_blocks, SPANS)
     plan = parsed.repartition("conv_id").sortWithinPartitions("conv_id", "block").mapInArrow(_join_blocks, PLAN)
-    return plan.withColumn("conv_id", F.col("conv_id").cast(id_type))
+    return stored(plan.withColumn("conv_id", F.col("conv_id").cast(id_type)), "conversations")
 
 
 def _replayed(turns: DataFrame, plan: DataFrame, run: Callable[[Iterator[tuple[str, Iterator[Turn]]]], Iterator[dict]], schema: str) -> DataFrame:
