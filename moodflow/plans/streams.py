@@ -15,6 +15,7 @@ from moodflow.operators import sgd
 from moodflow.plans.posts import clean_posts
 from moodflow.session import new_run_dir, table_path
 from moodflow.streaming import feed_jobs as jobs
+from moodflow.streaming import refits
 from moodflow.streaming.feed_stream import final_records, read_table, run_feed_stream
 from moodflow.streaming.posts_stream import run_posts_upsert
 
@@ -51,7 +52,7 @@ def feed_stream_hashed_features(spark: SparkSession, data_dir: str, job_dir: str
 
 
 def _refit(spark: SparkSession, data_dir: str, job_dir: str | None, kind: str, fraction: float) -> DataFrame:
-    job_dir = _run(spark, data_dir, job_dir, f"feed_stream_{kind}", jobs.refit_classifier(kind, fraction))
+    job_dir = _run(spark, data_dir, job_dir, f"feed_stream_{kind}", refits.refit_classifiers(kind, fraction=fraction, hashed=kind == "logistic_hashed"))
     metrics = _metrics(spark, job_dir, "n_train bigint, n_test bigint, status string, accuracy double")
     return metrics.where(F.col("model") == kind).select(
         "batch_id", "n_train", "n_test", "status", F.when(F.col("status") == "ok", F.col("accuracy")).alias("accuracy")
@@ -73,15 +74,22 @@ def feed_stream_logistic_hashed(spark: SparkSession, data_dir: str, job_dir: str
     return _refit(spark, data_dir, job_dir, "logistic_hashed", 0.7)
 
 
+def feed_stream_roc_auc(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Per micro-batch: ROC area and accuracy of the refitted logistic regression and linear SVM."""
+    job_dir = _run(spark, data_dir, job_dir, "feed_stream_roc_auc", refits.refit_classifiers("logistic_regression", "linear_svm"))
+    return _metrics(spark, job_dir, "status string, n_pos bigint, n_neg bigint, accuracy double, auc double").where("status = 'ok'").select(
+        "batch_id", "model", "n_pos", "n_neg", "accuracy", "auc")
+
+
 def feed_stream_bisecting_kmeans(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Per micro-batch: two-way divisive k-means of all records, silhouette and cluster sizes."""
-    job_dir = _run(spark, data_dir, job_dir, "feed_stream_bisecting_kmeans", jobs.cluster_batches())
+    job_dir = _run(spark, data_dir, job_dir, "feed_stream_bisecting_kmeans", refits.cluster_batches())
     return _metrics(spark, job_dir, "n_records bigint, size_a bigint, size_b bigint, silhouette double").select("batch_id", "n_records", "size_a", "size_b", "silhouette")
 
 
 def feed_stream_naive_bayes(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Per micro-batch: multinomial and Bernoulli naive Bayes holdout precision; one CSV row per batch."""
-    job_dir = _run(spark, data_dir, job_dir, "feed_stream_naive_bayes", jobs.naive_bayes_batches())
+    job_dir = _run(spark, data_dir, job_dir, "feed_stream_naive_bayes", refits.naive_bayes_batches())
     return _metrics(spark, job_dir, "n_train bigint, n_test bigint, naive_bayes_multinomial double, naive_bayes_bernoulli double").select(
         "batch_id", "n_train", "n_test", "naive_bayes_multinomial", "naive_bayes_bernoulli"
     )
@@ -89,13 +97,13 @@ def feed_stream_naive_bayes(spark: SparkSession, data_dir: str, job_dir: str | N
 
 def feed_stream_model_comparison(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Per micro-batch: four classifiers on one shared feature set, in one metrics table."""
-    job_dir = _run(spark, data_dir, job_dir, "feed_stream_model_comparison", jobs.compare_models())
+    job_dir = _run(spark, data_dir, job_dir, "feed_stream_model_comparison", refits.compare_models())
     return _metrics(spark, job_dir, "n_rows bigint, accuracy double").select("batch_id", "model", "n_rows", "accuracy")
 
 
 def resume_from_saved_model(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Per micro-batch: score with the model an earlier batch saved, then refit and save."""
-    job_dir = _run(spark, data_dir, job_dir, "resume_from_saved_model", jobs.resume_models())
+    job_dir = _run(spark, data_dir, job_dir, "resume_from_saved_model", refits.resume_models())
     return _metrics(spark, job_dir, "loaded_from bigint, n_scored bigint, accuracy double").select("batch_id", "loaded_from", "n_scored", "accuracy")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "spark.checkpoint.dir"
 
@@ -35,6 +35,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/moodflow/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` below the shared work folder and read it back, so that what follows has a short plan and no lineage."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of the parquet table ``name`` inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -1,15 +1,11 @@
-"""Per-batch handlers for the feed stream and the jobs that run them.
-
-Two kinds of handler:
-
-* refits -- each micro-batch is split, featurised and fitted on its own, so
-  batches are independent and run side by side;
-* online learners -- a model carried from batch to batch. Its state is a
-  bounded table (weights per bucket, or naive Bayes sums per class and bucket)
-  written under ``state/batch_id=<b>`` in one write job, whose ``_SUCCESS``
-  file (written by the output committer after all data) marks it complete.
-  Batch ``b`` starts from the newest complete state with a smaller id, so gaps
-  in ids are fine and a replayed batch rebuilds exactly the same state.
+"""Handlers that preview and featurise micro-batches, and online learners.
+
+An online learner carries a model from batch to batch. Its state is a
+bounded table (weights per bucket, or naive Bayes sums per class and bucket)
+written under ``state/batch_id=<b>`` in one write job, whose ``_SUCCESS``
+file (written by the output committer after all data) marks it complete.
+Batch ``b`` starts from the newest complete state with a smaller id, so gaps
+in ids are fine and a replayed batch rebuilds exactly the same state.
 """
 
 from __future__ import annotations
@@ -22,250 +18,22 @@ from pyspark.sql import functions as F
 from moodflow.functions.hashing import record_key
 from moodflow.operators import features as feat
 from moodflow.operators import metrics as M
-from moodflow.operators import models as ml
 from moodflow.operators import naive_bayes as nb
 from moodflow.operators import sgd
 from moodflow.operators.labels import index_labels
-from moodflow.operators.split import TEST, TRAIN, exact_split, random_split
+from moodflow.operators.split import TEST, TRAIN, random_split
 from moodflow.plans.feed import hashed_counts
-from moodflow.streaming.feed_stream import batch_ids, for_each_batch, in_order, read_table, write_partitions
-
-METRICS_SCHEMA = "batch_id bigint, model string, n_train bigint, n_test bigint, status string, accuracy double, line string"
-
+from moodflow.streaming.feed_stream import in_order, write_partitions
 
 def _keyed(records: DataFrame) -> DataFrame:
     return records.withColumn("rkey", record_key(F.col("line_id"), F.col("rec_key")))
 
 
-def _labelled_batch(records: DataFrame, b: int) -> DataFrame:
-    return _keyed(records.where((F.col("batch_id") == b) & F.col("class").isNotNull()))
-
-
-def _write_metrics(spark: SparkSession, rows: list[dict], job_dir: str, schema: str = METRICS_SCHEMA) -> None:
-    if rows:
-        df = spark.createDataFrame(rows, schema)
-        write_partitions(df, f"{job_dir}/metrics", ["model", "batch_id"])
-
-
-def _split_status(split: DataFrame) -> tuple[int, int, str]:
-    c = split.agg(
-        F.count_if(F.col("side") == TRAIN).alias("n_train"),
-        F.count_if(F.col("side") == TEST).alias("n_test"),
-        F.count_if((F.col("side") == TRAIN) & (F.col("class") == 1.0)).alias("p"),
-        F.count_if((F.col("side") == TRAIN) & (F.col("class") == 0.0)).alias("q"),
-    ).collect()[0]
-    if c["n_train"] == 0:
-        status = "no_train"
-    elif c["p"] == 0 or c["q"] == 0:
-        status = "one_class"
-    elif c["n_test"] == 0:
-        status = "no_test"
-    else:
-        status = "ok"
-    return int(c["n_train"]), int(c["n_test"]), status
-
-
 def _accuracy(scored: DataFrame, pred: str) -> float | None:
     r = scored.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("class") == F.col(pred)).alias("k")).collect()[0]
     return None if r["n"] == 0 else r["k"] / r["n"]
 
 
-def _fmt2(x: float | None) -> str | None:
-    return None if x is None else f"{x:.2f}"
-
-
-# ---------------------------------------------------------------- refits
-
-def refit_classifier(kind: str, fraction: float, parallel: int = 8):
-    """Handler refitting ``kind`` ('logistic_regression', 'linear_svm', 'logistic_hashed') per batch."""
-
-    def handler(spark: SparkSession, records: DataFrame, epoch: int, job_dir: str) -> None:
-        def one(b: int) -> dict:
-            split = random_split(_labelled_batch(records, b), F.col("rkey"), 100, fraction).persist()
-            n_train, n_test, status = _split_status(split)
-            acc = None
-            if status in ("ok", "no_test"):
-                train = split.where(F.col("side") == TRAIN)
-                fm = feat.fit_hashed_features(train) if kind == "logistic_hashed" else feat.fit_counted_features(train)
-                est = ml.linear_svc() if kind == "linear_svm" else ml.logistic()
-                featurised = fm.transform(split)
-                model = ml.fit_on_features(fm, est, featurised.where(F.col("side") == TRAIN))
-                ml.save(model, f"{job_dir}/models/{kind}/batch_id={b}")
-                out = model.stages[-1].transform(featurised.where(F.col("side") == TEST))
-                out = ml.margin_columns(out) if kind == "linear_svm" else ml.probability_columns(out)
-                acc = _accuracy(out, "prediction_1")  # None without test rows
-            split.unpersist()
-            line = (None if acc is None else repr(acc * 100)) if kind == "logistic_hashed" else _fmt2(acc)
-            return dict(batch_id=b, model=kind, n_train=n_train, n_test=n_test, status=status, accuracy=acc, line=line)
-
-        _write_metrics(spark, for_each_batch(batch_ids(records, True), one, parallel), job_dir)
-
-    return handler
-
-
-def cluster_batches(parallel: int = 8):
-    """Handler clustering every batch's records into two groups (no holdout)."""
-
-    def handler(spark: SparkSession, records: DataFrame, epoch: int, job_dir: str) -> None:
-        def one(b: int) -> dict:
-            rows = records.where(F.col("batch_id") == b).select("line_id", "rec_key", "text").persist()
-            n = rows.count()
-            sizes, sil = [n, 0], None
-            fm = feat.fit_counted_features(rows)
-            if fm.vocabulary.size and n >= 2:
-                featurised = fm.transform(rows)
-                clustered = ml.bisecting_kmeans().fit(featurised).transform(featurised).persist()
-                counts = sorted((r[1] for r in clustered.groupBy("cluster").count().collect()), reverse=True)
-                sizes = (counts + [0, 0])[:2]
-                indices, vals = feat.vector_arrays(F.col("features"))
-                pts = clustered.select(
-                    record_key(F.col("line_id"), F.col("rec_key")).alias("point_id"), F.lit("feed").alias("run"),
-                    F.lit(b).cast("long").alias("batch_id"), "cluster", indices.alias("feat_idx"), vals.alias("feat_val"),
-                )
-                sil = M.silhouette(pts, ["run", "batch_id"]).collect()[0]["silhouette"]
-                clustered.unpersist()
-            rows.unpersist()
-            return dict(batch_id=b, n_records=n, size_a=sizes[0], size_b=sizes[1], silhouette=sil, model="bisecting_kmeans")
-
-        rows = for_each_batch(batch_ids(records), one, parallel)
-        if rows:
-            df = spark.createDataFrame(
-                rows, "batch_id bigint, n_records bigint, size_a bigint, size_b bigint, silhouette double, model string"
-            )
-            write_partitions(df, f"{job_dir}/metrics", ["model", "batch_id"])
-
-    return handler
-
-
-def _nb_precisions(spark, fm_width, entries, split, keys) -> dict[str, float | None]:
-    train = entries.where(F.col("side") == TRAIN)
-    model = nb.fit(train, split.where(F.col("side") == TRAIN).select("class"), fm_width)
-    test_rows = split.where(F.col("side") == TEST).select(*keys, "class")
-    test_entries = entries.where(F.col("side") == TEST).select(*keys, "idx", "value")
-    out = {}
-    for kind, name in ((nb.MULTINOMIAL, "naive_bayes_multinomial"), (nb.BERNOULLI, "naive_bayes_bernoulli")):
-        scored = nb.score(model, test_entries, test_rows, keys, kind)
-        c = M.confusion(scored.withColumn("g", F.lit(1)), ["g"], "class").collect()
-        out[name] = (float(c[0]["precision"]) if c else None, _accuracy(scored, "prediction"))
-    return out
-
-
-def naive_bayes_batches(parallel: int = 8):
-    """Handler fitting both naive Bayes models per batch on length-aware features (exact split)."""
-
-    def handler(spark: SparkSession, records: DataFrame, epoch: int, job_dir: str) -> None:
-        def one(b: int) -> dict:
-            rows = _labelled_batch(records, b).persist()
-            split = exact_split(rows, "rkey", 45, 0.2).persist()
-            n_train, n_test, _ = _split_status(split)
-            res = {"naive_bayes_multinomial": (None, None), "naive_bayes_bernoulli": (None, None)}
-            if n_train > 0 and n_test > 0:
-                fm = feat.fit_length_features(split.where(F.col("side") == TRAIN))
-                entries = feat.explode_vector(fm.transform(split), "features", ["rkey", "side", "class"], "idx", "value")
-                res = _nb_precisions(spark, fm.width, entries, split, ["rkey"])
-            split.unpersist()
-            rows.unpersist()
-            return dict(
-                batch_id=b, model="naive_bayes", n_train=n_train, n_test=n_test,
-                naive_bayes_multinomial=res["naive_bayes_multinomial"][0],
-                naive_bayes_bernoulli=res["naive_bayes_bernoulli"][0],
-            )
-
-        rows = for_each_batch(batch_ids(records, True), one, parallel)
-        if rows:
-            df = spark.createDataFrame(
-                rows, "batch_id bigint, model string, n_train bigint, n_test bigint, "
-                "naive_bayes_multinomial double, naive_bayes_bernoulli double",
-            )
-            write_partitions(df, f"{job_dir}/metrics", ["model", "batch_id"])
-            csv = df.orderBy("batch_id").select(
-                F.col("naive_bayes_multinomial").alias("NaiveBayesM"), F.col("naive_bayes_bernoulli").alias("NaiveBayesB")
-            )
-            first, last = min(r["batch_id"] for r in rows), max(r["batch_id"] for r in rows)
-            csv.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{job_dir}/csv/batches={first}-{last}")
-
-    return handler
-
-
-def compare_models(parallel: int = 8):
-    """Handler fitting four classifiers per batch on one shared counted TF-IDF feature set."""
-
-    def handler(spark: SparkSession, records: DataFrame, epoch: int, job_dir: str) -> None:
-        def one(b: int) -> list[dict]:
-            split = random_split(_labelled_batch(records, b), F.col("rkey"), 100, 0.8).persist()
-            n_train, n_test, status = _split_status(split)
-            out = []
-            if status == "ok":
-                fm = feat.fit_counted_features(split.where(F.col("side") == TRAIN))
-                featurised = fm.transform(split).persist()
-                train = featurised.where(F.col("side") == TRAIN)
-                test = featurised.where(F.col("side") == TEST)
-                lr = ml.probability_columns(ml.logistic().fit(train).transform(test))
-                svm = ml.margin_columns(ml.linear_svc().fit(train).transform(test))
-                out.append(dict(batch_id=b, model="logistic_regression", n_rows=n_test, accuracy=_accuracy(lr, "prediction_1")))
-                out.append(dict(batch_id=b, model="linear_svm", n_rows=n_test, accuracy=_accuracy(svm, "prediction_1")))
-                entries = feat.explode_vector(featurised, "features", ["rkey", "side", "class"], "idx", "value")
-                for name, (_, acc) in _nb_precisions(spark, fm.width, entries, split, ["rkey"]).items():
-                    out.append(dict(batch_id=b, model=name, n_rows=n_test, accuracy=acc))
-                featurised.unpersist()
-            split.unpersist()
-            return out
-
-        rows = [r for rs in for_each_batch(batch_ids(records, True), one, parallel) for r in rs]
-        if rows:
-            df = spark.createDataFrame(rows, "batch_id bigint, model string, n_rows bigint, accuracy double")
-            write_partitions(df, f"{job_dir}/metrics", ["model", "batch_id"])
-
-    return handler
-
-
-def resume_models(parallel: int = 8):
-    """Handler scoring each batch with the newest model saved by an earlier batch, then refitting."""
-
-    def handler(spark: SparkSession, records: DataFrame, epoch: int, job_dir: str) -> None:
-        ids = batch_ids(records, True)
-
-        def fit(b: int) -> dict | None:
-            split = random_split(_labelled_batch(records, b), F.col("rkey"), 100, 0.8).persist()
-            _, _, status = _split_status(split)
-            saved = status in ("ok", "no_test")
-            if saved:
-                train = split.where(F.col("side") == TRAIN)
-                fm = feat.fit_counted_features(train)
-                model = ml.fit_on_features(fm, ml.logistic(), fm.transform(train))
-                ml.save(model, f"{job_dir}/models/batch_id={b}")
-            split.unpersist()
-            return dict(batch_id=b, saved=saved)
-
-        fitted = for_each_batch(ids, fit, parallel)
-        new = spark.createDataFrame(
-            [(r["batch_id"], r["saved"]) for r in fitted], "batch_id bigint, saved boolean"
-        )
-        write_partitions(new, f"{job_dir}/saved", ["batch_id"])
-        saved_ids = sorted(
-            r[0] for r in read_table(spark, f"{job_dir}/saved", "saved boolean, batch_id bigint").where("saved").select("batch_id").collect()
-        )
-
-        def score(b: int) -> dict:
-            earlier = [s for s in saved_ids if s < b]
-            if not earlier:
-                return dict(batch_id=b, model="logistic_regression", loaded_from=None, n_scored=0, accuracy=None)
-            src = earlier[-1]
-            model = ml.load(f"{job_dir}/models/batch_id={src}")
-            rows = _labelled_batch(records, b)
-            out = ml.probability_columns(model.transform(rows))
-            r = out.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("class") == F.col("prediction_1")).alias("k")).collect()[0]
-            return dict(batch_id=b, model="logistic_regression", loaded_from=src, n_scored=int(r["n"]),
-                        accuracy=(r["k"] / r["n"]) if r["n"] else None)
-
-        rows = for_each_batch(ids, score, parallel)
-        if rows:
-            df = spark.createDataFrame(rows, "batch_id bigint, model string, loaded_from bigint, n_scored bigint, accuracy double")
-            write_partitions(df, f"{job_dir}/metrics", ["model", "batch_id"])
-
-    return in_order(handler)
-
-
 # ---------------------------------------------------------------- relational handlers
 
 def preview_records(n: int = 10):

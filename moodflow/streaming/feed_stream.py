@@ -16,7 +16,6 @@ after the last committed trigger.
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +27,12 @@ Handler = Callable[[SparkSession, DataFrame, int, str], None]
 
 
 def write_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
-    """Write ``df`` partitioned by ``cols``, replacing only the partitions it holds."""
+    """Write ``df`` partitioned by ``cols``, replacing only the partitions it holds.
+
+    Rows of one partition are brought together first, so that it has few files; large partitions are divided.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *cols).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .parquet(path)
@@ -159,18 +161,6 @@ def run_feed_stream(
             handle(slices.where(F.col("batch_id") == newest).select("batch_id"), newest, epoch_id)
 
 
-def batch_ids(records: DataFrame, labelled_only: bool = False) -> list[int]:
-    """The micro-batch ids present in one trigger, in order (one id per 5-second slice)."""
-    r = records.where(F.col("class").isNotNull()) if labelled_only else records
-    return [row[0] for row in r.select("batch_id").distinct().orderBy("batch_id").collect()]
-
-
-def for_each_batch(ids: list[int], fn: Callable[[int], dict | None], parallel: int = 8) -> list[dict]:
-    """Run independent per-batch work concurrently (Spark runs the jobs side by side)."""
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        return [r for r in pool.map(fn, ids) if r is not None]
-
-
 def final_records(spark: SparkSession, job_dir: str) -> DataFrame:
     """The decoded records table after the stream; a replayed trigger has replaced its own rows."""
     return read_table(spark, f"{job_dir}/records", RECORDS_SCHEMA).select(*fd.RECORD_COLUMNS)
