@@ -32,7 +32,7 @@ FREQUENT = 1 << 19
 #: Weight of the pair's frequency against the single word's.
 PAIR_WEIGHT = 0.15
 _SEGMENT_BITS = 21
-_PROBES = 2  # of three bits each
+_MARKS = 6  # bits that a gram sets at each level, all in one 64-bit word
 _CACHED_WORDS = 400_000
 #: Of a token that the filter cannot score alone: hashes of its grams and what the filter says of each.
 OPENED = ["pair", "word", "before", "pair_level", "word_level", "before_level"]
@@ -90,29 +90,30 @@ def _counts(source: DataFrame) -> DataFrame:
 
 
 class Filter:
-    """Bits in segments of 2^21; those of a gram, at all levels, lie in one segment."""
+    """64-bit words in segments of 2^15; those of a gram, at all levels, lie in one segment."""
 
-    def __init__(self, bits: np.ndarray):
-        self.bits = bits
+    def __init__(self, words: np.ndarray):
+        self.words = words
 
     @staticmethod
-    def places(grams: np.ndarray, level: int, probe: int) -> Iterator[np.ndarray]:
-        x = _mix(grams + np.uint64((level * 8 + probe + 1) * int(_B) % (1 << 64)))
-        for shift in (0, _SEGMENT_BITS, 2 * _SEGMENT_BITS):
-            yield (x >> np.uint64(shift)).astype(np.int64) & ((1 << _SEGMENT_BITS) - 1)
+    def places(grams: np.ndarray, level: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The word that a gram uses at a level, and the numbers of its bits there."""
+        x = _mix(grams + np.uint64((level * 8 + 1) * int(_B) % (1 << 64)))
+        word_bits = _SEGMENT_BITS - 6
+        return x & np.uint64((1 << word_bits) - 1), [x >> np.uint64(word_bits + 6 * i) & np.uint64(63) for i in range(_MARKS)]
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """0 for an absent gram, else 1 + log2(count) rounded down; a false match may raise it."""
-        segments = np.uint64(len(self.bits) >> (_SEGMENT_BITS - 3))
+        segments = np.uint64(len(self.words) >> (_SEGMENT_BITS - 6))
         out, at = np.zeros(len(grams), np.int64), np.arange(len(grams))
-        base = ((grams >> np.uint64(1)) % segments).astype(np.int64) << _SEGMENT_BITS
+        base = (grams >> np.uint64(1)) % segments << np.uint64(_SEGMENT_BITS - 6)
         for level in range(1, 64):
-            for probe in range(_PROBES):
-                hit = np.ones(len(at), bool)
-                for place in self.places(grams[at], level, probe):
-                    place += base[at]
-                    hit &= (self.bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-                at = at[hit]
+            word, marks = self.places(grams, level)
+            mask = np.uint64(1) << marks[0]
+            for mark in marks[1:]:
+                mask |= np.uint64(1) << mark
+            hit = self.words[base + word] & mask == mask
+            grams, base, at = grams[hit], base[hit], at[hit]
             if not len(at):
                 break
             out[at] = level
@@ -124,9 +125,9 @@ def _segment(grams: np.ndarray, n: np.ndarray) -> bytes:
     bits = np.zeros(1 << _SEGMENT_BITS, bool)
     levels = np.frexp(n.astype(np.float64))[1]  # 1 + log2(n), rounded down
     for level in range(1, int(levels.max()) + 1):
-        for probe in range(_PROBES):
-            for place in Filter.places(grams[levels >= level], level, probe):
-                bits[place] = True
+        word, marks = Filter.places(grams[levels >= level], level)
+        for mark in marks:
+            bits[word << np.uint64(6) | mark] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
 
@@ -148,7 +149,7 @@ def fitting(counts: DataFrame, most: int = FILTER_BYTES) -> tuple[Column, int, d
     room, need, left = most * 8, 0, {False: _SHARES, True: _SHARES}
     kept = {False: (62, 0), True: (62, 0)}  # lowest level, and how many parts of it
     for word, at, n in sizes:  # words first, then pairs, each from frequent to rare
-        more = int(n * (at + 1) * 3 * _PROBES * 1.44)
+        more = int(n * (at + 1) * _MARKS * 1.44)
         share = _SHARES if more <= room - need else (room - need) * _SHARES // more
         kept[not word], need = (at, share), need + more * share // _SHARES
         if share < _SHARES:
@@ -176,7 +177,7 @@ def fill_filter(entered: DataFrame, need: int, most: int = FILTER_BYTES) -> Filt
     bits = np.zeros((segments, 1 << (_SEGMENT_BITS - 3)), np.uint8)
     for row in entered.select(number, "gram", "n").groupBy("segment").applyInArrow(run, "segment long, bits binary").collect():
         bits[row.segment] = np.frombuffer(row.bits, np.uint8)
-    return Filter(bits.reshape(-1))
+    return Filter(bits.reshape(-1).view(np.uint64))
 
 
 def _looked_up(opened: DataFrame, counts: DataFrame, words_too: bool, size: int) -> DataFrame:
