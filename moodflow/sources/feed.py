@@ -87,16 +87,19 @@ def _line_records(entries: Column, keys: Column) -> Column:
 
 
 def _marked(json: Column, mark: Column) -> Column:
-    """Put ``mark`` and a type letter before every string and number that is an object's member.
+    """Put ``mark`` and a type letter before every string and number that is a value, in objects and arrays.
 
     The parser returns all members as text: a string that holds JSON looks like an object, and
     numbers are written anew (4.00 as 4.0). Marked, strings are told apart, and numbers,
     now strings themselves, keep their spelling. ``mark`` is the line's own hash, which the line cannot contain.
+    Each match takes in whole strings, so that none begins inside of one; keys get their mark with the other strings and lose it again.
     """
-    member = r'(?<!\\)("[ \t\n\r]*+:[ \t\n\r]*+)'
-    number = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\n\r]*+[,}])"
-    strings = F.regexp_replace(json, F.lit(member + '"'), F.concat(F.lit('$1"'), mark, F.lit("S")))
-    return F.regexp_replace(strings, F.lit(member + number), F.concat(F.lit('$1"'), mark, F.lit('N$2"')))
+    space, inside = r"[ \t\n\r]*+", r'(?:[^"\\]++|\\.)*+'
+    number = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+    strings = F.regexp_replace(json, F.lit(f'"({inside})"'), F.concat(F.lit('"'), mark, F.lit('S$1"')))
+    values = F.regexp_replace(strings, F.concat(F.lit('"'), mark, F.lit(f'S({inside})"({space}:)')), F.lit('"$1"$2'))
+    up_to_number = rf'\G((?:"{inside}"|[^"0-9-]++)*+)({number})(?={space}[,}}\]])'
+    return F.regexp_replace(values, F.lit(up_to_number), F.concat(F.lit('$1"'), mark, F.lit('N$2"')))
 
 
 def _unmarked(value: Column, mark: Column) -> Column:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -39,6 +41,12 @@ LINES = {
     '{"0":{"label":1e2,"text":1.50}}': [("0", "1e2", "1.50")],
     '{"0":{"label":{"a": 4.0, "b": "x"},"text":true}}': [("0", '{"a":4.0,"b":"x"}', "true")],
     ' {"0" : {"label" : "4" , "text" : "" } }\r': [("0", "4", "")],
+    '{":":{"label":4,"text":"x"}}': [(":", "4", "x")],
+    '{"0":{"label":4,"text":[": ","a\\\\",":"]}}': [("0", "4", '[": ","a\\\\",":"]')],
+    '{"0":{"label":0,"text":[1.50,"2",{"a":-0.10}]}}': [("0", "0", '[1.50,"2",{"a":-0.10}]')],
+    '{"a\\\\":"{\\"label\\":0,\\"text\\":\\"x\\"}"}': "record_not_object",
+    '{"0":{"label":01,"text":"x"}}': "not_json",
+    '{"0":{1:2,"label":0,"text":"x"}}': "not_json",
     '{"0":{"label":0,"text":"x"}} trailing': "not_json",
     '{"0":{"label":0,"text":"x"}}}': "not_json",
     '{"0":{"label":0,"text":"x"}}{"1":{"label":0,"text":"y"}}': "not_json",
@@ -66,3 +74,30 @@ def test_whole_lines_are_decoded(spark):
         assert not got[r.line_id]
         got[r.line_id] = r.reason
     assert got == dict(enumerate(LINES.values()))
+
+
+def _value(rng: random.Random, depth: int):
+    """A made-up JSON value with colons, quotes and backslashes wherever they may stand."""
+    kind = rng.randint(0, 5 if depth else 3)
+    text = "".join(rng.choices([*'":,\\\\{}[]1-. ', "é", "\n"], k=rng.randint(0, 6)))
+    if kind == 4:
+        return [_value(rng, depth - 1) for _ in range(rng.randint(1, 3))]
+    if kind == 5:
+        return {_value(rng, 0) if rng.random() < 0.1 else text + str(i): _value(rng, depth - 1) for i in range(rng.randint(1, 3))}
+    return [text, rng.randint(-99, 99), rng.choice([True, None]), text][kind]
+
+
+def test_random_lines_match_plain_python(spark):
+    rng = random.Random(6)
+    lines = []
+    for _ in range(600):
+        records = {json.loads(json.dumps(str(_value(rng, 0)))): {"label": _value(rng, 1), "text": _value(rng, 2)} for _ in range(rng.randint(1, 3))}
+        line = json.dumps(records, ensure_ascii=rng.random() < 0.5, separators=rng.choice([(",", ":"), (", ", " : ")]))
+        lines.append(line if rng.random() < 0.8 else line[: rng.randint(0, len(line))])
+    records, rejects = fd.decode(spark.createDataFrame([(i, "relay", None, None, x) for i, x in enumerate(lines)], fd.FEED_SCHEMA))
+    got = sorted([(r.line_id, r.rec_key, r.label, r.text) for r in records.collect()] + [(r.line_id, r.rec_key or "", r.reason, "") for r in rejects.collect()])
+    want = []
+    for i, line in enumerate(lines):
+        reason, found = ref.decode_line(line)
+        want += [(i, "", reason, "")] if reason else [(i, key, why or label, text or "") for key, _, label, text, why in found]
+    assert got == sorted(want)
