@@ -15,8 +15,8 @@ from moodflow.operators import sgd
 from moodflow.plans.posts import clean_posts
 from moodflow.session import new_run_dir, table_path
 from moodflow.streaming import feed_jobs as jobs
-from moodflow.streaming import refits
-from moodflow.streaming.feed_stream import final_records, read_table, run_feed_stream
+from moodflow.streaming import additive, refits
+from moodflow.streaming.feed_stream import final_records, newest_complete, read_table, run_feed_stream
 from moodflow.streaming.posts_stream import run_posts_upsert
 
 
@@ -123,7 +123,7 @@ def sgd_holdout_eval(spark: SparkSession, data_dir: str, job_dir: str | None = N
 
 def feed_stream_naive_bayes_incremental(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """One multinomial naive Bayes model grown across batches, each batch scored before it is added."""
-    job_dir = _run(spark, data_dir, job_dir, "feed_stream_naive_bayes_incremental", jobs.incremental_naive_bayes())
+    job_dir = _run(spark, data_dir, job_dir, "feed_stream_naive_bayes_incremental", additive.incremental_naive_bayes())
     return _metrics(spark, job_dir, "n_scored bigint, accuracy double, precision double").select("batch_id", "n_scored", "accuracy", "precision")
 
 
@@ -132,7 +132,7 @@ def score_posts_online_sgd(spark: SparkSession, data_dir: str, job_dir: str | No
     from moodflow.operators import features as feat
 
     job_dir = _run(spark, data_dir, job_dir, "score_posts_online_sgd", jobs.online_sgd())
-    last = jobs.newest_state_below(spark, job_dir, None)
+    last = newest_complete(spark, f"{job_dir}/state", "batch_id")
     state = sgd.load_state(spark, f"{job_dir}/state/batch_id={last}")[0] if last is not None else sgd.LinearState.zero()
     posts = clean_posts(spark, data_dir).select("post_id", "class", "text").persist()
     entries = feat.signed_word_features(posts, "text", "post_id")

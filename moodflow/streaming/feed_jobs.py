@@ -1,7 +1,7 @@
 """Handlers that preview and featurise micro-batches, and online learners.
 
 An online learner carries a model from batch to batch. Its state is a
-bounded table (weights per bucket, or naive Bayes sums per class and bucket)
+bounded table of weights per bucket,
 written under ``state/batch_id=<b>`` in one write job, whose ``_SUCCESS``
 file (written by the output committer after all data) marks it complete.
 Batch ``b`` starts from the newest complete state with a smaller id, so gaps
@@ -10,20 +10,18 @@ in ids are fine and a replayed batch rebuilds exactly the same state.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodflow.functions.hashing import record_key
 from moodflow.operators import features as feat
 from moodflow.operators import metrics as M
-from moodflow.operators import naive_bayes as nb
 from moodflow.operators import sgd
 from moodflow.operators.labels import index_labels
 from moodflow.operators.split import TEST, TRAIN, random_split
 from moodflow.plans.feed import hashed_counts
-from moodflow.streaming.feed_stream import in_order, write_partitions
+from moodflow.streaming.feed_stream import in_order, newest_complete, write_partitions
+
 
 def _keyed(records: DataFrame) -> DataFrame:
     return records.withColumn("rkey", record_key(F.col("line_id"), F.col("rec_key")))
@@ -80,26 +78,6 @@ def _state_dir(job_dir: str, b: int) -> str:
     return f"{job_dir}/state/batch_id={b}"
 
 
-def newest_state_below(spark: SparkSession, job_dir: str, b: int | None) -> int | None:
-    """Newest batch id with a complete state, below ``b`` (any when ``b`` is None).
-
-    Lists the state folder through the Hadoop file system of the session, so it
-    works on any shared store the work folder lives on.
-    """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(f"{job_dir}/state")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    done = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            done.append(int(name.split("=", 1)[1]))
-    done = [d for d in done if b is None or d < b]
-    return max(done) if done else None
-
-
 def _vectors_of_trigger(records: DataFrame) -> DataFrame:
     """Labelled records of one trigger with split side and signed hashed word vectors.
 
@@ -131,7 +109,7 @@ def online_sgd(loss: str = sgd.HINGE, holdout: bool = False, shards: int = 8):
             if carried is not None:
                 src, state = carried
             else:
-                src = newest_state_below(spark, job_dir, b)
+                src = newest_complete(spark, f"{job_dir}/state", "batch_id", b)
                 if src is not None:
                     state, info = sgd.load_state(spark, _state_dir(job_dir, src))
                     check_settings(info, dict(SGD_SETTINGS, loss=loss))
@@ -167,8 +145,6 @@ def online_sgd(loss: str = sgd.HINGE, holdout: bool = False, shards: int = 8):
     return in_order(handler)
 
 
-NB_STATE_SCHEMA = "class double, bucket int, sum_count double, n_docs bigint, info string"
-NB_SETTINGS = {"classes": [0.0, 1.0], "features": "murmur3_token_counts", "width": 1 << 16}
 SGD_SETTINGS = {"classes": [0.0, 1.0], "features": "signed_md5_words_262144"}
 
 
@@ -177,84 +153,3 @@ def check_settings(found: dict, expected: dict) -> None:
     for k, v in expected.items():
         if found.get(k) != v:
             raise ValueError(f"state was built with {k}={found.get(k)!r}, this job uses {v!r}")
-
-
-def _load_nb_state(spark: SparkSession, path: str, width: int) -> nb.MultinomialCounts:
-    rows = spark.read.parquet(path).collect()
-    settings = next(r["info"] for r in rows if r["bucket"] == -2)
-    check_settings(json.loads(settings), dict(NB_SETTINGS, width=width))
-    counts = {float(r["class"]): int(r["n_docs"]) for r in rows if r["bucket"] == -1}
-    return nb.MultinomialCounts.empty(width).add([r for r in rows if r["bucket"] >= 0], counts)
-
-
-def _save_nb_state(spark: SparkSession, state: nb.MultinomialCounts, path: str) -> None:
-    """One table, one write: sums per (class, bucket), rows per class (bucket -1), settings (bucket -2)."""
-    import numpy as np
-
-    rows = []
-    for ci, c in enumerate(nb.CLASSES):
-        for j in np.nonzero(state.docs[ci])[0]:
-            rows.append((c, int(j), float(state.sums[ci, j]), int(state.docs[ci, j]), None))
-    rows += [(c, -1, None, n, None) for c, n in sorted(state.class_counts.items())]
-    rows.append((None, -2, None, None, json.dumps(dict(NB_SETTINGS, width=state.width))))
-    spark.createDataFrame(rows, NB_STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
-
-
-def incremental_naive_bayes(width: int = 1 << 16):
-    """Handler growing one multinomial naive Bayes model across batches (score, then add).
-
-    The trigger's training rows are counted once; the state (sums per class and
-    bucket, bounded by the width) is carried in memory from batch to batch and
-    written once per batch for restarts.
-    """
-
-    def handler(spark: SparkSession, records: DataFrame, epoch: int, job_dir: str) -> None:
-        lab = random_split(_keyed(records.where(F.col("class").isNotNull())), F.col("rkey"), 100, 0.8)
-        train = lab.where(F.col("side") == TRAIN).select("rkey", "batch_id", "class", "text")
-        counts = hashed_counts(train, ["rkey", "batch_id", "class"], width=width)
-        vectors = counts.groupBy("rkey").agg(
-            F.sort_array(F.collect_list(F.struct("bucket", F.col("count").alias("value")))).alias("features")
-        )
-        empty = F.array().cast("array<struct<bucket:int,value:double>>")
-        prepared = (
-            train.select("rkey", "batch_id", "class").join(vectors, "rkey", "left")
-            .withColumn("features", F.coalesce("features", empty)).persist()
-        )
-        per_class = {}
-        for r in prepared.groupBy("batch_id", "class").count().collect():
-            per_class.setdefault(r["batch_id"], {})[float(r["class"])] = int(r["count"])
-        rows_out = []
-        carried: nb.MultinomialCounts | None = None
-        for b in sorted(per_class):
-            n_train = sum(per_class[b].values())
-            if carried is not None:
-                state = carried
-            else:
-                src = newest_state_below(spark, job_dir, b)
-                state = _load_nb_state(spark, _state_dir(job_dir, src), width) if src is not None else None
-            batch_rows = prepared.where(F.col("batch_id") == b)
-            n_scored, acc, prec = 0, None, None
-            if state is not None and state.class_counts:
-                scored = nb.score_multinomial_vectors(state, batch_rows, "features", ["rkey", "class"])
-                r = scored.agg(
-                    F.count_if(F.col("class") == F.col("prediction")).alias("ok"),
-                    F.count_if(F.col("prediction") == 1.0).alias("pp"),
-                    F.count_if((F.col("prediction") == 1.0) & (F.col("class") == 1.0)).alias("tp"),
-                ).collect()[0]
-                n_scored, acc = n_train, r["ok"] / n_train
-                prec = r["tp"] / r["pp"] if r["pp"] else 0.0
-            stats = (
-                batch_rows.select("class", F.explode("features").alias("e"))
-                .groupBy("class", F.col("e.bucket").alias("bucket"))
-                .agg(F.sum("e.value").alias("sum_count"), F.count(F.lit(1)).alias("n_docs"))
-                .collect()
-            )
-            carried = (state or nb.MultinomialCounts.empty(width)).add(stats, per_class[b])
-            _save_nb_state(spark, carried, _state_dir(job_dir, b))
-            rows_out.append(dict(batch_id=b, model="naive_bayes_incremental", n_scored=n_scored, accuracy=acc, precision=prec))
-        prepared.unpersist()
-        if rows_out:
-            df = spark.createDataFrame(rows_out, "batch_id bigint, model string, n_scored bigint, accuracy double, precision double")
-            write_partitions(df, f"{job_dir}/metrics", ["model", "batch_id"])
-
-    return in_order(handler)

@@ -9,6 +9,7 @@ from conftest import data_root
 from moodflow.plans import feed, posts, streams
 from moodflow.session import new_run_dir, table_path
 from moodflow.sources.feed import FEED_SCHEMA
+from moodflow.streaming.additive import incremental_naive_bayes
 from moodflow.streaming.feed_jobs import online_sgd, preview_records
 from moodflow.streaming.feed_stream import final_records, run_feed_stream
 from moodflow.streaming.posts_stream import run_posts_upsert
@@ -85,7 +86,7 @@ def _stream(spark, tmp_path, name, files, handler):
 def test_late_line_gives_the_same_as_one_file(spark, tmp_path):
     """A feed without any bad line, of which one arrives after later slices were handled."""
     lines = [_line(i, 5 * (i // 2), i, "good day" if i % 3 else "bad night") for i in range(8)]
-    for name, make, table in (("preview", preview_records, "preview"), ("sgd", online_sgd, "metrics")):
+    for name, make, table in (("preview", preview_records, "preview"), ("sgd", online_sgd, "metrics"), ("bayes", incremental_naive_bayes, "metrics")):
         late = _stream(spark, tmp_path, f"late_{name}", [[x for x in lines if x[0] != 3], [lines[3]]], make())
         whole = _stream(spark, tmp_path, f"whole_{name}", [lines], make())
         read = lambda d: (lambda t: _rows(t.select(*sorted(t.columns)).na.fill(-1)))(spark.read.parquet(f"{d}/{table}"))
