@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.operators import sgd
+from moodflow.plans.models import saved_logistic
 from moodflow.plans.posts import clean_posts
-from moodflow.session import new_run_dir, table_path
+from moodflow.session import new_run_dir, newest_complete, table_path
 from moodflow.streaming import feed_jobs as jobs
-from moodflow.streaming import additive, refits
-from moodflow.streaming.feed_stream import final_records, newest_complete, read_table, run_feed_stream
+from moodflow.streaming import additive, live, refits
+from moodflow.streaming.feed_stream import final_records, read_table, run_feed_stream
 from moodflow.streaming.posts_stream import run_posts_upsert
 
 
@@ -147,3 +148,14 @@ def posts_stream_upsert(spark: SparkSession, data_dir: str, job_dir: str | None
     return spark.read.parquet(f"{job_dir}/clean").select(
         "post_id", "user_id", "posted_at", "sentiment", "text", "class"
     )
+
+
+def feed_sentiment_trend(spark: SparkSession, data_dir: str, job_dir: str | None = None, **options) -> DataFrame:
+    """Mood of the feed by quarter hours of sending time; late lines count where they belong, redelivered ones once."""
+    return live.sentiment_trend(spark, table_path(data_dir, "feed_lines"), job_dir or new_run_dir(spark, "feed_sentiment_trend"), **options)
+
+
+def feed_live_sentiment(spark: SparkSession, data_dir: str, job_dir: str | None = None, **options) -> DataFrame:
+    """Score every record of the feed with a model trained once on posts; ``interval="5 seconds"`` goes on until stopped."""
+    job_dir = job_dir or new_run_dir(spark, "feed_live_sentiment")
+    return live.live_scores(spark, table_path(data_dir, "feed_lines"), job_dir, saved_logistic(spark, data_dir, job_dir), **options)

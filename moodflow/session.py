@@ -56,3 +56,20 @@ def stream_path(path: str) -> str:
     if path.endswith(".parquet"):
         return path[: -len(".parquet")] + "[.]parquet"
     return path
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` and its file system as the session's Hadoop client sees them, on any shared store."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def newest_complete(spark: SparkSession, path: str, key: str, below: int | None = None) -> int | None:
+    """The largest ``k`` below ``below`` of the folders ``<key>=<k>`` in ``path`` whose write was completed."""
+    folder, fs = hadoop_path(spark, path)
+    if not fs.exists(folder):
+        return None
+    names = [s.getPath().getName() for s in fs.listStatus(folder)]
+    numbers = sorted((int(n.split("=")[1]) for n in names if n.startswith(f"{key}=")), reverse=True)
+    done = (n for n in numbers if (below is None or n < below) and fs.exists(hadoop_path(spark, f"{path}/{key}={n}/_SUCCESS")[0]))
+    return next(done, None)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from moodflow.functions.hashing import record_key
 from moodflow.operators.split import TRAIN, random_split
 from moodflow.plans.feed import hashed_counts
-from moodflow.streaming.feed_stream import Handler, in_order, newest_complete, read_table, write_partitions
+from moodflow.session import newest_complete
+from moodflow.streaming.feed_stream import Handler, in_order, read_table, write_partitions
 
 #: What a slice adds for a bucket in rows of class 0 and 1: the sum of its counts.
 ADDED = "bucket int, s0 double, s1 double, info string, batch_id bigint"

@@ -20,7 +20,8 @@ from moodflow.operators import sgd
 from moodflow.operators.labels import index_labels
 from moodflow.operators.split import TEST, TRAIN, random_split
 from moodflow.plans.feed import hashed_counts
-from moodflow.streaming.feed_stream import in_order, newest_complete, write_partitions
+from moodflow.session import newest_complete
+from moodflow.streaming.feed_stream import in_order, write_partitions
 
 
 def _keyed(records: DataFrame) -> DataFrame:

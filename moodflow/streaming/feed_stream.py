@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.session import stream_path
+from moodflow.session import hadoop_path, stream_path
 from moodflow.sources import feed as fd
 
 Handler = Callable[[SparkSession, DataFrame, int, str], None]
@@ -62,30 +62,13 @@ def batch_status(lines: DataFrame, records: DataFrame, rejects: DataFrame) -> Da
     return s.withColumn("status", status)
 
 
-def _hadoop(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table that a job writes, with its declared schema; empty as long as nothing was written."""
-    _, folder, fs = _hadoop(spark, path)
+    folder, fs = hadoop_path(spark, path)
     fs.mkdirs(folder)
     return spark.read.schema(schema).parquet(path)
 
 
-def newest_complete(spark: SparkSession, path: str, key: str, below: int | None = None) -> int | None:
-    """The largest ``k`` below ``below`` of the folders ``<key>=<k>`` in ``path`` whose write was completed."""
-    jvm, folder, fs = _hadoop(spark, path)
-    if not fs.exists(folder):
-        return None
-    found = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith(f"{key}=")]
-    numbers = sorted(((int(p.getName().split("=")[1]), p) for p in found), key=lambda x: -x[0])
-    done = (n for n, p in numbers if (below is None or n < below) and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
-    return next(done, None)
-
-
 RECORDS_SCHEMA = (
     "line_id bigint, rec_key string, feed string, received_at timestamp, "
     "label string, text string, class double, rec_pos int, epoch int, batch_id bigint"
