@@ -24,6 +24,8 @@ SYMBOLS = "[#*$%&|<>]+"
 MIN_WORDS = 50
 #: Share of texts that the covariance is fitted on.
 CORE = 0.75
+#: Variance among the three quarters of normal points with five features that are nearest to the mean, as a share of all points' variance.
+CORE_SPREAD = 0.70818
 #: Refitting steps; each can only shrink the determinant, and few are needed from a robust start.
 STEPS = 4
 #: Languages or sources with fewer texts are judged together.
@@ -92,12 +94,12 @@ def _peers(stats: DataFrame) -> DataFrame:
 
 
 def _estimate(points: DataFrame) -> DataFrame:
-    """Mean ``m_i`` and Cholesky factor ``l_i_j`` of the covariance per group, noise variance added."""
+    """Mean ``m_i`` and Cholesky factor ``l_i_j`` of the covariance per group, from its core; noise variance is added."""
     names, noise = list(FEATURES), list(FEATURES.values())
     p = range(len(names))
     out = points.groupBy("peers").agg(
         *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)],
-        *[F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i in p for j in range(i + 1)])
+        *[(F.covar_pop(names[i], names[j]) / CORE_SPREAD).alias(f"c_{i}_{j}") for i in p for j in range(i + 1)])
     for i in p:
         for j in range(i + 1):
             known = reduce(lambda a, b: a + b, [F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)], F.lit(0.0))
@@ -120,6 +122,27 @@ def _core(points: DataFrame) -> DataFrame:
     return points.join(limit, "peers").where("distance <= limit").drop("distance", "limit")
 
 
+def robust_estimate(points: DataFrame) -> DataFrame:
+    """The mean and covariance with the smallest determinant found per group, as :func:`_estimate` returns them.
+
+    The search starts twice, from the points nearest to the medians: measured once by the noise of each statistic, once by
+    its spread within the group. Both searches run side by side, as groups of their own.
+    """
+    tenth, half, most = 0.1, 0.5, 0.9
+    shares = F.array(*map(F.lit, (tenth, half, most)))
+    middle = points.groupBy("peers").agg(*[F.percentile_approx(n, shares, F.lit(1000)).alias(f"m_{n}") for n in FEATURES])
+    near = lambda spread: sum(((F.col(n) - F.col(f"m_{n}")[1]) / spread(n, noise)) ** 2 for n, noise in FEATURES.items())
+    starts = F.array(near(lambda n, noise: F.lit(noise)), near(lambda n, noise: F.col(f"m_{n}")[2] - F.col(f"m_{n}")[0] + noise / 10))
+    begun = points.join(middle, "peers").select("peers", *FEATURES, F.posexplode(starts).alias("start", "distance"))
+    begun = stored(begun.withColumn("peers", F.concat("start", "peers")).drop("start"), "quality")
+    estimate, points = stored(_estimate(_core(begun)), "quality"), begun.drop("distance")
+    for _ in range(STEPS):
+        estimate = stored(_estimate(_core(_distances(points, estimate))), "quality")
+    size = reduce(lambda a, b: a * b, [F.col(f"l_{i}_{i}") for i in range(len(FEATURES))])  # the determinant's root
+    every = F.struct(*estimate.columns[1:])
+    return estimate.groupBy(F.substr("peers", F.lit(2)).alias("peers")).agg(F.min_by(every, F.struct(size, F.col("peers"))).alias("best")).select("peers", "best.*")
+
+
 def quality_verdicts(docs: DataFrame, text: str = "text", id_col: str = "doc_id", lang: str = "lang", source: str = "source") -> DataFrame:
     """Statistics of every row with ``base_failed``, ``distance`` and ``kept``.
 
@@ -131,11 +154,7 @@ def quality_verdicts(docs: DataFrame, text: str = "text", id_col: str = "doc_id"
     stats = stats.withColumn("base_failed", F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > 50 * n_words"))
     points = stats.where("not base_failed").select("lang", "source", *[c.alias(n) for n, c in _features().items()])
     points = stored(points.join(_peers(points), ["lang", "source"]).select("peers", *FEATURES), "quality")
-    middle = points.groupBy("peers").agg(*[F.percentile_approx(n, F.lit(0.5), F.lit(1000)).alias(f"m_{n}") for n in FEATURES])
-    start = points.join(middle, "peers").withColumn("distance", sum(((F.col(n) - F.col(f"m_{n}")) / noise) ** 2 for n, noise in FEATURES.items()))
-    estimate = stored(_estimate(_core(start.select(*points.columns, "distance"))), "quality")
-    for _ in range(STEPS):
-        estimate = stored(_estimate(_core(_distances(points, estimate))), "quality")
+    estimate = stored(robust_estimate(points), "quality")
     groups = _peers(stats.where("not base_failed"))
     judged = stats.join(groups, ["lang", "source"], "left").withColumns(_features())
     final = judged.join(estimate, "peers", "left")

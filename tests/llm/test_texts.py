@@ -230,6 +230,18 @@ def test_outliers_are_judged_by_their_peers(spark):
     assert kept == {i for i, *_ in rows if i >= 1000 or i % 10}
 
 
+def test_clean_points_are_kept_and_junk_does_not_widen_the_limits(spark):
+    """Of normal points about one in 200 is rejected, also where a fifth of the group is junk."""
+    rng = np.random.default_rng(3)
+    mixed = np.eye(5) + 0.4 * rng.normal(size=(5, 5))
+    clean, junk = rng.normal(size=(8000, 5)) @ mixed * 3, rng.normal(size=(1000, 5)) + 40
+    rows = [("clean", *map(float, x)) for x in clean[:4000]] + [("mixed", *map(float, x)) for x in [*clean[4000:], *junk]]
+    points = spark.createDataFrame(rows, ["peers", *quality_rules.FEATURES])
+    found = quality_rules._distances(points, quality_rules.robust_estimate(points)).withColumn("junk", F.col("symbols") > 25)
+    share = {(r.peers, r.junk): r.share for r in found.groupBy("peers", "junk").agg(F.avg((F.col("distance") > quality_rules.MAX_DISTANCE).cast("int")).alias("share")).collect()}
+    assert share["mixed", True] == 1 and 0.001 < share["clean", False] < 0.012 and share["mixed", False] < 0.012
+
+
 # The contacts, numbers and passwords below are made up for the tests.
 PRIVATE = ["Write to jo.doe@mail.example.org, a@b@c.de or x@y", "at 10.0.0.255 not 10.0.0.256 nor 1.2.3", "card 4111 1111 1111 1111 and 4111 1111 1111 1112",
            "+49 (30) 901820-0, +1 2", "é ip 1.2.3.4.5.6.7.8", None, "", "@" * 500 + "a" * 5000 + "1" * 5000]
