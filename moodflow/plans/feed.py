@@ -190,7 +190,8 @@ def score_posts_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every post with the multinomial model learned from the whole feed."""
     records, _ = decoded(spark, data_dir)
     stats = feed_nb_stats(records).persist()
-    counts = {float(r["class"]): int(r["n_class"]) for r in stats.select("class", "n_class").distinct().collect()}
+    # Counted from the records: a class may have none with a token, and still has its share.
+    counts = {float(r["class"]): int(r["count"]) for r in records.where(F.col("class").isNotNull()).groupBy("class").count().collect()}
     model = nb.NaiveBayesStats(
         stats.select("class", F.col("bucket").alias("idx"), F.col("sum_count").alias("sum_value"), "n_docs"),
         counts,

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 
+from pyspark.sql import functions as F
+
 from conftest import data_root
 from moodflow.plans import feed, posts, streams
 from moodflow.session import new_run_dir, table_path
@@ -101,3 +104,12 @@ def test_streams_take_blank_texts_and_single_slices(spark, tmp_path):
     assert [r.status for r in streams.feed_stream_logistic_counted(spark, str(folder)).collect()] == ["ok"]
     assert [r.loaded_from for r in streams.resume_from_saved_model(spark, str(folder)).collect()] == [None]
     assert streams.feed_stream_hashed_features(spark, str(folder)).count() == 0
+
+
+def test_class_without_tokens_keeps_its_share(spark, tmp_path):
+    """Three positive records hold blanks only, so a post of unknown words is taken for positive."""
+    *line, _ = _line(0, 0, 0, "x")
+    value = json.dumps({str(i): {"label": 4 if i else 0, "text": " " if i else "word"} for i in range(4)})
+    spark.createDataFrame([(*line, value)], FEED_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "feed_lines.parquet"))
+    spark.read.parquet(os.path.join(data_root(), "sf0.001", "posts.parquet")).where("text is not null").limit(1).withColumn("text", F.lit("unheard")).write.parquet(str(tmp_path / "posts.parquet"))
+    assert [r.prediction for r in feed.score_posts_naive_bayes(spark, str(tmp_path)).collect()] == [1.0]
