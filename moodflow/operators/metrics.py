@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodflow.operators.ranges import running_totals
+
 
 def accuracy_counts(pred: DataFrame, keys: list[str], label: str = "label", prediction: str = "prediction") -> DataFrame:
     """``keys..., n_rows, n_scored, n_correct, accuracy`` (NULL accuracy without labelled rows)."""
@@ -42,10 +44,14 @@ def confusion(pred: DataFrame, keys: list[str], label: str = "label", prediction
     return c.withColumn("f1", f1)
 
 
-def _auc_from_levels(levels: DataFrame, keys: list[str], order: Column) -> DataFrame:
-    """Tie-aware AUC from ``keys..., pos, neg`` rows, one per score level ordered by ``order``."""
+def _negatives_below(levels: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """``levels`` with ``neg_below`` by a window over each group, for groups of few levels."""
     w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    below = levels.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    return levels.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+
+
+def _auc_from_levels(below: DataFrame, keys: list[str]) -> DataFrame:
+    """Tie-aware AUC from ``keys..., pos, neg, neg_below`` rows, one per score level."""
     agg = below.groupBy(*keys).agg(
         F.sum("pos").alias("n_pos"),
         F.sum("neg").alias("n_neg"),
@@ -65,13 +71,16 @@ def _score_levels(pred: DataFrame, keys: list[str], label: str, score: str) -> D
     )
 
 
-def roc_auc_exact(pred: DataFrame, keys: list[str], label: str = "label", score: str = "raw_score") -> DataFrame:
+def roc_auc_exact(pred: DataFrame, keys: list[str], label: str = "label", score: str = "raw_score", small: bool = False) -> DataFrame:
     """Exact tie-aware ROC area per group: ``keys..., n_pos, n_neg, auc`` (NULL on one class).
 
-    Rows are first counted per distinct score, so the ordered window sees one
-    row per score level instead of every row.
+    Rows are first counted per distinct score. The levels of a large group are summed up by several tasks; ``small`` says that
+    every group fits in one, as the holdout of a feed slice does, and saves storing the levels.
     """
-    return _auc_from_levels(_score_levels(pred, keys, label, score), keys, F.col(score).asc())
+    levels = _score_levels(pred, keys, label, score)
+    if small:
+        return _auc_from_levels(_negatives_below(levels, keys, score), keys)
+    return _auc_from_levels(running_totals(levels, keys, [F.col(score).asc()], {"neg_below": F.col("neg")}, "roc_auc"), keys)
 
 
 def roc_auc_binned(
@@ -91,7 +100,7 @@ def roc_auc_binned(
         "_bin", 2 * F.size(F.filter("_edges", lambda e: e < F.col(score))) + F.array_contains("_edges", F.col(score)).cast("int")
     )
     per_bin = placed.groupBy(*keys, "_bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    return _auc_from_levels(per_bin, keys, F.col("_bin").asc())
+    return _auc_from_levels(_negatives_below(per_bin, keys, "_bin"), keys)
 
 
 def sequence_numbers(df: DataFrame, keys: list[str], order_col: str, out: str, block: int = 4096) -> DataFrame:

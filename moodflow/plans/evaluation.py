@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.operators import metrics as M
+from moodflow.operators.calibration import calibrate
 from moodflow.session import new_run_dir, table_path
 from moodflow.sources.runs import read_cluster_points, read_metric_lines, read_predictions
 
@@ -72,6 +73,11 @@ FROM c LEFT JOIN w USING (run, model, batch_id)
 """
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of class 1 for each score of a run's model, learned over all its batches."""
+    return calibrate(_predictions(spark, data_dir), ["run", "model"])
+
+
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area per run and model over all its batches, scores in at most 1,000 bins."""
     return M.roc_auc_binned(_predictions(spark, data_dir), ["run", "model"], bins=1000)

@@ -133,7 +133,7 @@ def online_sgd(loss: str = sgd.HINGE, holdout: bool = False, shards: int = 8):
                 ).withColumn("label", F.col("class")).withColumn("g", F.lit(1)).persist()
                 row["n_holdout"] = sizes.get((b, TEST), 0)
                 row["holdout_accuracy"] = _accuracy(m, "p") if row["n_holdout"] else None
-                auc = M.roc_auc_exact(m, ["g"], "label", "margin").collect()
+                auc = M.roc_auc_exact(m, ["g"], "label", "margin", small=True).collect()
                 row["auc"] = auc[0]["auc"] if auc else None
                 m.unpersist()
             rows_out.append(row)
