@@ -2,12 +2,14 @@
 
 E-mail addresses, IP addresses, card and phone numbers have formats of their own. Other
 identifiers (customer numbers, passwords, tokens) are known only by the company they
-keep. They are learned in rounds: values already known to be private score the cues in front of
-them (``phone:``, ``password=``), cues that mostly introduce private values pass their score on to the
-other values they introduce, and these in turn score further cues. Values that end up with
-a high score are marked wherever they stand, also without a cue.
+keep. They are learned in rounds: values already known to be private score the patterns that they stand in, patterns that mostly hold private
+values pass their score on to the other values they hold, and these in turn score further patterns. A pattern is a cue (``phone:``, ``password=``), or
+one to three words before a value (``my number is _``) or after it. Values that end up with a high score are marked wherever they stand.
 
-Each text is scanned once. What later rounds work on is a table of cues and
+Words beside a value say less than a cue. They count only if they stand beside private values far more often than
+chance would have it, given how many of all candidates are private.
+
+Each text is scanned once. What later rounds work on is a table of patterns and
 values, a small part of the corpus; it is scored with joins and aggregations.
 """
 
@@ -30,10 +32,20 @@ KINDS = (*BASE_KINDS, "secret")
 #: Cues that credentials are known to follow, as first patterns.
 SEED_CUES = ("password", "passwd", "secret", "token", "api_key", "apikey")
 ROUNDS = 3
-#: Share of private values from which on a cue is trusted, and the score from which on a value is.
+#: Share of private values from which on a pattern is trusted, and the score from which on a value is.
 TRUST = 0.6
-#: Learned values have at least so many characters, one of them a digit.
+#: Added to the number of values of a cue, and of the words beside a value, so that a few values prove little.
+DOUBT, MORE_DOUBT = 1, 3
+#: Standard errors by which the share of private values beside some words has to exceed the usual one.
+SIGMAS = 4
+#: Learned values have at least so many characters.
 MIN_LENGTH = 6
+#: They hold a digit or, after a cue, a capital letter inside.
+UNLIKE_WORDS = "[0-9]|[a-z].*[A-Z]"
+#: Words on each side, and the characters that are searched for them.
+WORDS, REACH = 3, 80
+#: Parts that the values of one pattern, and the places of one value, are dealt to.
+PARTS = 16
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -43,6 +55,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _KEY = re.compile(r"\bAKIA[0-9A-Z]{16}\b")
 #: A word and a delimiter, then a value that may be quoted.
 _CUE = re.compile(r"(?<![^\W_])(\w{2,40}) {0,2}[:=]{1,2} {0,2}[\"']?([^\s\"',;]{2,})")
+_WORD = re.compile(r"\w+")
 _TOKEN = re.compile(r"[^\s\"',;=:]+")
 
 
@@ -76,8 +89,16 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return out
 
 
-def mentions(text: str, base: list[tuple[str, int, int]]) -> list[tuple[str | None, str | None, str, int, int]]:
-    """Known kind, cue, value, start and end of everything that learning may use."""
+def beside(text: str, start: int, end: int) -> tuple[str | None, str | None]:
+    """Up to three words before and after a value, in lower case; words cut off by the reach are left out."""
+    left, right = text[max(0, start - REACH) : start], text[end : end + REACH]
+    before = [m[0] for m in _WORD.finditer(left) if m.start() or start <= REACH][-WORDS:]
+    after = [m[0] for m in _WORD.finditer(right) if m.end() < REACH][:WORDS]
+    return " ".join(before).lower() or None, " ".join(after).lower() or None
+
+
+def mentions(text: str, base: list[tuple[str, int, int]]) -> list[tuple[str | None, str | None, str, int, int, str | None, str | None]]:
+    """Known kind, cue, value, start, end and the words before and after of everything that learning may use."""
     taken: list[tuple[int, int, str]] = []  # disjoint and in order
     for kind, start, end in sorted(base, key=lambda x: x[1:]):
         if taken and start < taken[-1][1]:
@@ -102,6 +123,7 @@ def mentions(text: str, base: list[tuple[str, int, int]]) -> list[tuple[str | No
     for m in _KEY.finditer(text) if "AKIA" in text else ():
         cued.add(m.start())
         out.append(("secret", None, m[0], *m.span()))
+    out += [(kind, None, text[start:end], start, end) for start, end, kind in taken if start not in cued]
     if any(c in text for c in "0123456789"):
         done = 0
         for digit in re.finditer("[0-9]", text):
@@ -114,22 +136,43 @@ def mentions(text: str, base: list[tuple[str, int, int]]) -> list[tuple[str | No
             value = text[start:done].rstrip(".!?)")
             if len(value) >= MIN_LENGTH and start not in cued and not known(start, done):
                 out.append((None, None, value, start, start + len(value)))
-    return out
+    return [(*x, *beside(text, *x[3:])) for x in out]
+
+
+def _dealt(many: DataFrame, one: DataFrame, key: str, by: str) -> DataFrame:
+    """Join ``many`` with the only row of ``one`` for their key; the rows of a frequent key are dealt to several tasks."""
+    copies = one.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return many.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(PARTS)).cast("int")).join(copies, [key, "_part"]).drop("_part")
+
+
+def _patterns() -> Column:
+    """The cue and the words beside a value, with a gap for the value."""
+    before = [F.concat(F.substring_index("before", " ", -n), F.lit(" _")) for n in range(1, WORDS + 1)]
+    after = [F.concat(F.lit("_ "), F.substring_index("after", " ", n)) for n in range(1, WORDS + 1)]
+    return F.array_compact(F.array_distinct(F.array(F.concat("cue", F.lit(":")), *before, *after)))
 
 
 def _learn(found: DataFrame) -> DataFrame:
-    """``value`` and ``kind`` of the values that cues show to be private."""
-    edges = stored(found.where("cue is not null").groupBy("cue", "value").agg(F.max("kind").alias("kind")), "personal_data")
-    seeded = edges.withColumn("kind", F.coalesce("kind", F.when(F.col("cue").isin(*SEED_CUES) & F.col("value").rlike("[0-9]"), "secret")))
-    known = seeded.groupBy("value").agg(F.max("kind").alias("kind"), F.max(F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0)).alias("score"))
+    """``value`` and ``kind`` of the values that patterns show to be private."""
+    cue, seed = F.col("pattern").endswith(":"), F.col("pattern").isin(*[f"{c}:" for c in SEED_CUES])
+    every = stored(found.select("value", "kind", F.explode(_patterns()).alias("pattern")).groupBy("pattern", "value").agg(F.max("kind").alias("kind")), "personal_data")
+    usual = every.where(~cue).agg(F.avg(F.col("kind").isNotNull().cast("double"))).first()[0] or 0.0
+    doubt = F.when(cue, DOUBT).otherwise(MORE_DOUBT)
+    # Patterns of so few values that they can never be trusted, which most are, take no part in the rounds.
+    sizes = every.groupBy("pattern").agg(F.count("*").alias("n")).where(seed | (F.col("n") >= TRUST * (F.col("n") + doubt)))
+    edges = stored(_dealt(every, sizes, "pattern", "value"), "personal_data")
+    seeded = edges.withColumn("kind", F.coalesce("kind", F.when(seed & F.col("value").rlike(UNLIKE_WORDS), "secret")))
+    known = seeded.groupBy("value").agg(F.max("kind").alias("kind"), F.max(F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0)).alias("score"), F.max(cue).alias("cued"))
+    beyond_chance = F.col("sum") / F.col("n") - usual >= SIGMAS * F.sqrt(usual * (1 - usual) / F.col("n"))
     for _ in range(ROUNDS):
-        cues = edges.select("cue", "value").join(known, "value").groupBy("cue").agg(
-            (F.sum("score") / (F.count("*") + 1)).alias("trust"), F.mode("kind", deterministic=True).alias("cue_kind"))
-        step = edges.select("cue", "value").join(cues.where(F.col("trust") >= TRUST), "cue").groupBy("value").agg(
-            F.max("trust").alias("trust"), F.max_by("cue_kind", F.struct("trust", "cue_kind")).alias("cue_kind"))
+        patterns = edges.select("pattern", "n", "value").join(known, "value").groupBy("pattern", "n").agg(F.sum("score").alias("sum"), F.mode("kind", deterministic=True).alias("pattern_kind"))
+        trusted = patterns.withColumn("trust", F.col("sum") / (F.col("n") + doubt)).where((F.col("trust") >= TRUST) & (cue | beyond_chance))
+        step = _dealt(edges.select("pattern", "value"), trusted.select("pattern", "trust", "pattern_kind"), "pattern", "value").groupBy("value").agg(
+            F.max("trust").alias("trust"), F.max_by("pattern_kind", F.struct("trust", "pattern_kind")).alias("pattern_kind"))
         known = stored(known.join(step, "value", "left").select(
-            "value", F.coalesce("kind", "cue_kind").alias("kind"), F.greatest("score", F.coalesce("trust", F.lit(0.0))).alias("score")), "personal_data")
-    return known.where((F.col("score") >= TRUST) & F.col("kind").isNotNull() & F.col("value").rlike("[0-9]") & (F.length("value") >= MIN_LENGTH)).select(
+            "value", F.coalesce("kind", "pattern_kind").alias("kind"), F.greatest("score", F.coalesce("trust", F.lit(0.0))).alias("score"), "cued"), "personal_data")
+    unlike_words = F.col("value").rlike("[0-9]") | (F.col("cued") & F.col("value").rlike(UNLIKE_WORDS))
+    return known.where((F.col("score") >= TRUST) & F.col("kind").isNotNull() & unlike_words & (F.length("value") >= MIN_LENGTH)).select(
         "value", F.col("kind").alias("learned"))
 
 
@@ -146,17 +189,18 @@ def personal_data(docs: DataFrame, text: str = "text", id_col: str = "doc_id") -
             more = [mentions(t.as_py(), s) for t, s in zip(b.column(1), base)]
             as_structs = lambda rows, *names: [[dict(zip(names, x)) for x in row] for row in rows]
             yield pa.record_batch([pa.array(range(row, row + b.num_rows), pa.int64()), b.column(0), pa.array(as_structs(base, "kind", "start", "end"), span), pa.array(
-                as_structs(more, "kind", "cue", "value", "start", "end"), mention)], ["row", "doc_id", "base", "mentions"])
+                as_structs(more, "kind", "cue", "value", "start", "end", "before", "after"), mention)], ["row", "doc_id", "base", "mentions"])
             row += b.num_rows
 
     fields = lambda *names: [(n, pa.int32() if n in ("start", "end") else pa.string()) for n in names]
-    span, mention = pa.list_(pa.struct(fields("kind", "start", "end"))), pa.list_(pa.struct(fields("kind", "cue", "value", "start", "end")))
+    span, mention = pa.list_(pa.struct(fields("kind", "start", "end"))), pa.list_(pa.struct(fields("kind", "cue", "value", "start", "end", "before", "after")))
     source = texts(docs, text, id_col)
     scanned = stored(source.mapInArrow(run, f"""row long, doc_id {source.schema['doc_id'].dataType.simpleString()}, base array<struct<kind:string,start:int,end:int>>,
-        mentions array<struct<kind:string,cue:string,value:string,start:int,end:int>>"""), "personal_data")
+        mentions array<struct<kind:string,cue:string,value:string,start:int,end:int,before:string,after:string>>"""), "personal_data")
     found = scanned.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
-    learned = found.join(_learn(found), "value", "left").withColumn("learned", F.when(F.col("kind") == "secret", "secret").when(F.col("kind").isNull(), F.col("learned")))
-    learned = learned.where("learned is not null").groupBy("row").agg(
+    known = found.where("kind = 'secret'").select("row", "start", "end", F.lit("secret").alias("learned"))
+    learned = _dealt(found.where("kind is null"), _learn(found), "value", "row").select("row", "start", "end", "learned").union(known)
+    learned = learned.groupBy("row").agg(
         F.collect_set(F.struct(F.col("learned").alias("kind"), "start", "end")).alias("more"))
     rank = lambda x: F.array_position(F.array(*map(F.lit, KINDS)), x["kind"])
     ranked = F.transform(F.concat("base", F.coalesce("more", F.array())), lambda x: F.struct(rank(x).alias("r"), x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind")))

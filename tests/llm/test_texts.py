@@ -279,6 +279,17 @@ def test_identifiers_are_learned_from_their_cues(spark):
     assert masked == "please ring phone: [phone] today"
 
 
+def test_identifiers_are_learned_from_words_beside_them(spark):
+    """No cue stands before them. All numbers, and the words between them, are made up for the test."""
+    texts = [f"you can reach me at +49 30 1234{i:04d} after {i} tonight" for i in range(30)]
+    texts += [f"{w} order {w} {10000000 + i} was shipped {w}" for i, w in enumerate("ab cd ef gh ij kl mn op qr st".split() * 2)]
+    asked = ["you can reach me at 030-777-1234 after lunch", "the 030-777-1234 line", "order reach 20000000 was shipped", "use password=CorrectHorse or password: required"]
+    docs = spark.createDataFrame([*enumerate(asked), *enumerate(texts, 100)], "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in personal_data.personal_data(docs).collect()}
+    assert found[0] == [("phone", 20, 32)] and found[1] == [("phone", 4, 16)] and not found[2] and found[3] == [("secret", 13, 25)]
+    assert all(found[100 + i] == [("phone", 20, 35)] for i in range(30)) and not any(found[130 + i] for i in range(20))
+
+
 def test_long_secrets_are_masked_whole(spark):
     secret = "eyJ0" + "aB3." * 116 + "xyz"  # made up for the test
     docs = spark.createDataFrame([(1, f"use token={secret} here")], "doc_id long, text string")
