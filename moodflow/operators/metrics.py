@@ -177,37 +177,43 @@ def series_summary(values: DataFrame, keys: list[str], value: str = "value") ->
     return basic.join(exact_median(values, keys, value), keys).select(*keys, "n", "mean", "median", "min", "max")
 
 
-def silhouette(points: DataFrame, group: list[str], point: str = "point_id", cluster: str = "cluster") -> DataFrame:
+def silhouette(points: DataFrame, group: list[str], point: str = "point_id", cluster: str = "cluster", part_size: int = 100_000) -> DataFrame:
     """Mean squared-Euclidean silhouette per group from sparse rows (``feat_idx``, ``feat_val``).
 
     Uses the identity sum_{y in C} |x - y|^2 = n_C |x|^2 - 2 x . S_C + Q_C, with
     S_C the sum vector and Q_C the summed squared norms of cluster C, so no pair
     of points is ever formed. x . S_C is a join of the point's entries with the
-    per-cluster sums on the feature index, which is bounded by the number of
-    clusters per group. Returns ``group..., n_points, n_clusters, silhouette``.
+    per-cluster sums on the feature index. The points of a large group are divided into parts of about ``part_size``, and each part gets a copy of
+    the sums, so that no task has to take in a whole group or all entries of a frequent feature.
+    Returns ``group..., n_points, n_clusters, silhouette``.
     """
     sq = F.aggregate("feat_val", F.lit(0.0), lambda a, v: a + v * v)
-    pts = points.select(*group, point, cluster, sq.alias("_sq"), "feat_idx", "feat_val").persist()
-    entries = pts.select(
-        *group, point, cluster, F.explode(F.arrays_zip("feat_idx", "feat_val")).alias("_e")
-    ).select(*group, point, cluster, F.col("_e.feat_idx").alias("idx"), F.col("_e.feat_val").alias("val"))
-    entries = entries.where(F.col("val") != 0)
-    clusters = pts.groupBy(*group, cluster).agg(F.count(F.lit(1)).alias("n_c"), F.sum("_sq").alias("q_c"))
-    sums = entries.groupBy(*group, cluster, "idx").agg(F.sum("val").alias("s"))
+    rows = points.select(*group, point, cluster, sq.alias("_sq"), F.arrays_zip("feat_idx", "feat_val").alias("_entries"))
+    clusters = rows.groupBy(*group, cluster).agg(F.count(F.lit(1)).alias("n_c"), F.sum("_sq").alias("q_c"))
+    groups = clusters.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n_clusters"), F.ceil(F.sum("n_c") / part_size).alias("_parts"),
+        F.collect_list(F.struct(F.col(cluster).alias("_other"), "n_c", "q_c")).alias("_clusters"))
+    # The few numbers of a group are copied, so that its points can meet them in several tasks.
+    copies = groups.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(15))))
+    place = F.xxhash64(point)
+    pts = rows.withColumn("_copy", F.pmod(place, F.lit(16)).cast("int")).join(copies, [*group, "_copy"]).persist()
+    entries = pts.select(*group, point, cluster, "_parts", F.pmod(place, F.col("_parts")).alias("_part"), F.explode("_entries").alias("_e")).select(
+        *group, point, cluster, "_parts", "_part", F.col("_e.feat_idx").alias("idx"), F.col("_e.feat_val").alias("val")).where(F.col("val") != 0)
+    sums = entries.groupBy(*group, F.col(cluster).alias("_other"), "idx").agg(F.sum("val").alias("s"), F.max("_parts").alias("_parts"))
+    sums = sums.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))).drop("_parts")
     dots = (
-        entries.drop(cluster).join(sums.withColumnRenamed(cluster, "_other"), [*group, "idx"])
+        entries.drop(cluster, "_parts").join(sums, [*group, "_part", "idx"])
         .groupBy(*group, point, "_other")
         .agg(F.sum(F.col("val") * F.col("s")).alias("_dot"))
     )
-    pairs = pts.select(*group, point, cluster, "_sq").join(
-        clusters.withColumnRenamed(cluster, "_other"), group
-    )
+    pairs = pts.select(*group, point, cluster, "_sq", "n_clusters", F.explode("_clusters").alias("_c")).select(*group, point, cluster, "_sq", "n_clusters", "_c.*")
     d = pairs.join(dots, [*group, point, "_other"], "left").withColumn("_dot", F.coalesce("_dot", F.lit(0.0)))
     total = F.col("n_c") * F.col("_sq") - 2 * F.col("_dot") + F.col("q_c")
     scale = F.col("n_c") * F.col("_sq") + F.col("q_c")
     total = F.when(F.abs(total) <= F.lit(1e-9) * scale, F.lit(0.0)).otherwise(total)
     own = F.col(cluster) == F.col("_other")
     per_point = d.groupBy(*group, point).agg(
+        F.max("n_clusters").alias("n_clusters"),
         F.max(F.when(own, F.col("n_c"))).alias("_n_own"),
         F.max(F.when(own, total / F.greatest(F.col("n_c") - 1, F.lit(1)))).alias("_a"),
         F.min(F.when(~own, total / F.col("n_c"))).alias("_b"),
@@ -219,14 +225,8 @@ def silhouette(points: DataFrame, group: list[str], point: str = "point_id", clu
         .when((a == 0) & (b == 0), F.lit(0.0))
         .otherwise((b - a) / F.greatest(a, b))
     )
-    per_group = per_point.groupBy(*group).agg(F.count(F.lit(1)).alias("n_points"), F.avg(s).alias("_s"))
-    n_clusters = clusters.groupBy(*group).agg(F.count(F.lit(1)).alias("n_clusters"))
-    return per_group.join(n_clusters, group).select(
-        *group,
-        "n_points",
-        "n_clusters",
-        F.when(F.col("n_clusters") > 1, F.col("_s")).alias("silhouette"),
-    )
+    return per_point.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n_points"), F.max("n_clusters").alias("n_clusters"), F.when(F.max("n_clusters") > 1, F.avg(s)).alias("silhouette"))
 
 
 def previous_in_order(df: DataFrame, keys: list[str], order_col: str, out: str, block: int = 4096) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Totals, ranks, ROC areas and calibrations of large groups against plain Python, on rows made up for the tests."""
+"""Totals, ranks, ROC areas, calibrations and silhouettes of large groups against plain Python, on rows made up for the tests."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from moodflow.operators.calibration import calibrate
 from moodflow.operators.labels import index_labels
-from moodflow.operators.metrics import roc_auc_exact
+from moodflow.operators.metrics import roc_auc_exact, silhouette
 from moodflow.operators.ranges import in_ranges, running_totals
 
 
@@ -75,3 +75,19 @@ def test_calibration_equals_the_best_rising_function(spark, in_small_parts):
     assert all(a.probability < b.probability and a.score_to < b.score_from for a, b in zip(steps, steps[1:]))
     for score, value in _best_rising([(s, c) for g, s, c in rows if g == "hot"]):
         assert [r.probability for r in steps if r.score_from <= score <= r.score_to] == [pytest.approx(value)]
+
+
+def test_silhouette_of_a_divided_group(spark):
+    rng = random.Random(5)
+    points = [("hot", i, i % 3, [0, 1 + i % 4], [rng.random() + i % 3, rng.random()]) for i in range(120)] + [("alone", 0, 0, [1], [1.0])]
+    df = spark.createDataFrame(points, "g string, point_id long, cluster int, feat_idx array<int>, feat_val array<double>")
+    vectors = [(c, dict(zip(idx, val))) for g, _, c, idx, val in points if g == "hot"]
+    apart = lambda x, y: sum((x.get(i, 0) - y.get(i, 0)) ** 2 for i in range(5))
+    scores = []
+    for i, (c, x) in enumerate(vectors):
+        mean = lambda k: sum(apart(x, y) for j, (o, y) in enumerate(vectors) if o == k and j != i) / sum(o == k and j != i for j, (o, _) in enumerate(vectors))
+        a, b = mean(c), min(mean(k) for k in range(3) if k != c)
+        scores.append((b - a) / max(a, b))
+    found = {r.g: r for r in silhouette(df, ["g"], part_size=7).collect()}
+    assert (found["hot"].n_points, found["hot"].n_clusters) == (120, 3) and found["hot"].silhouette == pytest.approx(sum(scores) / 120)
+    assert (found["alone"].n_points, found["alone"].n_clusters, found["alone"].silhouette) == (1, 1, None)
