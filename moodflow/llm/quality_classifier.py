@@ -14,15 +14,15 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from moodflow.llm.tables import texts
+from moodflow.llm.tables import stored, texts
 
 #: Labelled texts that training uses at most, half of each label where there are enough.
 SAMPLE = 4000
-#: Texts are trained on in full, but those with more lines are left out of the sample.
-SAMPLE_LINES = 400
+#: Texts are trained on in full, but those with more lines or characters are left out of the sample.
+SAMPLE_LINES, SAMPLE_CHARS = 400, 20_000
 STEPS = 200
 #: Lines, padding included, that are worked on at once; a single longer text is worked on alone.
 _LINES_AT_ONCE = 1 << 17
@@ -141,17 +141,31 @@ class LineModel:
         return 1 / (1 + np.exp(-(share * self.curve[0] + self.curve[1])))
 
 
+def _sample(known: DataFrame) -> list[Row]:
+    """``label`` and ``text`` of the different texts with the lowest hashes.
+
+    Hashes are chosen first, so that no other text leaves its executor.
+    """
+    lines = F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1
+    short = known.where((F.length("text") <= SAMPLE_CHARS) & (lines <= SAMPLE_LINES)).withColumn("hash", F.xxhash64("text"))
+    hashes = stored(short.select("label", "hash").distinct(), "quality_classifier")
+    lowest = [hashes.where(F.col("label") == k).orderBy("hash").limit(SAMPLE // 2).agg(F.max("hash")).first()[0] for k in (0, 1)]
+    chosen = F.lit(False)
+    for k, last in enumerate(lowest):
+        chosen |= (F.col("label") == k) & (F.col("hash") <= F.lit(last).cast("long"))
+    return short.where(chosen).groupBy("label", "hash").agg(F.min("text").alias("text")).orderBy("label", "hash").collect()
+
+
 def quality_scores(docs: DataFrame, labelled: DataFrame, text: str = "text", id_col: str = "doc_id", label: str = "label") -> DataFrame:
     """``doc_id`` and ``score``, the probability of label 1, for every text.
 
     ``labelled`` has texts and labels 0 or 1; other labels are ignored. At most ``SAMPLE`` of
-    them, chosen by a hash of the text, train the model. Null, empty and blank texts have no good line and score lowest. Repeated rows score alike.
+    them, chosen by a hash of the text, train the model; copies count once. Null, empty and blank texts have no good line and score lowest. Repeated rows score alike.
     Without labels every score is one half.
     """
     spark = docs.sparkSession
     known = labelled.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"), F.col(f"`{label}`").cast("int").alias("label"))
-    parts = [known.where(F.col("label") == k).orderBy(F.xxhash64("text"), "text").limit(SAMPLE // 2).collect() for k in (0, 1)]
-    sample = [r for part in parts for r in part]
+    sample = _sample(known.where(F.col("label").isin(0, 1)))
     model = spark.sparkContext.broadcast(LineModel([r.text.encode() for r in sample], np.array([r.label for r in sample], np.float64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

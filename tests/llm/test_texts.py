@@ -376,3 +376,11 @@ def test_classifier_on_held_out_texts(spark, docs, empty):
     assert len(odd) == docs.count() and all(0 <= r.score <= 1 for r in odd)
     assert quality_classifier.quality_scores(empty, table).count() == 0
     assert {r.score for r in quality_classifier.quality_scores(docs, table.limit(0)).collect()} == {0.5}
+
+
+def test_sample_takes_copies_once(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "SAMPLE", 20)
+    rows = [("copy", 1)] * 500 + [(f"text {i}", i % 2) for i in range(100)] + [("x\n" * 500, 0), ("y" * 30_000, 1)]
+    sample = quality_classifier._sample(spark.createDataFrame(rows, "text string, label int"))
+    assert [r.label for r in sample] == [0] * 10 + [1] * 10 and len({r.text for r in sample}) == 20
+    assert all(len(r.text) < 20 for r in sample)
