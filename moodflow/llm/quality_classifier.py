@@ -141,31 +141,35 @@ class LineModel:
         return 1 / (1 + np.exp(-(share * self.curve[0] + self.curve[1])))
 
 
-def _sample(known: DataFrame) -> list[Row]:
+def _sample(known: DataFrame, labels: DataFrame | None = None) -> list[Row]:
     """``label`` and ``text`` of the different texts with the lowest hashes.
 
-    Hashes are chosen first, so that no other text leaves its executor.
+    Hashes are chosen first, so that few other texts leave their executor. ``labels`` gives the labels by ``doc_id`` if ``known`` has none.
     """
+    with_label = lambda rows: (rows if labels is None else rows.join(labels, "doc_id")).where(F.col("label").isin(0, 1))
+    key = ["label"] if labels is None else ["doc_id"]
     lines = F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1
     short = known.where((F.length("text") <= SAMPLE_CHARS) & (lines <= SAMPLE_LINES)).withColumn("hash", F.xxhash64("text"))
-    hashes = stored(short.select("label", "hash").distinct(), "quality_classifier")
+    hashes = stored(with_label(short.select(*key, "hash")).select("label", "hash").distinct(), "quality_classifier")
     lowest = [hashes.where(F.col("label") == k).orderBy("hash").limit(SAMPLE // 2).agg(F.max("hash")).first()[0] for k in (0, 1)]
     chosen = F.lit(False)
     for k, last in enumerate(lowest):
         chosen |= (F.col("label") == k) & (F.col("hash") <= F.lit(last).cast("long"))
-    return short.where(chosen).groupBy("label", "hash").agg(F.min("text").alias("text")).orderBy("label", "hash").collect()
+    return with_label(short.select(*key, "hash", "text")).where(chosen).groupBy("label", "hash").agg(F.min("text").alias("text")).orderBy("label", "hash").collect()
 
 
-def quality_scores(docs: DataFrame, labelled: DataFrame, text: str = "text", id_col: str = "doc_id", label: str = "label") -> DataFrame:
+def quality_scores(docs: DataFrame, labelled: DataFrame, text: str = "text", id_col: str = "doc_id", label: str = "label", labels: DataFrame | None = None) -> DataFrame:
     """``doc_id`` and ``score``, the probability of label 1, for every text.
 
-    ``labelled`` has texts and labels 0 or 1; other labels are ignored. At most ``SAMPLE`` of
+    ``labelled`` has texts and labels 0 or 1; other labels are ignored. Where ``labels`` holds the labels by id, only ids and hashes are joined with it
+    to choose the sample. At most ``SAMPLE`` of
     them, chosen by a hash of the text, train the model; copies count once. Null, empty and blank texts have no good line and score lowest. Repeated rows score alike.
     Without labels every score is one half.
     """
     spark = docs.sparkSession
-    known = labelled.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"), F.col(f"`{label}`").cast("int").alias("label"))
-    sample = _sample(known.where(F.col("label").isin(0, 1)))
+    as_label = F.col(f"`{label}`").cast("int").alias("label")
+    known = texts(labelled, text, id_col) if labels is not None else labelled.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"), as_label)
+    sample = _sample(known, None if labels is None else labels.select(F.col(f"`{id_col}`").alias("doc_id"), as_label))
     model = spark.sparkContext.broadcast(LineModel([r.text.encode() for r in sample], np.array([r.label for r in sample], np.float64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

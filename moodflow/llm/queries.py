@@ -63,7 +63,7 @@ def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, data_dir, "labels").where(~held_out & F.col("quality").isNotNull()).select("doc_id", F.col("quality").alias("label"))
-    scores = quality_classifier.quality_scores(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    scores = quality_classifier.quality_scores(docs, docs, labels=labels)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
