@@ -27,7 +27,7 @@ from pyspark.ml.feature import (
     StopWordsRemover,
     VectorAssembler,
 )
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.functions.text import tokenize_sql
@@ -230,24 +230,42 @@ def vector_arrays(vec: Column) -> tuple[Column, Column]:
     return F.transform(e, lambda x: x["idx"]), F.transform(e, lambda x: x["value"])
 
 
-def signed_word_features(df: DataFrame, text_col: str, key: str, width: int = 1 << 18) -> DataFrame:
-    """``key, bucket, value``: signed, L2-normalised hashed word counts.
+def signed_word_vectors(df: DataFrame, text_col: str, keep: list[str], width: int = 1 << 18) -> DataFrame:
+    """``keep..., features``: signed, L2-normalised hashed word counts as (bucket, value), ascending by bucket.
 
     Words are hashed with an MD5 prefix: the bucket is the prefix modulo
     ``width`` and the sign its top bit; a row's raw value in a bucket is the sum
     of its words' signs there, and values are divided by the row's Euclidean
-    norm. The feature space is fixed, so nothing is fitted. The aggregation by
-    ``(key, bucket)`` and the norm window by ``key`` both reuse a partitioning by
-    ``key`` when the input has one.
+    norm. The feature space is fixed, so nothing is fitted. Words are summed up
+    within their row, a batch of rows at a time, so that a task never holds the words of all its rows.
     """
-    from moodflow.functions.hashing import signed_bucket
+    from moodflow.functions.hashing import TWO_POW_31, md5_prefix_uint
     from moodflow.functions.text import words
 
-    w = df.select(key, F.explode(words(text_col)).alias("_word")).select(key, signed_bucket(F.col("_word"), width).alias("_h"))
-    raw = (
-        w.groupBy(key, F.col("_h.bucket").alias("bucket"))
-        .agg(F.sum("_h.sign").alias("raw"))
-        .where(F.col("raw") != 0)
-    )
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))
-    return raw.select(key, "bucket", (F.col("raw") / norm).alias("value"))
+    hashed = df.select(*keep, F.transform(words(text_col), md5_prefix_uint).alias("_hashes"))
+
+    def sum_up(batches):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        for batch in batches:
+            hashes = batch.column("_hashes")
+            h = pc.list_flatten(hashes).to_numpy(zero_copy_only=False)
+            row = pc.list_parent_indices(hashes).to_numpy(zero_copy_only=False).astype(np.int64)
+            place, inverse = np.unique(row * width + h % width, return_inverse=True)
+            raw = np.bincount(inverse, np.where(h < TWO_POW_31, 1.0, -1.0), len(place))
+            place, raw = place[raw != 0], raw[raw != 0]
+            row = place // width
+            value = raw / np.sqrt(np.bincount(row, raw * raw, batch.num_rows))[row]
+            entries = pa.StructArray.from_arrays([pa.array((place % width).astype(np.int32)), pa.array(value)], ["bucket", "value"])
+            ends = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(len(keep))), pa.ListArray.from_arrays(ends, entries)], [*keep, "features"])
+
+    fields = ", ".join(f"`{c}` {hashed.schema[c].dataType.simpleString()}" for c in keep)
+    return hashed.mapInArrow(sum_up, f"{fields}, features array<struct<bucket:int,value:double>>")
+
+
+def signed_word_features(df: DataFrame, text_col: str, key: str, width: int = 1 << 18) -> DataFrame:
+    """``key, bucket, value``: the entries of :func:`signed_word_vectors`, one a row."""
+    return signed_word_vectors(df, text_col, [key], width).select(key, F.inline("features"))

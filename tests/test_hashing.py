@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from moodflow.operators import features
 from moodflow.plans import feed, posts
 
 
@@ -70,3 +72,15 @@ def test_feed_naive_bayes_statistics_add_up(spark):
     )
     n_class = {c: n for (c, _), (n, _, _) in whole.items()}
     assert {(r["class"], r.bucket): (n_class[r["class"]], r.s, r.d) for r in summed.collect()} == whole
+
+
+def test_words_are_summed_up_within_their_row(spark):
+    """Without a shuffle or an aggregation over exploded words, whose memory grew with the texts of a task."""
+    rows = spark.createDataFrame([(1, "day day night"), (2, ""), (3, None), (4, "night")], "k long, text string")
+    found = features.signed_word_features(rows, "text", "k")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
+    got = {}
+    for r in found.collect():
+        got.setdefault(r.k, []).append(abs(r.value))
+    assert {k: sorted(v) for k, v in got.items()} == {1: pytest.approx([1 / 5**0.5, 2 / 5**0.5]), 4: [1.0]}
