@@ -16,7 +16,7 @@ from moodflow.functions.hashing import record_key
 from moodflow.operators.split import TRAIN, random_split
 from moodflow.plans.feed import hashed_counts
 from moodflow.session import newest_complete
-from moodflow.streaming.feed_stream import Handler, in_order, read_table, write_partitions
+from moodflow.streaming.feed_stream import Handler, in_order, read_table, write_slices
 
 #: What a slice adds for a bucket in rows of class 0 and 1: the sum of its counts.
 ADDED = "bucket int, s0 double, s1 double, info string, batch_id bigint"
@@ -75,12 +75,12 @@ def incremental_naive_bayes(width: int = 1 << 16) -> Handler:
                 F.count_if(F.col("seen") > 0).alias("n_scored"),
                 right(F.avg((F.col("class") == F.col("prediction")).cast("double"))).alias("accuracy"),
                 right(F.coalesce(F.avg(F.when(F.col("prediction") == 1, F.col("class"))), F.lit(0.0))).alias("precision"))
-            write_partitions(metrics.withColumn("model", F.lit("naive_bayes_incremental")), f"{job_dir}/metrics", ["model", "batch_id"])
+            write_slices(metrics.withColumn("model", F.lit("naive_bayes_incremental")), f"{job_dir}/metrics", "model")
             info = F.lit(json.dumps(SETTINGS | {"width": width}))
             sums = added.select("bucket", "s0", "s1").unionByName(before).groupBy("bucket").agg(F.sum("s0").alias("s0"), F.sum("s1").alias("s1"))
             sums.select("bucket", "s0", "s1", info.alias("info"), F.lit(last).cast("long").alias("batch_id")).write.mode("overwrite").parquet(f"{job_dir}/sums/epoch={epoch}")
             before.unpersist()  # it may come from the table that is written next
-            write_partitions(added.withColumn("info", F.when(F.col("bucket") == ROWS, info)), f"{job_dir}/state", ["batch_id"])
+            write_slices(added.withColumn("info", F.when(F.col("bucket") == ROWS, info)), f"{job_dir}/state")
         for table in (train, counts, added):
             table.unpersist()
 

@@ -13,8 +13,9 @@ from moodflow.plans import feed, posts, streams
 from moodflow.session import new_run_dir, table_path
 from moodflow.sources.feed import FEED_SCHEMA
 from moodflow.streaming.additive import incremental_naive_bayes
-from moodflow.streaming.feed_jobs import online_sgd, preview_records
-from moodflow.streaming.feed_stream import final_records, run_feed_stream
+from moodflow.streaming.feed_jobs import preview_records
+from moodflow.streaming.feed_stream import final_records, run_feed_stream, write_slices
+from moodflow.streaming.online import online_sgd
 from moodflow.streaming.posts_stream import run_posts_upsert
 
 
@@ -113,3 +114,32 @@ def test_class_without_tokens_keeps_its_share(spark, tmp_path):
     spark.createDataFrame([(*line, value)], FEED_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "feed_lines.parquet"))
     spark.read.parquet(os.path.join(data_root(), "sf0.001", "posts.parquet")).where("text is not null").limit(1).withColumn("text", F.lit("unheard")).write.parquet(str(tmp_path / "posts.parquet"))
     assert [r.prediction for r in feed.score_posts_naive_bayes(spark, str(tmp_path)).collect()] == [1.0]
+
+
+def _records(spark, n_slices):
+    """Records made up for the test: 20 in each slice."""
+    rows = [(b, i, str(b), ("good", "bad")[i % 2] + f" day {i}", float(i % 2 == 0)) for b in range(n_slices) for i in range(20)]
+    return spark.createDataFrame(rows, "batch_id long, line_id long, rec_key string, text string, class double")
+
+
+def test_online_learner_takes_few_jobs_for_many_slices(spark):
+    """It used to run several jobs for each slice."""
+    job_dir = new_run_dir(spark, "test_online_jobs")
+    spark.sparkContext.setJobGroup("online learner", "")
+    online_sgd(holdout=True)(spark, _records(spark, 150), 0, job_dir)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("online learner")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 150
+    found = spark.read.parquet(f"{job_dir}/metrics").orderBy("batch_id").collect()
+    assert [r.state_from for r in found] == [None, *range(149)] and found[0].accuracy is None
+    assert all(r.accuracy == 1 for r in found[20:]) and all(r.holdout_accuracy == 1 for r in found[20:] if r.n_holdout)
+
+
+def test_slices_share_folders_and_replace_their_rows(spark):
+    """A folder for each slice used to take longer than the slice's work."""
+    path = new_run_dir(spark, "test_slices")
+    rows = lambda ids, value: spark.createDataFrame([(b, value) for b in ids], "batch_id long, value int")
+    write_slices(rows(range(240), 1), path)
+    write_slices(rows([5, 300], 2), path)
+    assert {r.batch_id: r.value for r in spark.read.parquet(path).collect()} == {b: 2 if b in (5, 300) else 1 for b in (*range(240), 300)}
+    assert spark.read.parquet(path).count() == 241 and spark.read.parquet(path).select("part").distinct().count() == 3
