@@ -9,8 +9,7 @@ any DataFrame with one pass and no shuffle, and they save and load as a unit:
 * weights   -- ``IDFModel`` fitted on the training side only
 
 The vocabulary is not fitted by ``CountVectorizer`` because its ties depend on
-partitioning. It is ranked here by ``(total DESC, term ASC)``: terms are counted per row and
-then over all rows, sorted across the cluster, and the first k are read off in
+partitioning. It is ranked here by ``(total DESC, term ASC)``: terms are counted over all rows, sorted across the cluster, and the first k are read off in
 order. Only the k kept terms reach the driver; they are the model.
 """
 
@@ -50,34 +49,16 @@ def stopword_stage(tokens_col: str = "tokens", out_col: str = "kept_tokens") ->
     return StopWordsRemover(inputCol=tokens_col, outputCol=out_col, caseSensitive=False)
 
 
-def term_counts(df: DataFrame, tokens_col: str, keys: list[str]) -> DataFrame:
-    """``keys..., term, count``: one row per distinct term of each row's tokens.
+def term_stats(df: DataFrame, tokens_col: str) -> DataFrame:
+    """``term, total, doc_freq`` over all rows of ``df``: how often each token occurs, and in how many rows.
 
-    An explode and an aggregation by ``(keys, term)``. When ``df`` is already
-    hash-partitioned by the row key (validated posts are), the aggregation
-    reuses that partitioning and adds no shuffle.
+    Each row gives its tokens and, marked, its distinct tokens, so one aggregation by term counts both. It combines
+    before the shuffle, and no task holds more than the distinct terms it meets.
     """
-    return (
-        df.select(*keys, F.explode(tokens_col).alias("term"))
-        .groupBy(*keys, "term")
-        .agg(F.count(F.lit(1)).cast("int").alias("count"))
-    )
-
-
-def term_stats(df: DataFrame, tokens_col: str, key: str = "post_id") -> DataFrame:
-    """``term, total, doc_freq`` over all rows of ``df`` (``key`` identifies a row).
-
-    Without a ``key`` column a row id is generated; it only groups one row's
-    tokens inside this aggregation.
-    """
-    if key not in df.columns:
-        df = df.withColumn("_row_id", F.monotonically_increasing_id())
-        key = "_row_id"
-    return (
-        term_counts(df, tokens_col, [key])
-        .groupBy("term")
-        .agg(F.sum("count").cast("long").alias("total"), F.count(F.lit(1)).alias("doc_freq"))
-    )
+    marked = lambda tokens, first: F.transform(tokens, lambda t: F.struct(t.alias("term"), F.lit(first).alias("first")))
+    rows = df.select(F.explode(F.array(tokens_col)).alias("tokens"))  # texts are split once, not for each use of their tokens
+    terms = rows.select(F.inline(F.concat(marked(F.col("tokens"), False), marked(F.array_distinct("tokens"), True))))
+    return terms.groupBy("term").agg(F.count_if(~F.col("first")).alias("total"), F.count_if("first").alias("doc_freq"))
 
 
 @dataclass

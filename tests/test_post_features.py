@@ -11,6 +11,7 @@ import pytest
 from pyspark.ml.feature import StopWordsRemover
 
 from conftest import data_root
+from moodflow.operators.features import term_stats
 from moodflow.plans import posts
 
 
@@ -27,6 +28,14 @@ def test_stop_words_are_dropped(spark, tables):
     assert {r.post_id: list(r.tokens) for r in posts.remove_stopwords(spark, folder).collect()} == kept
 
 
+def test_terms_are_counted_in_one_aggregation(spark, capsys):
+    rows = spark.createDataFrame([(["a", "b", "a"],), (["", "a"],), ([],), (None,)], "tokens array<string>")
+    stats = term_stats(rows, "tokens")
+    stats.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert sorted(stats.collect()) == [("", 1, 1), ("a", 3, 2), ("b", 1, 1)]
+
+
 def test_length_features_and_class_sums(spark, tables):
     folder, kept = tables
     side = {r.post_id: (r.side, r["class"]) for r in posts.exact_split_posts(spark, folder).collect()}
