@@ -76,6 +76,16 @@ def test_whole_lines_are_decoded(spark):
     assert got == dict(enumerate(LINES.values()))
 
 
+def test_records_and_rejects_come_from_one_pass(spark, capsys):
+    rows = [(1, "relay", None, None, "oops"), (2, "relay", None, None, '{"0":{"label":4,"text":"x"},"1":7}')]
+    found = fd.outcomes(spark.createDataFrame(rows, fd.FEED_SCHEMA))
+    records, rejects = fd.parted(found)
+    assert [(r.line_id, r.rec_key, r.text) for r in records.collect()] == [(2, "0", "x")]
+    assert sorted((r.line_id, r.rec_key, r.reason, r.raw) for r in rejects.collect()) == [(1, None, "not_json", "oops"), (2, "1", "record_not_object", "7")]
+    rejects.explain()
+    assert "Union" not in capsys.readouterr().out
+
+
 def _value(rng: random.Random, depth: int):
     """A made-up JSON value with colons, quotes and backslashes wherever they may stand."""
     kind = rng.randint(0, 5 if depth else 3)
