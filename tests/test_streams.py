@@ -143,3 +143,13 @@ def test_slices_share_folders_and_replace_their_rows(spark):
     write_slices(rows([5, 300], 2), path)
     assert {r.batch_id: r.value for r in spark.read.parquet(path).collect()} == {b: 2 if b in (5, 300) else 1 for b in (*range(240), 300)}
     assert spark.read.parquet(path).count() == 241 and spark.read.parquet(path).select("part").distinct().count() == 3
+
+
+def test_all_lines_of_one_file_are_handled_together(spark, tmp_path):
+    """The newest slice used to take a call of its own, with as many jobs as all others; no later run hands it over with old ones."""
+    calls = []
+    handler = lambda spark, records, step, job_dir: calls.append(sorted({r.batch_id for r in records.select("batch_id").collect()}))
+    job_dir = _stream(spark, tmp_path, "together", [[_line(i, 5 * i, i, "good day") for i in range(3)]], handler)
+    assert [len(ids) for ids in calls] == [3]
+    run_feed_stream(spark, f"{tmp_path}/together/*", job_dir, handler)
+    assert calls[1:] == [calls[0][-1:]]
