@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from moodflow.operators import features
+from moodflow.operators import features, sgd
 from moodflow.plans import feed, posts
 
 
@@ -84,3 +85,23 @@ def test_words_are_summed_up_within_their_row(spark):
     for r in found.collect():
         got.setdefault(r.k, []).append(abs(r.value))
     assert {k: sorted(v) for k, v in got.items()} == {1: pytest.approx([1 / 5**0.5, 2 / 5**0.5]), 4: [1.0]}
+
+
+def test_margins_of_vectors_equal_a_plain_sum_and_need_no_shuffle(spark):
+    texts = [(1, 1.0, "aa bb aa cc"), (2, None, "cc dd"), (3, 0.0, ""), (4, None, "aa bb aa cc")]
+    state = sgd.LinearState(np.random.default_rng(3).normal(size=sgd.WIDTH), 0.25, 10)
+    vectors = features.signed_word_vectors(spark.createDataFrame(texts, "k int, class double, text string"), "text", ["k", "class"])
+    scored = sgd.score_vectors(state, vectors, "features", ["k", "class"])
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    found = {r.k: r for r in scored.collect()}
+    for r in vectors.collect():
+        assert found[r.k]["margin"] == pytest.approx(0.25 + sum(state.weights[e.bucket] * e.value for e in r.features), abs=1e-12)
+    assert [found[k]["class"] for k, _, _ in texts] == [c for _, c, _ in texts]
+    assert found[1]["margin"] == found[4]["margin"]
+
+
+def test_terms_are_counted_within_their_row_without_a_shuffle(spark):
+    rows = spark.createDataFrame([(1, ["b", "a", "b", ""]), (2, []), (3, ["a"]), (3, ["a", "c"])], "k int, tokens array<string>")
+    counts = features.term_counts(rows, F.col("tokens"), ["k"])
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, counts.collect())) == [(1, "", 1.0), (1, "a", 1.0), (1, "b", 2.0), (3, "a", 1.0), (3, "a", 1.0), (3, "c", 1.0)]
