@@ -25,20 +25,20 @@ def hashed_features_per_batch(width: int = 1 << 16, min_doc_freq: int = 5):
     """Handler building hashed TF-IDF per batch with IDF and label index fitted on that batch."""
 
     def handler(spark: SparkSession, records: DataFrame, epoch: int, job_dir: str) -> None:
-        counts = hashed_counts(records, ["batch_id", "line_id", "rec_key", "label"], width=width)
+        counts = hashed_counts(records, ["batch_id", "line_id", "rec_key", "label"], width=width).persist()
         n = records.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
-        df = counts.groupBy("batch_id", "bucket").agg(F.count(F.lit(1)).alias("df"))
+        df = counts.groupBy("batch_id", "bucket").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= min_doc_freq)
         labels = index_labels(
             records.groupBy("batch_id", "label").agg(F.count(F.lit(1)).alias("n")), ["batch_id"]
         ).select("batch_id", "label", "label_index")
-        weight = F.when(F.col("df") >= min_doc_freq, F.log((F.col("n") + 1) / (F.col("df") + 1))).otherwise(F.lit(0.0))
+        weights = df.join(n, "batch_id").select("batch_id", "bucket", F.log((F.col("n") + 1) / (F.col("df") + 1)).alias("weight"))
         out = (
-            counts.join(df, ["batch_id", "bucket"])
-            .join(n, "batch_id")
+            counts.join(weights, ["batch_id", "bucket"])
             .join(labels, ["batch_id", "label"])
-            .select("batch_id", "line_id", "rec_key", "label_index", "bucket", (F.col("count") * weight).alias("value"))
+            .select("batch_id", "line_id", "rec_key", "label_index", "bucket", (F.col("count") * F.col("weight")).alias("value"))
             .where(F.col("value") != 0)
         )
         write_slices(out, f"{job_dir}/features")
+        counts.unpersist()
 
     return handler
